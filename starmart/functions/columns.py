@@ -18,13 +18,12 @@ NULL_TOKENS = ("", "N/A", "NA", "n/a", "NULL", "null", "NaN", "nan", "None", "<N
 # the 9999-01-01 open-end sentinel) are treated as unknown.
 VALID_DATE_RANGE = ("1677-09-22", "2262-04-11")
 
-# yyyy-MM-dd then T or space, HH:mm:ss, an optional fraction and an optional
-# +hh:mm / -hh:mm offset that is dropped, never applied.
-_LOCAL_TIMESTAMP = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)(?:[+-]\d{2}:\d{2})?$"
-# A calendar date optionally followed by T, a time and an offset.
+# yyyy-MM-dd then T or space, HH:mm:ss and an optional fraction, captured
+# whole; an optional +hh:mm / -hh:mm offset after it is dropped, never applied.
+_LOCAL_TIMESTAMP = r"^(\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)(?:[+-]\d{2}:\d{2})?$"
+# A calendar date, captured, optionally followed by T, a time and an offset.
 _LEADING_DATE = r"^(\d{4}-\d{2}-\d{2})(?:T\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?(?:[+-]\d{2}:\d{2})?)?$"
-_PLAIN_DATE = r"^\d{4}-\d{2}-\d{2}$"
-_MONTH_YEAR = r"^(0[1-9]|1[0-2])/(\d{2})$"
+_PLAIN_DATE = r"^(\d{4}-\d{2}-\d{2})$"
 _DECIMAL_TEXT = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)\s*$"
 
 # Plan-type rules: lower-cased substring keywords, tested in this order;
@@ -51,43 +50,36 @@ def local_timestamp(c: Column | str) -> Column:
     """Parse text to a ``timestamp_ntz`` as written on the local clock.
 
     The offset, if any, is dropped, so the result does not depend on the
-    session time zone.  Anything else, including impossible values, is null.
+    session time zone.  Anything else, including impossible values, is null:
+    a text that does not match extracts as empty, which does not cast.
     """
-    c = _col(c)
-    return F.when(
-        c.rlike(_LOCAL_TIMESTAMP),
-        F.regexp_replace(c, _LOCAL_TIMESTAMP, "$1 $2").try_cast("timestamp_ntz"),
-    )
-
-
-def _in_valid_range(d: Column, valid_range: tuple[str, str]) -> Column:
-    lo, hi = valid_range
-    return F.when(d.between(F.lit(lo).cast("date"), F.lit(hi).cast("date")), d)
+    return F.regexp_extract(_col(c), _LOCAL_TIMESTAMP, 1).try_cast("timestamp_ntz")
 
 
 def local_date(c: Column | str, valid_range: tuple[str, str] = VALID_DATE_RANGE) -> Column:
     """Parse text that begins with a calendar date to that local date.
 
     Dates outside ``valid_range`` (the open-end sentinel 9999-01-01 among
-    them), impossible dates and any other text become null.
+    them), impossible dates and any other text become null.  ISO date text
+    orders like the dates, so the range is tested on the text.
     """
-    c = _col(c)
-    d = F.regexp_extract(c, _LEADING_DATE, 1).try_cast("date")
-    return _in_valid_range(F.when(c.rlike(_LEADING_DATE), d), valid_range)
+    lo, hi = valid_range
+    text = F.regexp_extract(_col(c), _LEADING_DATE, 1)
+    return F.when(text.between(lo, hi), text).try_cast("date")
 
 
 def plain_date(c: Column | str) -> Column:
     """Parse ``yyyy-MM-dd`` text naming a real date; anything else is null."""
-    c = _col(c)
-    return F.when(c.rlike(_PLAIN_DATE), c.try_cast("date"))
+    return F.regexp_extract(_col(c), _PLAIN_DATE, 1).try_cast("date")
 
 
 def month_year_expiry(c: Column | str) -> Column:
-    """Turn ``MM/yy`` into the last day of that month in year 20yy."""
-    c = _col(c)
-    month = F.regexp_extract(c, _MONTH_YEAR, 1).cast("int")
-    year = F.regexp_extract(c, _MONTH_YEAR, 2).cast("int") + 2000
-    return F.when(c.rlike(_MONTH_YEAR), F.last_day(F.make_date(year, month, F.lit(1))))
+    """Turn ``MM/yy`` into the last day of that month in year 20yy.
+
+    The strict ``MM/yy`` pattern rejects month 00, 13 and above, and any
+    other text.
+    """
+    return F.last_day(F.try_to_date(_col(c), "MM/yy"))
 
 
 def decimal_amount(c: Column | str, precision: int = 18, scale: int = 2) -> Column:

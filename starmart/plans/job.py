@@ -23,10 +23,12 @@ PUBLISH_SCHEMA = T.StructType([
 ])
 
 
-def publish_table(spark: SparkSession, df: DataFrame, output_dir: str, name: str) -> tuple[DataFrame, int, int] | None:
+def publish_table(spark: SparkSession, df: DataFrame, output_dir: str, name: str,
+                  count_csv: bool = True) -> tuple[DataFrame, int, int | None] | None:
     """Write ``df`` as Parquet and headed CSV; ``None`` (nothing written) if empty.
 
-    Returns the Parquet read-back and the row counts read back from each copy.
+    Returns the Parquet read-back and the row counts read back from each copy
+    (the CSV count only with ``count_csv``; Parquet counts come from footers).
     """
     if df is None or df.isEmpty():
         return None
@@ -35,10 +37,11 @@ def publish_table(spark: SparkSession, df: DataFrame, output_dir: str, name: str
     back = spark.read.parquet(pq_path)
     csv_path = f"{output_dir}/csv/{name}"
     csv_sink(back, csv_path)
-    return back, back.count(), csv_scan(spark, csv_path).count()
+    return back, back.count(), csv_scan(spark, csv_path).count() if count_csv else None
 
 
-def publish_star(spark: SparkSession, wh: Warehouse, output_dir: str) -> tuple[dict[str, DataFrame], list]:
+def publish_star(spark: SparkSession, wh: Warehouse, output_dir: str,
+                 count_csv: bool = True) -> tuple[dict[str, DataFrame], list]:
     """Publish every non-empty star table; returns read-backs and counts."""
     published: dict[str, DataFrame] = {}
     counts = []
@@ -49,12 +52,14 @@ def publish_star(spark: SparkSession, wh: Warehouse, output_dir: str) -> tuple[d
                 fs, dp, wh.clean("plan_payment_frequency"))
         else:
             df = wh.table(name)
-        out = publish_table(spark, df, output_dir, name)
+        out = publish_table(spark, df, output_dir, name, count_csv)
         if out is None:
             continue
         back, pq_rows, csv_rows = out
         published[name] = back
-        counts += [(name, "parquet", pq_rows), (name, "csv", csv_rows)]
+        counts.append((name, "parquet", pq_rows))
+        if csv_rows is not None:
+            counts.append((name, "csv", csv_rows))
     return published, counts
 
 
@@ -106,7 +111,8 @@ class WarehouseRun:
         self.insights: dict[str, DataFrame] = {}
 
     def run(self) -> "WarehouseRun":
-        self.published, self.publish_counts = publish_star(self.spark, self.warehouse, self.output_dir)
+        self.published, self.publish_counts = publish_star(self.spark, self.warehouse, self.output_dir,
+                                                           count_csv=False)
         if self.validate:
             dims = {n: self.published.get(n) for n in STAR_TABLES if n.startswith("dim_")}
             if dims["dim_date"] is None:
@@ -188,7 +194,7 @@ def insights_2024(spark: SparkSession, source_dir: str, output_dir: str | None =
                   horizon: int = 12) -> DataFrame:
     """Write the year's insight tables from published facts; rows per insight."""
     out = output_dir or work_dir(spark, "insights")
-    published, _ = publish_star(spark, Warehouse(spark, source_dir), out)
+    published, _ = publish_star(spark, Warehouse(spark, source_dir), out, count_csv=False)
     return WarehouseRun(spark, source_dir, out, year, horizon).with_published(published).insight_rows()
 
 
@@ -223,7 +229,7 @@ def check_sessions(raw: DataFrame, dim_channel: DataFrame | None, dim_status: Da
 
 
 def read_quarantine(spark: SparkSession, checked_path: str) -> DataFrame:
-    q = spark.read.parquet(checked_path).where(F.col("quarantined"))
+    q = spark.read.parquet(checked_path).where(F.col("quarantined").cast("boolean"))
     return q.select("play_session_id", F.col("start_datetime_raw").alias("start_datetime"), "reasons")
 
 

@@ -315,6 +315,7 @@ class Warehouse:
         raw = self.raw("user_play_session")
         if raw is None:
             return None
-        raw = raw.where(C.text_year_prefix("start_datetime", year))
+        if "start_datetime" in raw.columns:
+            raw = raw.where(C.text_year_prefix("start_datetime", year))
         fact = self.fact_play_session_from(CLEANERS["user_play_session"](raw))
         return fact.where(C.year_range("start_datetime", year))

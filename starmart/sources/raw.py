@@ -7,7 +7,7 @@ whole-column Spark expressions; ``load_sources`` does all of them.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -94,8 +94,15 @@ def clean_text(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return df.select(*_null_tokens(df, keep))
 
 
-def _retype(df: DataFrame, typed: Mapping[str, Column]) -> DataFrame:
-    present = {k: v for k, v in typed.items() if k in df.columns}
+def _typed(raw: DataFrame, typed: Mapping[str, Callable[[Column], Column]],
+           keep: tuple[str, ...] = ()) -> DataFrame:
+    """Clean text columns, then parse each ``typed`` column from its raw text.
+
+    Parsers treat null tokens as unparseable, so typed columns skip the
+    token step and each parse stays a single expression.
+    """
+    df = clean_text(raw, keep=tuple(typed) + keep)
+    present = {k: f(F.col(k)) for k, f in typed.items() if k in df.columns}
     return df.withColumns(present) if present else df
 
 
@@ -107,29 +114,22 @@ def clean_play_sessions(raw: DataFrame, keep_raw: tuple[str, ...] = ()) -> DataF
     kept = tuple(f"{c}_raw" for c in keep_raw)
     if keep_raw:
         raw = raw.withColumns({k: F.col(c) for c, k in zip(keep_raw, kept)})
-    df = clean_text(raw, keep=kept)
-    return _retype(df, {
-        "start_datetime": C.local_timestamp("start_datetime"),
-        "end_datetime": C.local_timestamp("end_datetime"),
-    })
+    return _typed(raw, {"start_datetime": C.local_timestamp, "end_datetime": C.local_timestamp}, kept)
 
 
 def clean_subscriptions(raw: DataFrame) -> DataFrame:
     """Subscriptions with local start and end dates; the open end is null."""
-    df = clean_text(raw)
-    return _retype(df, {"start_date": C.local_date("start_date"), "end_date": C.local_date("end_date")})
+    return _typed(raw, {"start_date": C.local_date, "end_date": C.local_date})
 
 
 def clean_payment_details(raw: DataFrame) -> DataFrame:
     """Payment methods with the ``MM/yy`` expiry as the month's last day."""
-    df = clean_text(raw)
-    return _retype(df, {"payment_method_expiry": C.month_year_expiry("payment_method_expiry")})
+    return _typed(raw, {"payment_method_expiry": C.month_year_expiry})
 
 
 def clean_registrations(raw: DataFrame) -> DataFrame:
     """Registration profiles with a parsed date and ``email_masked`` added."""
-    df = clean_text(raw)
-    df = _retype(df, {"registration_date": C.plain_date("registration_date")})
+    df = _typed(raw, {"registration_date": C.plain_date})
     if "email" in df.columns:
         df = df.withColumn("email_masked", C.mask_email("email"))
     return df
@@ -137,8 +137,7 @@ def clean_registrations(raw: DataFrame) -> DataFrame:
 
 def clean_plans(raw: DataFrame) -> DataFrame:
     """Plan catalogue with the cost as a two-place decimal."""
-    df = clean_text(raw)
-    return _retype(df, {"cost_amount": C.decimal_amount("cost_amount")})
+    return _typed(raw, {"cost_amount": C.decimal_amount})
 
 
 def clean_users(raw: DataFrame) -> DataFrame:

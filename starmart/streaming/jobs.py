@@ -29,7 +29,9 @@ from starmart.plans.sessions import with_channel_name
 from starmart.plans.warehouse import Warehouse, build_fact_play_session
 from starmart.sources.raw import ORDER_COL, clean_play_sessions, clean_subscriptions
 
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+def _epoch() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def wall_clock_instant(c: Column | str) -> Column:
@@ -39,13 +41,13 @@ def wall_clock_instant(c: Column | str) -> Column:
     session time zone, so hours keep their local meaning.
     """
     c = F.col(c) if isinstance(c, str) else c
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _EPOCH, c))
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch(), c))
 
 
 def instant_wall_clock(c: Column | str) -> Column:
     """The inverse of ``wall_clock_instant``."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.timestamp_add("MICROSECOND", F.unix_micros(c), _EPOCH)
+    return F.timestamp_add("MICROSECOND", F.unix_micros(c), _epoch())
 
 
 def read_landing(spark: SparkSession, landing: str, schema_from: str | None = None) -> DataFrame:
@@ -181,7 +183,7 @@ def stream_quarantine_bad_sessions(spark: SparkSession, landing: str, codes_dir:
     path = f"{output_dir}/checked_sessions"
     run_available(checked.writeStream.format("parquet").option("path", path).partitionBy("quarantined")
                   .outputMode("append"), f"{output_dir}/_checkpoints/checked_sessions")
-    q = spark.read.parquet(path).where(F.col("quarantined"))
+    q = spark.read.parquet(path).where(F.col("quarantined").cast("boolean"))
     return q.select("play_session_id", F.col("start_datetime_raw").alias("start_datetime"), "reasons")
 
 
