@@ -302,3 +302,85 @@ def new_vs_returning_players(spark: SparkSession, source_dir: str, year: int = D
 def approx_monthly_active_users(spark: SparkSession, source_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Approximate distinct players per start month."""
     return approx_monthly_active_users_report(Warehouse(spark, source_dir).sessions, year)
+
+
+# --- reference SQL (DuckDB over the raw tables) --------------------------------
+
+def _with(body: str) -> str:
+    from starmart.plans.warehouse import FACT_SESSIONS_SQL
+
+    return f"WITH {FACT_SESSIONS_SQL},\nuniq_2024 AS (SELECT DISTINCT * FROM sessions_2024)\n{body}"
+
+
+SESSIONS_BY_CHANNEL_SQL = _with("""SELECT channel_name, count(play_session_key) AS sessions_2024
+FROM sessions_2024 GROUP BY 1 ORDER BY 2 DESC, 1 ASC NULLS LAST""")
+
+MONTHLY_SESSIONS_SQL = _with("""SELECT strftime(start_datetime, '%Y-%m') AS month, count(play_session_key) AS sessions
+FROM sessions_2024 GROUP BY 1 ORDER BY 1""")
+
+SESSIONS_FORECAST_SQL = _with("""
+, m AS (SELECT strftime(start_datetime, '%Y-%m') AS month, count(play_session_key) AS y FROM sessions_2024 GROUP BY 1),
+idx AS (SELECT y, row_number() OVER (ORDER BY month) AS t FROM m),
+fit AS (SELECT count(*) AS n, regr_slope(y, t) AS slope, regr_intercept(y, t) AS intercept FROM idx HAVING count(*) >= 2)
+SELECT strftime(make_date(2025, h::INT, 1), '%Y-%m') AS month, greatest(0, slope * (n + h) + intercept) AS forecast_sessions
+FROM fit, generate_series(1, 12) g(h) ORDER BY 1""".lstrip("\n").replace(", m AS", "m AS", 1)).replace(
+    "uniq_2024 AS (SELECT DISTINCT * FROM sessions_2024)\nm AS", "uniq_2024 AS (SELECT DISTINCT * FROM sessions_2024),\nm AS")
+
+SESSIONS_BY_CHANNEL_MONTH_SQL = _with("""SELECT strftime(start_datetime, '%Y-%m') AS month, channel_name,
+  count(DISTINCT play_session_key) AS sessions FROM sessions_2024 GROUP BY 1, 2""")
+
+SESSIONS_BY_STATUS_SQL = _with("""SELECT ds.status_name, count(*) AS sessions,
+  count(*) / sum(count(*)) OVER () AS share
+FROM uniq_2024 u LEFT JOIN dim_status ds ON u.status_key = ds.status_key GROUP BY 1""")
+
+SESSION_OUTCOME_RATES_SQL = _with("""SELECT strftime(start_datetime, '%Y-%m') AS month, channel_name, count(*) AS sessions,
+  count(*) FILTER (WHERE status_code = 'COMPLETED') / count(*) AS completed_share,
+  count(*) FILTER (WHERE status_code = 'ABORTED') / count(*) AS aborted_share,
+  count(*) FILTER (WHERE status_code = 'TIMEOUT') / count(*) AS timeout_share
+FROM uniq_2024 GROUP BY 1, 2""")
+
+SESSION_DURATION_BY_CHANNEL_SQL = _with("""SELECT channel_name, count(*) AS sessions, sum(duration_minutes) AS total_minutes,
+  sum(duration_minutes) / count(*) AS avg_minutes, min(duration_minutes) AS min_minutes, max(duration_minutes) AS max_minutes
+FROM uniq_2024 WHERE duration_minutes >= 0 GROUP BY 1""")
+
+SESSION_DURATION_PERCENTILES_SQL = _with("""
+, r AS (SELECT channel_name, duration_minutes,
+  row_number() OVER (PARTITION BY channel_name ORDER BY duration_minutes) AS rn,
+  count(*) OVER (PARTITION BY channel_name) AS n FROM uniq_2024 WHERE duration_minutes >= 0)
+SELECT channel_name, n AS sessions,
+  max(CASE WHEN rn = (50 * n + 99) // 100 THEN duration_minutes END) AS p50,
+  max(CASE WHEN rn = (90 * n + 99) // 100 THEN duration_minutes END) AS p90,
+  max(CASE WHEN rn = (99 * n + 99) // 100 THEN duration_minutes END) AS p99
+FROM r GROUP BY channel_name, n""".lstrip("\n"))
+
+SESSIONS_PER_USER_SQL = _with("""
+, u AS (SELECT DISTINCT * FROM fact_sessions WHERE user_id IS NOT NULL)
+SELECT user_id, count(*) AS sessions, min(start_datetime) AS first_start, max(start_datetime) AS last_start,
+  coalesce(sum(duration_minutes) FILTER (WHERE duration_minutes >= 0), 0) AS total_minutes,
+  count(DISTINCT channel_key) AS channels
+FROM u GROUP BY 1""".lstrip("\n"))
+
+DAILY_ACTIVE_USERS_SQL = _with("""SELECT CAST(start_datetime AS DATE) AS activity_date, count(DISTINCT user_id) AS active_users,
+  count(DISTINCT play_session_key) AS sessions FROM fact_sessions WHERE start_datetime IS NOT NULL GROUP BY 1""")
+
+TOP_USERS_BY_PLAYTIME_SQL = _with("""
+, p AS (SELECT user_id, sum(duration_minutes) AS total_minutes, count(*) AS sessions FROM uniq_2024
+        WHERE user_id IS NOT NULL AND duration_minutes >= 0 GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY total_minutes DESC, user_id) AS INT) AS rank, user_id, total_minutes, sessions
+FROM p ORDER BY total_minutes DESC, user_id LIMIT 100""".lstrip("\n"))
+
+WEEKEND_VS_WEEKDAY_SESSIONS_SQL = _with("""SELECT strftime(start_datetime, '%Y-%m') AS month,
+  CAST(CASE WHEN isodow(start_datetime) >= 6 THEN 1 ELSE 0 END AS INT) AS is_weekend, count(*) AS sessions,
+  avg(duration_minutes) FILTER (WHERE duration_minutes >= 0) AS avg_minutes
+FROM uniq_2024 GROUP BY 1, 2""")
+
+HOURLY_SESSION_PROFILE_SQL = _with("""SELECT CAST(isodow(start_datetime) - 1 AS INT) AS dow, CAST(hour(start_datetime) AS INT) AS hour,
+  count(DISTINCT play_session_key) AS sessions FROM sessions_2024 GROUP BY 1, 2""")
+
+NEW_VS_RETURNING_PLAYERS_SQL = _with("""
+, f AS (SELECT user_id, strftime(min(start_datetime), '%Y-%m') AS first_month FROM fact_sessions
+        WHERE user_id IS NOT NULL AND start_datetime IS NOT NULL GROUP BY 1),
+a AS (SELECT DISTINCT user_id, strftime(start_datetime, '%Y-%m') AS month FROM sessions_2024 WHERE user_id IS NOT NULL)
+SELECT a.month, count(*) AS active_players, count(*) FILTER (WHERE f.first_month = a.month) AS new_players,
+  count(*) - count(*) FILTER (WHERE f.first_month = a.month) AS returning_players
+FROM a JOIN f USING (user_id) GROUP BY 1 ORDER BY 1""".lstrip("\n"))

@@ -234,3 +234,65 @@ def subscription_lengths_by_plan_type(spark: SparkSession, source_dir: str) -> D
 def latest_plan_terms(spark: SparkSession, source_dir: str) -> DataFrame:
     """One price and frequency per plan id, its last catalogue listing winning."""
     return latest_plan_terms_report(Warehouse(spark, source_dir).clean("subscription_plan"))
+
+
+# --- reference SQL (DuckDB over the raw tables) --------------------------------
+
+def _with(body: str) -> str:
+    from starmart.plans.warehouse import FACT_PAYMENTS_SQL
+
+    return f"WITH {FACT_PAYMENTS_SQL}\n{body}"
+
+
+PLAN_MIX_SQL = _with("""SELECT plan_type, count(DISTINCT user_registration_key) AS registrations_2024
+FROM payments_2024 GROUP BY 1 ORDER BY 2 DESC, 1""")
+
+MONTHLY_REVENUE_SQL = _with("""SELECT strftime(start_date, '%Y-%m') AS month,
+  CAST(coalesce(sum(cost_amount), 0) AS DECIMAL(18,2)) AS revenue FROM payments_2024 GROUP BY 1 ORDER BY 1""")
+
+REVENUE_FORECAST_SQL = _with("""
+, m AS (SELECT strftime(start_date, '%Y-%m') AS month, CAST(coalesce(sum(cost_amount), 0) AS DOUBLE) AS y
+        FROM payments_2024 GROUP BY 1),
+idx AS (SELECT y, row_number() OVER (ORDER BY month) AS t FROM m),
+fit AS (SELECT count(*) AS n, regr_slope(y, t) AS slope, regr_intercept(y, t) AS intercept FROM idx HAVING count(*) >= 2)
+SELECT strftime(make_date(2025, h::INT, 1), '%Y-%m') AS month, greatest(0, slope * (n + h) + intercept) AS forecast_revenue
+FROM fit, generate_series(1, 12) g(h) ORDER BY 1""".lstrip("\n"))
+
+GROSS_REVENUE_SQL = _with("""SELECT CAST(coalesce(sum(cost_amount), 0) AS DECIMAL(18,2)) AS gross_revenue FROM payments_2024""")
+
+MONTHLY_REVENUE_BY_PLAN_TYPE_SQL = _with("""
+, u AS (SELECT DISTINCT * FROM payments_2024)
+SELECT strftime(start_date, '%Y-%m') AS month, plan_type, count(*) AS subscriptions,
+  CAST(coalesce(sum(cost_amount), 0) AS DECIMAL(18,2)) AS revenue FROM u GROUP BY 1, 2""".lstrip("\n"))
+
+PLAN_MIX_BY_MONTH_SQL = _with("""SELECT strftime(start_date, '%Y-%m') AS month, plan_type,
+  count(DISTINCT user_registration_key) AS registrations FROM payments_2024 GROUP BY 1, 2""")
+
+REVENUE_BY_PLAN_SQL = _with("""
+, u AS (SELECT DISTINCT * FROM payments_2024),
+p AS (SELECT plan_id, count(*) AS subscriptions, CAST(coalesce(sum(cost_amount), 0) AS DECIMAL(18,2)) AS revenue
+      FROM u GROUP BY 1)
+SELECT plan_id, subscriptions, revenue,
+  CASE WHEN sum(revenue) OVER () <> 0 THEN CAST(revenue AS DOUBLE) / CAST(sum(revenue) OVER () AS DOUBLE) END AS share
+FROM p""".lstrip("\n"))
+
+SUBSCRIPTION_LENGTHS_BY_PLAN_TYPE_SQL = _with("""
+, u AS (SELECT DISTINCT * FROM typed_payments WHERE start_date IS NOT NULL)
+SELECT plan_type, count(*) AS subscriptions, count(*) FILTER (WHERE end_date IS NULL) AS open_ended,
+  count(end_date) AS closed, avg(date_diff('day', start_date, end_date)) AS avg_days,
+  CAST(min(date_diff('day', start_date, end_date)) AS INT) AS min_days,
+  CAST(max(date_diff('day', start_date, end_date)) AS INT) AS max_days
+FROM u GROUP BY 1""".lstrip("\n"))
+
+LATEST_PLAN_TERMS_SQL = _with("""SELECT plan_id, p.code AS payment_frequency_code, p.cost AS cost_amount FROM last_plan""")
+
+PLAN_SWITCHES_SQL = _with("""
+, s AS (SELECT DISTINCT user_registration_key AS rid, payment_detail_id, plan_id, start_date FROM subs),
+g AS (SELECT rid, count(DISTINCT payment_detail_id) AS n,
+        arg_min({'plan_id': plan_id, 'start': start_date}, (start_date, payment_detail_id))
+          FILTER (WHERE start_date IS NOT NULL) AS f,
+        arg_max({'plan_id': plan_id, 'start': start_date}, (start_date, payment_detail_id))
+          FILTER (WHERE start_date IS NOT NULL) AS l
+      FROM s GROUP BY 1)
+SELECT rid AS user_registration_id, n AS subscriptions, f.plan_id AS first_plan_id, f.start AS first_start,
+  l.plan_id AS last_plan_id, l.start AS last_start FROM g WHERE n >= 2""".lstrip("\n"))

@@ -319,3 +319,92 @@ class Warehouse:
             raw = raw.where(C.text_year_prefix("start_datetime", year))
         fact = self.fact_play_session_from(CLEANERS["user_play_session"](raw))
         return fact.where(C.year_range("start_datetime", year))
+
+
+# --- reference SQL ------------------------------------------------------------
+# DuckDB common table expressions over the raw tables (views named like the
+# tables) that restate the cleaning and the star tables; tests compare query
+# results with SQL built on them.  Code tables are tiny single-row-group
+# files, so ``row_number() OVER ()`` is their stored order.
+
+NULL_TOKENS_SQL = "('', 'N/A', 'NA', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None', '<NA>', '#N/A')"
+
+
+def _nt(c: str) -> str:
+    return f"CASE WHEN {c} IN {NULL_TOKENS_SQL} THEN NULL ELSE {c} END"
+
+
+def _ts(c: str) -> str:
+    return (f"TRY_CAST(NULLIF(regexp_extract({c}, '^(\\d{{4}}-\\d{{2}}-\\d{{2}}[T ]\\d{{2}}:\\d{{2}}:\\d{{2}}"
+            f"(?:\\.\\d{{1,9}})?)(?:[+-]\\d{{2}}:\\d{{2}})?$', 1), '') AS TIMESTAMP)")
+
+
+def _date(c: str) -> str:
+    text = (f"regexp_extract({c}, '^(\\d{{4}}-\\d{{2}}-\\d{{2}})(?:T\\d{{2}}:\\d{{2}}:\\d{{2}}(?:\\.\\d{{1,9}})?"
+            f"(?:[+-]\\d{{2}}:\\d{{2}})?)?$', 1)")
+    return f"CASE WHEN {text} BETWEEN '1677-09-22' AND '2262-04-11' THEN TRY_CAST({text} AS DATE) END"
+
+
+CLEAN_SESSIONS_SQL = f"""clean_sessions AS (
+  SELECT play_session_id, user_id, {_ts('start_datetime')} AS start_datetime, {_ts('end_datetime')} AS end_datetime,
+         {_nt('channel_code')} AS channel_code, {_nt('status_code')} AS status_code
+  FROM user_play_session)"""
+
+DIM_CHANNEL_SQL = f"""dim_channel AS (
+  SELECT row_number() OVER (ORDER BY pos) AS channel_key, channel_code, channel_name FROM (
+    SELECT code AS channel_code, name AS channel_name, min(pos) AS pos FROM (
+      SELECT {_nt('play_session_channel_code')} AS code, {_nt('english_description')} AS name,
+             row_number() OVER () AS pos FROM channel_code) GROUP BY 1, 2)),
+channel_lookup AS (SELECT channel_code, max(channel_key) AS channel_key FROM dim_channel GROUP BY 1)"""
+
+DIM_STATUS_SQL = f"""dim_status AS (
+  SELECT row_number() OVER (ORDER BY pos) AS status_key, status_code, status_name FROM (
+    SELECT code AS status_code, name AS status_name, min(pos) AS pos FROM (
+      SELECT {_nt('play_session_status_code')} AS code, {_nt('english_description')} AS name,
+             row_number() OVER () AS pos FROM status_code) GROUP BY 1, 2)),
+status_lookup AS (SELECT status_code, max(status_key) AS status_key FROM dim_status GROUP BY 1)"""
+
+FACT_SESSIONS_SQL = f"""{CLEAN_SESSIONS_SQL},
+{DIM_CHANNEL_SQL},
+{DIM_STATUS_SQL},
+fact_sessions AS (
+  SELECT s.play_session_id AS play_session_key, s.user_id, s.start_datetime, s.end_datetime,
+         s.channel_code, s.status_code, cl.channel_key, sl.status_key,
+         date_diff('microsecond', s.start_datetime, s.end_datetime) / 60000000.0 AS duration_minutes
+  FROM clean_sessions s
+  LEFT JOIN channel_lookup cl ON s.channel_code = cl.channel_code
+  LEFT JOIN status_lookup sl ON s.status_code = sl.status_code),
+named_sessions AS (
+  SELECT f.*, dc.channel_name FROM fact_sessions f LEFT JOIN dim_channel dc ON f.channel_key = dc.channel_key),
+sessions_2024 AS (
+  SELECT * FROM named_sessions
+  WHERE start_datetime >= TIMESTAMP '2024-01-01' AND start_datetime < TIMESTAMP '2025-01-01')"""
+
+FACT_PAYMENTS_SQL = f"""plans AS (
+  SELECT plan_id, {_nt('payment_frequency_code')} AS code,
+         CASE WHEN regexp_full_match(cost_amount, '^\\s*[+-]?(\\d+(\\.\\d*)?|\\.\\d+)\\s*$')
+              THEN TRY_CAST(trim(cost_amount) AS DECIMAL(18,2)) END AS cost,
+         row_number() OVER () AS pos
+  FROM subscription_plan),
+freq AS (
+  SELECT {_nt('payment_frequency_code')} AS code, {_nt('english_description')} AS en, row_number() OVER () AS pos
+  FROM plan_payment_frequency),
+last_plan AS (
+  SELECT plan_id, arg_max({{'code': code, 'cost': cost}}, pos) AS p FROM plans WHERE plan_id IS NOT NULL GROUP BY 1),
+last_freq AS (SELECT code, arg_max({{'en': en}}, pos).en AS en FROM freq WHERE code IS NOT NULL GROUP BY 1),
+subs AS (
+  SELECT user_registration_id AS user_registration_key, payment_detail_id, plan_id,
+         {_date('start_date')} AS start_date, {_date('end_date')} AS end_date
+  FROM user_plan),
+payments AS (
+  SELECT s.*, lp.p.code AS payment_frequency_code, lp.p.cost AS cost_amount, lf.en AS payment_frequency_desc
+  FROM subs s LEFT JOIN last_plan lp ON s.plan_id = lp.plan_id LEFT JOIN last_freq lf ON lp.p.code = lf.code),
+typed_payments AS (
+  SELECT *, CASE
+    WHEN t LIKE '%one-time%' OR t LIKE '%onetime%' OR t LIKE '%once%' OR t LIKE '%single%' THEN 'One-time'
+    WHEN t LIKE '%month%' OR t LIKE '%subscription%' OR t LIKE '%subs%' THEN 'Subscription (Monthly)'
+    WHEN t LIKE '%year%' OR t LIKE '%annual%' THEN 'Subscription (Annual)'
+    ELSE 'Other/Unknown' END AS plan_type
+  FROM (SELECT *, lower(coalesce(payment_frequency_desc, payment_frequency_code)) AS t FROM payments)),
+payments_2024 AS (
+  SELECT * FROM typed_payments WHERE start_date >= DATE '2024-01-01' AND start_date < DATE '2025-01-01')"""
