@@ -1,0 +1,39 @@
+"""Each report equals its DuckDB reference SQL on the shared and the odd tables."""
+
+import decimal
+
+import duckdb
+import pytest
+
+from starmart.plans import sessions as S
+from starmart.plans import subscriptions as U
+from starmart.sources.raw import RAW_TABLES
+
+CASES = [(m, n[: -len("_SQL")].lower()) for m in (S, U) for n in dir(m) if n.endswith("_SQL") and not n.startswith("_")]
+
+
+def _norm(v):
+    if isinstance(v, (float, decimal.Decimal)):
+        return round(float(v), 6)
+    return v
+
+
+def _key(row):
+    return tuple((x is None, str(x)) for x in row)
+
+
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables(request, data_dir):
+    folder = f"{data_dir}/{request.param}"
+    con = duckdb.connect()
+    for t in RAW_TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    return folder, con
+
+
+@pytest.mark.parametrize("module,name", CASES, ids=[n for _, n in CASES])
+def test_matches_reference_sql(spark, tables, module, name):
+    folder, con = tables
+    expected = sorted((tuple(_norm(x) for x in r) for r in con.execute(getattr(module, name.upper() + "_SQL")).fetchall()), key=_key)
+    got = sorted((tuple(_norm(x) for x in r) for r in getattr(module, name)(spark, folder).collect()), key=_key)
+    assert got == expected
