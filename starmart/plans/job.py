@@ -8,6 +8,8 @@ rerun after a stop yields the same files and never appends duplicates.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,17 +44,27 @@ def publish_table(spark: SparkSession, df: DataFrame, output_dir: str, name: str
 
 def publish_star(spark: SparkSession, wh: Warehouse, output_dir: str,
                  count_csv: bool = True) -> tuple[dict[str, DataFrame], list]:
-    """Publish every non-empty star table; returns read-backs and counts."""
+    """Publish every non-empty star table; returns read-backs and counts.
+
+    Tables that do not depend on each other are written by concurrent jobs
+    (one driver thread each), so small tables do not leave executors idle;
+    the payment fact follows, built from the published subscription fact
+    and plan dimension.
+    """
+    def one(name: str, df: DataFrame | None):
+        return name, publish_table(spark, df, output_dir, name, count_csv)
+
+    first = [n for n in STAR_TABLES if n != "fact_payments"]
+    with ThreadPoolExecutor(max_workers=len(first)) as pool:
+        results = dict(pool.map(lambda n: one(n, wh.table(n)), first))
+    fs, dp = results.get("fact_subscription"), results.get("dim_plan")
+    payments = None if fs is None or dp is None else build_fact_payments(
+        fs[0], dp[0], wh.clean("plan_payment_frequency"))
+    results["fact_payments"] = one("fact_payments", payments)[1]
     published: dict[str, DataFrame] = {}
     counts = []
     for name in STAR_TABLES:
-        if name == "fact_payments":
-            fs, dp = published.get("fact_subscription"), published.get("dim_plan")
-            df = None if fs is None or dp is None else build_fact_payments(
-                fs, dp, wh.clean("plan_payment_frequency"))
-        else:
-            df = wh.table(name)
-        out = publish_table(spark, df, output_dir, name, count_csv)
+        out = results.get(name)
         if out is None:
             continue
         back, pq_rows, csv_rows = out
@@ -70,31 +82,44 @@ def _small_csv(df: DataFrame, path: str) -> None:
 
 def write_insights(spark: SparkSession, published: dict[str, DataFrame], output_dir: str, year: int = 2024,
                    horizon: int = 12) -> dict[str, DataFrame]:
-    """Write the six insight tables that apply; returns them read back."""
+    """Write the six insight tables that apply, concurrently; returns them."""
     fact = published.get("fact_play_session")
     dim_channel = published.get("dim_channel")
     payments = published.get("fact_payments")
-    out: dict[str, DataFrame] = {}
-
-    def emit(name: str, df: DataFrame) -> None:
-        path = f"{output_dir}/insights/{name}"
-        _small_csv(df, path)
-        out[name] = df
-
+    tasks: dict[str, DataFrame] = {}
     if fact is not None and dim_channel is not None:
-        emit(f"sessions_by_channel_{year}", sessions.sessions_by_channel_report(fact, dim_channel, year))
-    if fact is not None:
-        monthly = sessions.monthly_sessions_report(fact, year)
-        if monthly.count() >= 2:
-            emit(f"monthly_sessions_{year}", monthly)
-            emit(f"monthly_sessions_forecast_{year + 1}", sessions.sessions_forecast_report(monthly, year, horizon))
+        tasks[f"sessions_by_channel_{year}"] = sessions.sessions_by_channel_report(fact, dim_channel, year)
     if payments is not None:
-        emit(f"plan_mix_and_revenue_{year}", subscriptions.plan_mix_report(payments, year))
+        tasks[f"plan_mix_and_revenue_{year}"] = subscriptions.plan_mix_report(payments, year)
+
+    def monthly_sessions_pair() -> dict[str, DataFrame]:
+        monthly = sessions.monthly_sessions_report(fact, year)
+        if monthly.count() < 2:
+            return {}
+        return {f"monthly_sessions_{year}": monthly,
+                f"monthly_sessions_forecast_{year + 1}": sessions.sessions_forecast_report(monthly, year, horizon)}
+
+    def monthly_revenue_pair() -> dict[str, DataFrame]:
         revenue = subscriptions.monthly_revenue_report(payments, year)
-        if revenue.count() >= 2:
-            emit(f"monthly_revenue_{year}", revenue)
-            emit(f"monthly_revenue_forecast_{year + 1}", subscriptions.revenue_forecast_report(revenue, year, horizon))
-    return out
+        if revenue.count() < 2:
+            return {}
+        return {f"monthly_revenue_{year}": revenue,
+                f"monthly_revenue_forecast_{year + 1}": subscriptions.revenue_forecast_report(revenue, year, horizon)}
+
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        pairs = []
+        if fact is not None:
+            pairs.append(pool.submit(monthly_sessions_pair))
+        if payments is not None:
+            pairs.append(pool.submit(monthly_revenue_pair))
+        for f in pairs:
+            tasks.update(f.result())
+    order = [f"sessions_by_channel_{year}", f"monthly_sessions_{year}", f"monthly_sessions_forecast_{year + 1}",
+             f"plan_mix_and_revenue_{year}", f"monthly_revenue_{year}", f"monthly_revenue_forecast_{year + 1}"]
+    names = [n for n in order if n in tasks]
+    with ThreadPoolExecutor(max_workers=max(1, len(names))) as pool:
+        list(pool.map(lambda n: _small_csv(tasks[n], f"{output_dir}/insights/{n}"), names))
+    return {n: tasks[n] for n in names}
 
 
 class WarehouseRun:
