@@ -102,3 +102,44 @@ def user_activity_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per account with its registrations, subscriptions and play."""
     wh = Warehouse(spark, source_dir)
     return user_activity_report(wh.clean("app_user"), wh.registrations, wh.subscriptions, wh.fact_play_session)
+
+
+# --- reference SQL (DuckDB over the raw tables) --------------------------------
+
+def _sql(body: str) -> str:
+    from starmart.plans.warehouse import star_sql
+
+    return star_sql(body)
+
+
+EMAIL_DOMAIN_REGISTRATIONS_SQL = _sql("""
+, r AS (SELECT DISTINCT user_registration_id, user_id, email FROM clean_registrations),
+d AS (SELECT *, lower(trim(substr(email, strpos(email, '@') + 1))) AS dom FROM r)
+SELECT CASE WHEN strpos(email, '@') > 0 AND length(dom) > 0 THEN dom END AS domain,
+  count(DISTINCT user_registration_id) AS registrations, count(DISTINCT user_id) AS users FROM d GROUP BY 1""".lstrip("\n"))
+
+REGISTRATION_COHORT_ACTIVITY_SQL = _sql("""
+, c AS (SELECT user_id, date_trunc('month', min(registration_date)) AS cm FROM clean_registrations
+        WHERE registration_date IS NOT NULL GROUP BY 1),
+sizes AS (SELECT cm, count(*) AS cohort_users FROM c GROUP BY 1),
+a AS (SELECT DISTINCT user_id, date_trunc('month', start_datetime) AS am FROM clean_sessions
+      WHERE user_id IS NOT NULL AND start_datetime IS NOT NULL)
+SELECT strftime(c.cm, '%Y-%m') AS cohort, strftime(a.am, '%Y-%m') AS activity_month,
+  CAST((year(a.am) * 12 + month(a.am)) - (year(c.cm) * 12 + month(c.cm)) AS INT) AS months_since,
+  any_value(s.cohort_users) AS cohort_users, count(*) AS active_users
+FROM a JOIN c USING (user_id) JOIN sizes s ON s.cm = c.cm
+WHERE a.am >= c.cm GROUP BY 1, 2, 3""".lstrip("\n"))
+
+USER_ACTIVITY_SUMMARY_SQL = _sql("""
+, u AS (SELECT DISTINCT user_id FROM app_user),
+r AS (SELECT DISTINCT user_registration_id, user_id FROM user_registration),
+rc AS (SELECT user_id, count(DISTINCT user_registration_id) AS registrations FROM r GROUP BY 1),
+sc AS (SELECT r.user_id, count(DISTINCT p.payment_detail_id) AS subscriptions
+       FROM (SELECT DISTINCT user_registration_id, payment_detail_id FROM user_plan) p JOIN r USING (user_registration_id)
+       GROUP BY 1),
+ss AS (SELECT user_id, count(*) AS sessions, sum(duration_minutes) FILTER (WHERE duration_minutes >= 0) AS total_minutes,
+         max(start_datetime) AS last_session_start
+       FROM (SELECT DISTINCT * FROM fact_sessions WHERE user_id IS NOT NULL) GROUP BY 1)
+SELECT u.user_id, coalesce(rc.registrations, 0) AS registrations, coalesce(sc.subscriptions, 0) AS subscriptions,
+  coalesce(ss.sessions, 0) AS sessions, coalesce(ss.total_minutes, 0) AS total_minutes, ss.last_session_start
+FROM u LEFT JOIN rc USING (user_id) LEFT JOIN sc USING (user_id) LEFT JOIN ss USING (user_id)""".lstrip("\n"))

@@ -313,3 +313,138 @@ def missing_calendar_dates(spark: SparkSession, source_dir: str, year: int = 202
     )).alias("full_date"))
     missing = days.join(dim_date.select("full_date"), "full_date", "left_anti")
     return missing.select(C.date_key("full_date").alias("date_key"), "full_date")
+
+
+# --- reference SQL (DuckDB over the raw tables) --------------------------------
+
+def _sql(body: str) -> str:
+    from starmart.plans.warehouse import star_sql
+
+    return star_sql(body)
+
+
+# first stored column of each raw table
+_RAW_KEYS = {
+    "channel_code": "play_session_channel_code", "status_code": "play_session_status_code",
+    "plan_payment_frequency": "payment_frequency_code", "subscription_plan": "plan_id", "app_user": "user_id",
+    "user_registration": "user_registration_id", "user_plan": "user_registration_id",
+    "user_payment_detail": "payment_detail_id", "user_play_session": "play_session_id",
+}
+RAW_KEY_UNIQUENESS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS source_table, '{k}' AS key_column, sum(n) AS rows, count(k) AS distinct_keys,
+  coalesce(sum(n) FILTER (WHERE k IS NULL), 0) AS null_keys, count(*) FILTER (WHERE k IS NOT NULL AND n >= 2) AS repeated_keys,
+  count(*) FILTER (WHERE k IS NOT NULL AND n >= 2) = 0 AND coalesce(sum(n) FILTER (WHERE k IS NULL), 0) <= 1 AS passed
+FROM (SELECT {k} AS k, count(*) AS n FROM {t} GROUP BY 1)""" for t, k in _RAW_KEYS.items()
+)
+
+# cleaned tables and their columns
+_CLEANED = {
+    "channel_code": ("clean_channel_rows", ["play_session_channel_code", "english_description", "french_description"]),
+    "status_code": ("clean_status_rows", ["play_session_status_code", "english_description", "french_description"]),
+    "plan_payment_frequency": ("clean_frequency_rows",
+                               ["payment_frequency_code", "english_description", "french_description"]),
+    "subscription_plan": ("clean_plan_rows", ["plan_id", "payment_frequency_code", "cost_amount"]),
+    "app_user": ("clean_users", ["user_id", "ip_address", "social_media_handle", "email"]),
+    "user_registration": ("clean_registrations", ["user_registration_id", "user_id", "username", "email",
+                                                  "first_name", "last_name", "registration_date", "email_masked"]),
+    "user_plan": ("clean_subscriptions", ["user_registration_id", "payment_detail_id", "plan_id", "start_date",
+                                          "end_date"]),
+    "user_payment_detail": ("clean_details", ["payment_detail_id", "payment_method_code", "payment_method_value",
+                                              "payment_method_expiry"]),
+    "user_play_session": ("clean_sessions", ["play_session_id", "user_id", "start_datetime", "end_datetime",
+                                             "channel_code", "status_code"]),
+}
+
+
+def _code_rows(table: str, cols: list[str]) -> str:
+    from starmart.plans.warehouse import _nt
+
+    return f"SELECT {', '.join(f'{_nt(c)} AS {c}' for c in cols)} FROM {table}"
+
+
+RAW_COLUMN_COVERAGE_SQL = _sql(f""", clean_channel_rows AS ({_code_rows('channel_code', _CLEANED['channel_code'][1])}),
+clean_status_rows AS ({_code_rows('status_code', _CLEANED['status_code'][1])}),
+clean_frequency_rows AS ({_code_rows('plan_payment_frequency', _CLEANED['plan_payment_frequency'][1])}),
+clean_plan_rows AS (SELECT plan_id, code AS payment_frequency_code, cost AS cost_amount FROM plans),
+cov AS (""" + "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS source_table, '{c}' AS column_name, count(*) AS rows, count({c}) AS filled FROM {cte}"
+    for t, (cte, cols) in _CLEANED.items() for c in cols
+) + """)
+SELECT source_table, column_name, rows, filled, CASE WHEN rows > 0 THEN filled / rows END AS coverage,
+  coalesce(CASE WHEN rows > 0 THEN filled / rows END >= 0.95, false) AS passed FROM cov""")
+
+FOREIGN_KEY_COVERAGE_SQL = _sql(f""", clean_channel_rows AS ({_code_rows('channel_code', _CLEANED['channel_code'][1])}),
+clean_status_rows AS ({_code_rows('status_code', _CLEANED['status_code'][1])}),
+clean_plan_rows AS (SELECT plan_id FROM plans),
+rel AS (""" + "\nUNION ALL\n".join(
+    f"""SELECT '{child}.{cc}->{parent}.{pc}' AS relation, count(*) AS rows,
+  count(*) FILTER (WHERE {cc} IN (SELECT {pc} FROM {pcte} WHERE {pc} IS NOT NULL)) AS matched FROM {ccte}"""
+    for child, cc, parent, pc in REFERENCES
+    for ccte in [_CLEANED[child][0]] for pcte in [_CLEANED[parent][0]]
+) + """)
+SELECT relation, rows, matched, CASE WHEN rows > 0 THEN matched / rows END AS ratio,
+  coalesce(CASE WHEN rows > 0 THEN matched / rows END >= 0.95, false) AS passed FROM rel""")
+
+UNKNOWN_SESSION_CODES_SQL = _sql(f""", clean_channel_rows AS ({_code_rows('channel_code', _CLEANED['channel_code'][1])}),
+clean_status_rows AS ({_code_rows('status_code', _CLEANED['status_code'][1])})
+SELECT 'channel' AS code_kind, channel_code AS code, count(*) AS sessions FROM clean_sessions
+WHERE channel_code IS NULL OR channel_code NOT IN (SELECT play_session_channel_code FROM clean_channel_rows
+                                                   WHERE play_session_channel_code IS NOT NULL) GROUP BY 2
+UNION ALL
+SELECT 'status', status_code, count(*) FROM clean_sessions
+WHERE status_code IS NULL OR status_code NOT IN (SELECT play_session_status_code FROM clean_status_rows
+                                                 WHERE play_session_status_code IS NOT NULL) GROUP BY 2""")
+
+ORPHAN_PLAN_SUBSCRIPTIONS_SQL = """SELECT user_registration_id, payment_detail_id, plan_id FROM user_plan
+WHERE plan_id IS NULL OR plan_id NOT IN (SELECT plan_id FROM subscription_plan WHERE plan_id IS NOT NULL)"""
+
+SUBSCRIPTIONS_WITHOUT_PAYMENT_DETAIL_SQL = """SELECT user_registration_id, payment_detail_id, plan_id FROM user_plan
+WHERE payment_detail_id IS NULL OR payment_detail_id NOT IN (
+  SELECT payment_detail_id FROM user_payment_detail WHERE payment_detail_id IS NOT NULL)"""
+
+DUPLICATE_SESSION_IDS_SQL = """WITH g AS (
+  SELECT play_session_id, user_id, start_datetime, end_datetime, channel_code, status_code, count(*) AS n
+  FROM user_play_session GROUP BY ALL)
+SELECT play_session_id, sum(n) AS copies, count(*) = 1 AS identical FROM g GROUP BY 1 HAVING sum(n) >= 2"""
+
+INVALID_REGISTRATION_EMAILS_SQL = _sql("""
+, r AS (SELECT user_registration_id, email, length(email) - length(replace(email, '@', '')) AS ats
+        FROM clean_registrations)
+SELECT user_registration_id, email, reason FROM (
+  SELECT user_registration_id, email, CASE
+    WHEN email IS NULL THEN 'missing'
+    WHEN regexp_matches(email, '^\\s|\\s$') THEN 'padded'
+    WHEN ats = 0 THEN 'no_at'
+    WHEN ats > 1 THEN 'many_at'
+    WHEN starts_with(email, '@') THEN 'empty_local'
+    WHEN ends_with(email, '@') THEN 'empty_domain' END AS reason
+  FROM r) WHERE reason IS NOT NULL""".lstrip("\n"))
+
+MISSING_CALENDAR_DATES_SQL = _sql("""
+, days AS (SELECT CAST(g AS DATE) AS full_date FROM generate_series(TIMESTAMP '2024-01-01', TIMESTAMP '2024-12-31',
+                                                                    INTERVAL 1 DAY) t(g))
+SELECT CAST(year(full_date) * 10000 + month(full_date) * 100 + day(full_date) AS INT) AS date_key, full_date
+FROM days WHERE full_date NOT IN (SELECT full_date FROM dim_date)""".lstrip("\n"))
+
+_DQ_BODY = """SELECT 1 AS position, 'dim_date not empty' AS "check", count(*) > 0 AS passed FROM dim_date
+UNION ALL SELECT 2, 'dim_channel surrogate key present', true FROM dim_channel HAVING count(*) > 0
+UNION ALL SELECT 3, 'dim_channel.channel_code unique',
+  count(*) = (SELECT count(*) FROM (SELECT DISTINCT channel_code FROM dim_channel)) FROM dim_channel HAVING count(*) > 0
+UNION ALL SELECT 4, 'dim_status surrogate key present', true FROM dim_status HAVING count(*) > 0
+UNION ALL SELECT 5, 'dim_status.status_code unique',
+  count(*) = (SELECT count(*) FROM (SELECT DISTINCT status_code FROM dim_status)) FROM dim_status HAVING count(*) > 0
+UNION ALL SELECT 6, 'dim_plan surrogate key present', true FROM dim_plan HAVING count(*) > 0
+UNION ALL SELECT 7, 'dim_plan.plan_id unique',
+  count(*) = (SELECT count(*) FROM (SELECT DISTINCT plan_id FROM dim_plan)) FROM dim_plan HAVING count(*) > 0
+UNION ALL SELECT 8, 'dim_user surrogate key present', true FROM dim_user HAVING count(*) > 0
+UNION ALL SELECT 9, 'fact_play_session.start_date_key >=95% coverage', count(start_datetime_date_key) / count(*) >= 0.95
+  FROM fact_play_session HAVING count(*) > 0
+UNION ALL SELECT 10, 'fact_play_session.channel_key valid >=95%',
+  count(*) FILTER (WHERE channel_key IN (SELECT channel_key FROM dim_channel)) / count(*) >= 0.95
+  FROM fact_play_session HAVING count(*) > 0
+UNION ALL SELECT 11, 'fact_play_session has duration_minutes', true FROM fact_play_session HAVING count(*) > 0"""
+
+DATA_QUALITY_REPORT_SQL = _sql(_DQ_BODY + "\nORDER BY 1")
+
+DQ_SUMMARY_SQL = _sql(f""", report AS ({_DQ_BODY})
+SELECT count(*) FILTER (WHERE passed) AS passed, count(*) AS total FROM report""")

@@ -323,8 +323,7 @@ SESSIONS_FORECAST_SQL = _with("""
 idx AS (SELECT y, row_number() OVER (ORDER BY month) AS t FROM m),
 fit AS (SELECT count(*) AS n, regr_slope(y, t) AS slope, regr_intercept(y, t) AS intercept FROM idx HAVING count(*) >= 2)
 SELECT strftime(make_date(2025, h::INT, 1), '%Y-%m') AS month, greatest(0, slope * (n + h) + intercept) AS forecast_sessions
-FROM fit, generate_series(1, 12) g(h) ORDER BY 1""".lstrip("\n").replace(", m AS", "m AS", 1)).replace(
-    "uniq_2024 AS (SELECT DISTINCT * FROM sessions_2024)\nm AS", "uniq_2024 AS (SELECT DISTINCT * FROM sessions_2024),\nm AS")
+FROM fit, generate_series(1, 12) g(h) ORDER BY 1""".lstrip("\n"))
 
 SESSIONS_BY_CHANNEL_MONTH_SQL = _with("""SELECT strftime(start_datetime, '%Y-%m') AS month, channel_name,
   count(DISTINCT play_session_key) AS sessions FROM sessions_2024 GROUP BY 1, 2""")
@@ -384,3 +383,16 @@ a AS (SELECT DISTINCT user_id, strftime(start_datetime, '%Y-%m') AS month FROM s
 SELECT a.month, count(*) AS active_players, count(*) FILTER (WHERE f.first_month = a.month) AS new_players,
   count(*) - count(*) FILTER (WHERE f.first_month = a.month) AS returning_players
 FROM a JOIN f USING (user_id) GROUP BY 1 ORDER BY 1""".lstrip("\n"))
+
+SESSIONS_FORECAST_BY_CHANNEL_SQL = _with("""
+, m AS (SELECT strftime(start_datetime, '%Y-%m') AS month, channel_name, count(DISTINCT play_session_key) AS y
+        FROM sessions_2024 GROUP BY 1, 2),
+idx AS (SELECT channel_name, y, row_number() OVER (PARTITION BY channel_name ORDER BY month) AS t FROM m),
+fit AS (SELECT channel_name, count(*) AS n, regr_slope(y, t) AS slope, regr_intercept(y, t) AS intercept
+        FROM idx GROUP BY 1 HAVING count(*) >= 2)
+SELECT channel_name, strftime(make_date(2025, h::INT, 1), '%Y-%m') AS month,
+  greatest(0, slope * (n + h) + intercept) AS forecast_sessions
+FROM fit, generate_series(1, 12) g(h)""".lstrip("\n"))
+
+APPROX_MONTHLY_ACTIVE_USERS_EXACT_SQL = _with("""SELECT strftime(start_datetime, '%Y-%m') AS month,
+  count(DISTINCT user_id) AS active_users FROM sessions_2024 GROUP BY 1""")

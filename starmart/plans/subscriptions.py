@@ -296,3 +296,39 @@ g AS (SELECT rid, count(DISTINCT payment_detail_id) AS n,
       FROM s GROUP BY 1)
 SELECT rid AS user_registration_id, n AS subscriptions, f.plan_id AS first_plan_id, f.start AS first_start,
   l.plan_id AS last_plan_id, l.start AS last_start FROM g WHERE n >= 2""".lstrip("\n"))
+
+REVENUE_BY_PAYMENT_METHOD_SQL = _with("""
+, u AS (SELECT DISTINCT * FROM payments_2024),
+d AS (SELECT payment_detail_id, any_value(CASE WHEN payment_method_code IN
+        ('', 'N/A', 'NA', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None', '<NA>', '#N/A') THEN NULL
+        ELSE payment_method_code END) AS payment_method_code
+      FROM user_payment_detail GROUP BY 1)
+SELECT d.payment_method_code, count(*) AS subscriptions, CAST(coalesce(sum(cost_amount), 0) AS DECIMAL(18,2)) AS revenue
+FROM u LEFT JOIN d USING (payment_detail_id) GROUP BY 1""".lstrip("\n"))
+
+REVENUE_FORECAST_BY_PLAN_TYPE_SQL = _with("""
+, m AS (SELECT strftime(start_date, '%Y-%m') AS month, plan_type, CAST(coalesce(sum(cost_amount), 0) AS DOUBLE) AS y
+        FROM (SELECT DISTINCT * FROM payments_2024) GROUP BY 1, 2),
+idx AS (SELECT plan_type, y, row_number() OVER (PARTITION BY plan_type ORDER BY month) AS t FROM m),
+fit AS (SELECT plan_type, count(*) AS n, regr_slope(y, t) AS slope, regr_intercept(y, t) AS intercept
+        FROM idx GROUP BY 1 HAVING count(*) >= 2)
+SELECT plan_type, strftime(make_date(2025, h::INT, 1), '%Y-%m') AS month,
+  greatest(0, slope * (n + h) + intercept) AS forecast_revenue
+FROM fit, generate_series(1, 12) g(h)""".lstrip("\n"))
+
+
+def _trend_fit_sql() -> str:
+    from starmart.plans.warehouse import star_sql
+
+    return star_sql("""
+, sm AS (SELECT strftime(start_datetime, '%Y-%m') AS month, CAST(count(play_session_key) AS DOUBLE) AS y
+         FROM sessions_2024 GROUP BY 1),
+rm AS (SELECT strftime(start_date, '%Y-%m') AS month, CAST(coalesce(sum(cost_amount), 0) AS DOUBLE) AS y
+       FROM payments_2024 GROUP BY 1),
+series AS (SELECT 'sessions' AS series, y, row_number() OVER (ORDER BY month) AS t FROM sm
+           UNION ALL SELECT 'revenue', y, row_number() OVER (ORDER BY month) FROM rm)
+SELECT series, CAST(count(*) AS INT) AS n, regr_slope(y, t) AS slope, regr_intercept(y, t) AS intercept
+FROM series GROUP BY 1 HAVING count(*) >= 2""".lstrip("\n"))
+
+
+TREND_FIT_2024_SQL = _trend_fit_sql()

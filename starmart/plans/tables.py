@@ -142,3 +142,46 @@ def plan_types(spark: SparkSession, source_dir: str) -> DataFrame:
     return p.select("plan_key", "plan_id",
                     C.plan_type("payment_frequency_desc_en", "payment_frequency_code").alias("plan_type"))
 
+
+
+# --- reference SQL (DuckDB over the raw tables) --------------------------------
+
+def _sql(body: str) -> str:
+    from starmart.plans.warehouse import star_sql
+
+    return star_sql(body)
+
+
+CLEAN_PLAY_SESSIONS_SQL = _sql("SELECT * FROM clean_sessions")
+CLEAN_SUBSCRIPTIONS_SQL = _sql("SELECT * FROM clean_subscriptions")
+CLEAN_PAYMENT_DETAILS_SQL = _sql("SELECT * FROM clean_details")
+CLEAN_REGISTRATIONS_SQL = _sql("SELECT * FROM clean_registrations")
+CLEAN_PLANS_SQL = _sql("SELECT plan_id, code AS payment_frequency_code, cost AS cost_amount FROM plans")
+CLEAN_USERS_SQL = _sql("SELECT * FROM clean_users")
+MASKED_REGISTRATION_EMAILS_SQL = _sql("SELECT user_registration_id, email, email_masked FROM clean_registrations")
+DIM_DATE_SQL = _sql("SELECT * FROM dim_date")
+DIM_CHANNEL_SQL = _sql("SELECT * FROM dim_channel")
+DIM_STATUS_SQL = _sql("SELECT * FROM dim_status")
+DIM_PLAN_SQL = _sql("SELECT * FROM dim_plan")
+DIM_USER_SQL = _sql("SELECT * FROM dim_user")
+FACT_PLAY_SESSION_SQL = _sql("SELECT * FROM fact_play_session")
+FACT_SUBSCRIPTION_SQL = _sql("SELECT * FROM fact_subscription")
+FACT_PAYMENTS_SQL = _sql("SELECT * FROM fact_payments")
+PLAN_TYPES_SQL = _sql("""SELECT plan_key, plan_id, CASE
+    WHEN t LIKE '%one-time%' OR t LIKE '%onetime%' OR t LIKE '%once%' OR t LIKE '%single%' THEN 'One-time'
+    WHEN t LIKE '%month%' OR t LIKE '%subscription%' OR t LIKE '%subs%' THEN 'Subscription (Monthly)'
+    WHEN t LIKE '%year%' OR t LIKE '%annual%' THEN 'Subscription (Annual)'
+    ELSE 'Other/Unknown' END AS plan_type
+FROM (SELECT *, lower(coalesce(payment_frequency_desc_en, payment_frequency_code)) AS t FROM dim_plan)""")
+
+# raw tables and their cleaned column counts (registrations gain email_masked)
+_CLEANED_COLUMNS = {
+    "channel_code": 3, "status_code": 3, "plan_payment_frequency": 3, "subscription_plan": 3, "app_user": 4,
+    "user_registration": 8, "user_plan": 5, "user_payment_detail": 4, "user_play_session": 6,
+}
+LOAD_RAW_SOURCES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS source_table, count(*) AS rows, {n} AS columns FROM {t}" for t, n in _CLEANED_COLUMNS.items()
+)
+NORMALIZE_COLUMN_NAMES_SQL = f"""SELECT table_name AS source_table, CAST(ordinal_position AS INT) AS position,
+  column_name AS source_name, replace(lower(trim(column_name)), ' ', '_') AS normalized_name
+FROM information_schema.columns WHERE table_name IN ({", ".join(f"'{t}'" for t in _CLEANED_COLUMNS)})"""

@@ -387,7 +387,8 @@ FACT_PAYMENTS_SQL = f"""plans AS (
          row_number() OVER () AS pos
   FROM subscription_plan),
 freq AS (
-  SELECT {_nt('payment_frequency_code')} AS code, {_nt('english_description')} AS en, row_number() OVER () AS pos
+  SELECT {_nt('payment_frequency_code')} AS code, {_nt('english_description')} AS en,
+         {_nt('french_description')} AS fr, row_number() OVER () AS pos
   FROM plan_payment_frequency),
 last_plan AS (
   SELECT plan_id, arg_max({{'code': code, 'cost': cost}}, pos) AS p FROM plans WHERE plan_id IS NOT NULL GROUP BY 1),
@@ -408,3 +409,80 @@ typed_payments AS (
   FROM (SELECT *, lower(coalesce(payment_frequency_desc, payment_frequency_code)) AS t FROM payments)),
 payments_2024 AS (
   SELECT * FROM typed_payments WHERE start_date >= DATE '2024-01-01' AND start_date < DATE '2025-01-01')"""
+
+
+def _mask(e: str) -> str:
+    at = f"strpos({e}, '@')"
+    local = (f"CASE WHEN {at} - 1 <= 2 THEN repeat('*', {at} - 1) "
+             f"ELSE substr({e}, 1, 1) || repeat('*', {at} - 3) || substr({e}, {at} - 1, 1) END")
+    return f"CASE WHEN {at} > 0 THEN ({local}) || substr({e}, {at}) ELSE {e} END"
+
+
+def _date_key(d: str) -> str:
+    return f"CAST(year({d}) * 10000 + month({d}) * 100 + day({d}) AS INT)"
+
+
+_EXPIRY = ("CASE WHEN regexp_full_match(payment_method_expiry, '(0[1-9]|1[0-2])/\\d{2}') THEN "
+           "last_day(make_date(2000 + CAST(substr(payment_method_expiry, 4, 2) AS INT), "
+           "CAST(substr(payment_method_expiry, 1, 2) AS INT), 1)) END")
+
+# Every cleaned table, dimension and fact, on top of the session and payment
+# expressions above.
+STAR_SQL = f"""{FACT_SESSIONS_SQL},
+{FACT_PAYMENTS_SQL},
+clean_users AS (
+  SELECT user_id, {_nt('ip_address')} AS ip_address, {_nt('social_media_handle')} AS social_media_handle,
+         {_nt('email')} AS email FROM app_user),
+clean_registrations AS (
+  SELECT user_registration_id, user_id, {_nt('username')} AS username, {_nt('email')} AS email,
+         {_nt('first_name')} AS first_name, {_nt('last_name')} AS last_name,
+         TRY_CAST(NULLIF(regexp_extract(registration_date, '^(\\d{{4}}-\\d{{2}}-\\d{{2}})$', 1), '') AS DATE)
+           AS registration_date,
+         {_mask(_nt('email'))} AS email_masked
+  FROM user_registration),
+clean_details AS (
+  SELECT payment_detail_id, {_nt('payment_method_code')} AS payment_method_code,
+         {_nt('payment_method_value')} AS payment_method_value, {_EXPIRY} AS payment_method_expiry
+  FROM user_payment_detail),
+clean_subscriptions AS (
+  SELECT user_registration_key AS user_registration_id, payment_detail_id, plan_id, start_date, end_date FROM subs),
+dim_plan AS (
+  SELECT row_number() OVER (ORDER BY p.pos, f.pos) AS plan_key, p.plan_id, p.code AS payment_frequency_code,
+         p.cost AS cost_amount, f.en AS payment_frequency_desc_en, f.fr AS payment_frequency_desc_fr
+  FROM plans p LEFT JOIN freq f ON p.code = f.code),
+user_rows AS (
+  SELECT u.user_id, r.username, r.email_masked, r.first_name, r.last_name, min(r.user_registration_id) AS first_reg
+  FROM (SELECT user_id FROM app_user) u LEFT JOIN clean_registrations r ON u.user_id = r.user_id
+  GROUP BY 1, 2, 3, 4, 5),
+dim_user AS (
+  SELECT row_number() OVER (ORDER BY user_id, first_reg NULLS FIRST) AS user_key, user_id, username, email_masked,
+         first_name, last_name FROM user_rows),
+observed_dates AS (
+  SELECT CAST(start_datetime AS DATE) AS d FROM clean_sessions
+  UNION SELECT CAST(end_datetime AS DATE) FROM clean_sessions
+  UNION SELECT start_date FROM subs UNION SELECT end_date FROM subs
+  UNION SELECT registration_date FROM clean_registrations),
+dim_date AS (
+  SELECT {_date_key('d')} AS date_key, d AS full_date, CAST(year(d) AS INT) AS year,
+         CAST(quarter(d) AS INT) AS quarter, CAST(month(d) AS INT) AS month, CAST(day(d) AS INT) AS day,
+         CAST(isodow(d) - 1 AS INT) AS dow, CAST(CASE WHEN isodow(d) >= 6 THEN 1 ELSE 0 END AS INT) AS is_weekend
+  FROM observed_dates WHERE d IS NOT NULL),
+fact_play_session AS (
+  SELECT play_session_key, user_id, start_datetime, end_datetime, channel_code, status_code,
+         {_date_key('start_datetime')} AS start_datetime_date_key, {_date_key('end_datetime')} AS end_datetime_date_key,
+         channel_key, status_key, duration_minutes
+  FROM fact_sessions),
+plan_lookup AS (SELECT plan_id, max(plan_key) AS plan_key FROM dim_plan WHERE plan_id IS NOT NULL GROUP BY 1),
+fact_subscription AS (
+  SELECT s.user_registration_key, s.payment_detail_id, s.plan_id, s.start_date, s.end_date, pl.plan_key,
+         {_date_key('s.start_date')} AS start_date_key, {_date_key('s.end_date')} AS end_date_key
+  FROM subs s LEFT JOIN plan_lookup pl ON s.plan_id = pl.plan_id),
+fact_payments AS (
+  SELECT fs.*, dp.payment_frequency_code, dp.cost_amount, lf.en AS payment_frequency_desc
+  FROM fact_subscription fs LEFT JOIN dim_plan dp ON fs.plan_key = dp.plan_key
+  LEFT JOIN last_freq lf ON dp.payment_frequency_code = lf.code)"""
+
+
+def star_sql(body: str) -> str:
+    """A query over the star CTEs."""
+    return f"WITH {STAR_SQL}\n{body}"

@@ -5,11 +5,16 @@ import decimal
 import duckdb
 import pytest
 
-from starmart.plans import sessions as S
-from starmart.plans import subscriptions as U
+from starmart.plans import players, quality, sessions, subscriptions, tables
 from starmart.sources.raw import RAW_TABLES
 
-CASES = [(m, n[: -len("_SQL")].lower()) for m in (S, U) for n in dir(m) if n.endswith("_SQL") and not n.startswith("_")]
+MODULES = (sessions, subscriptions, tables, quality, players)
+# every query function with a reference SQL constant named after it
+CASES = [
+    (m, n[: -len("_SQL")].lower())
+    for m in MODULES for n in dir(m)
+    if n.endswith("_SQL") and not n.startswith("_") and callable(getattr(m, n[: -len("_SQL")].lower(), None))
+]
 
 
 def _norm(v):
