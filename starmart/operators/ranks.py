@@ -24,6 +24,9 @@ def nearest_rank_percentiles(df: DataFrame, group: Sequence[str], value: str,
     ``d`` such that at least X% of the group's rows are at most ``d``.
 
     Null values are ignored.  Null group keys form their own group.
+    The per-group bounds (one row per group) join back on the group key;
+    adaptive execution broadcasts them when they are small and splits a
+    skewed group's partition otherwise.
     """
     g = list(group)
     counted = df.where(F.col(value).isNotNull()).groupBy(*g, value).agg(F.count("*").alias("_cnt"))

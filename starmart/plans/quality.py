@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starmart.operators.ordering import sort_bounded
 from starmart.plans.warehouse import Warehouse
 from starmart.sources.raw import ORDER_COL, RAW_TABLES, read_raw
 
@@ -94,7 +95,7 @@ def data_quality_checks(dims: dict[str, DataFrame | None], fact_play_session: Da
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.where("_applies").drop("_applies").orderBy("position")
+    return sort_bounded(out.where("_applies").drop("_applies"), "position")
 
 
 def dq_summary_report(report: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions import columns as C
+from starmart.operators.ordering import sort_bounded
 from starmart.operators.ranks import nearest_rank_percentiles
 from starmart.operators.trend import forecast
 from starmart.plans.warehouse import Warehouse
@@ -51,21 +52,22 @@ def distinct_sessions(fact: DataFrame, key: str = "play_session_key") -> DataFra
 def sessions_by_channel_report(fact: DataFrame, dim_channel: DataFrame | None, year: int = DEFAULT_YEAR) -> DataFrame:
     col = f"sessions_{year}"
     named = with_channel_name(_in_year(fact, year), dim_channel)
-    return (
+    counts = (
         named.groupBy("channel_name").agg(F.count("play_session_key").alias(col))
-        .orderBy(F.col(col).desc(), F.col("channel_name").asc_nulls_last())
     )
+    return sort_bounded(counts, F.col(col).desc(), F.col("channel_name").asc_nulls_last())
 
 
 def monthly_sessions_report(fact: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
-    return (
+    counts = (
         _in_year(fact, year).groupBy(C.month_label("start_datetime").alias("month"))
-        .agg(F.count("play_session_key").alias("sessions")).orderBy("month")
+        .agg(F.count("play_session_key").alias("sessions"))
     )
+    return sort_bounded(counts, "month")
 
 
 def sessions_forecast_report(monthly: DataFrame, year: int = DEFAULT_YEAR, horizon: int = 12) -> DataFrame:
-    return forecast(monthly, "sessions", year + 1, horizon, "forecast_sessions").orderBy("month")
+    return sort_bounded(forecast(monthly, "sessions", year + 1, horizon, "forecast_sessions"), "month")
 
 
 def sessions_by_channel_month_report(fact: DataFrame, dim_channel: DataFrame | None,
@@ -195,9 +197,10 @@ def new_vs_returning_report(sessions: DataFrame, year: int = DEFAULT_YEAR) -> Da
     active = _in_year(s, year).select("user_id", C.month_label("start_datetime").alias("month")).distinct()
     joined = active.join(first, "user_id")
     new = F.count(F.when(F.col("first_month") == F.col("month"), 1))
-    return joined.groupBy("month").agg(F.count("*").alias("active_players"), new.alias("new_players")).withColumn(
+    out = joined.groupBy("month").agg(F.count("*").alias("active_players"), new.alias("new_players")).withColumn(
         "returning_players", F.col("active_players") - F.col("new_players")
-    ).orderBy("month")
+    )
+    return sort_bounded(out, "month")
 
 
 def approx_monthly_active_users_report(sessions: DataFrame, year: int = DEFAULT_YEAR, rsd: float = 0.01) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions import columns as C
 from starmart.operators.lookups import last_wins_table
+from starmart.operators.ordering import sort_bounded
 from starmart.operators.trend import forecast, linear_trend
 from starmart.plans.sessions import monthly_sessions_report
 from starmart.plans.warehouse import Warehouse
@@ -38,31 +39,32 @@ def with_plan_type(payments: DataFrame) -> DataFrame:
 
 def plan_mix_report(payments: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     col = f"registrations_{year}"
-    return (
+    counts = (
         with_plan_type(_in_year(payments, year)).groupBy("plan_type")
         .agg(F.count_distinct("user_registration_key").alias(col))
-        .orderBy(F.col(col).desc(), F.col("plan_type").asc())
     )
+    return sort_bounded(counts, F.col(col).desc(), F.col("plan_type").asc())
 
 
 def approx_plan_mix_report(payments: DataFrame, year: int = DEFAULT_YEAR, rsd: float = 0.01) -> DataFrame:
     col = f"registrations_{year}"
-    return (
+    counts = (
         with_plan_type(_in_year(payments, year)).groupBy("plan_type")
         .agg(F.approx_count_distinct("user_registration_key", rsd).alias(col))
-        .orderBy(F.col(col).desc(), F.col("plan_type").asc())
     )
+    return sort_bounded(counts, F.col(col).desc(), F.col("plan_type").asc())
 
 
 def monthly_revenue_report(payments: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
-    return (
+    counts = (
         _in_year(payments, year).groupBy(C.month_label("start_date").alias("month"))
-        .agg(_money_sum().alias("revenue")).orderBy("month")
+        .agg(_money_sum().alias("revenue"))
     )
+    return sort_bounded(counts, "month")
 
 
 def revenue_forecast_report(monthly: DataFrame, year: int = DEFAULT_YEAR, horizon: int = 12) -> DataFrame:
-    return forecast(monthly, "revenue", year + 1, horizon, "forecast_revenue").orderBy("month")
+    return sort_bounded(forecast(monthly, "revenue", year + 1, horizon, "forecast_revenue"), "month")
 
 
 def gross_revenue_report(monthly: DataFrame) -> DataFrame:

@@ -228,13 +228,15 @@ def build_fact_payments(fact_subscription: DataFrame, dim_plan: DataFrame,
 class Warehouse:
     """Lazily built cleaned inputs, dimensions and facts of one source folder."""
 
-    def __init__(self, spark: SparkSession, source_dir: str):
+    def __init__(self, spark: SparkSession, source_dir: str, infer_schemas: bool = False):
         self.spark = spark
         self.source_dir = source_dir
+        self.infer_schemas = infer_schemas
         self._tables: dict[str, DataFrame | None] = {}
 
     def raw(self, name: str) -> DataFrame | None:
-        return read_raw(self.spark, self.source_dir, name, with_order=name in ORDERED_TABLES)
+        return read_raw(self.spark, self.source_dir, name, with_order=name in ORDERED_TABLES,
+                        infer=self.infer_schemas)
 
     def clean(self, name: str) -> DataFrame | None:
         """The cleaned raw table ``name``, or ``None`` when it is missing."""

@@ -28,6 +28,26 @@ RAW_TABLES = (
     "user_play_session",
 )
 
+# Declared layout of each raw export.  Reading with a declared schema skips
+# the footer-reading job that schema inference runs on every read and keeps
+# column types stable across files; ``infer=True`` reads exports whose
+# columns differ (other names are then resolved by the builders).
+RAW_SCHEMAS = {
+    "channel_code": "play_session_channel_code string, english_description string, french_description string",
+    "status_code": "play_session_status_code string, english_description string, french_description string",
+    "plan_payment_frequency": "payment_frequency_code string, english_description string, french_description string",
+    "subscription_plan": "plan_id bigint, payment_frequency_code string, cost_amount string",
+    "app_user": "user_id bigint, ip_address string, social_media_handle string, email string",
+    "user_registration": ("user_registration_id bigint, user_id bigint, username string, email string, "
+                          "first_name string, last_name string, registration_date string"),
+    "user_plan": ("user_registration_id bigint, payment_detail_id bigint, plan_id bigint, start_date string, "
+                  "end_date string"),
+    "user_payment_detail": ("payment_detail_id bigint, payment_method_code string, payment_method_value string, "
+                            "payment_method_expiry string"),
+    "user_play_session": ("play_session_id bigint, user_id bigint, start_datetime string, end_datetime string, "
+                          "channel_code string, status_code string"),
+}
+
 # Column that records each row's position in its source, used wherever
 # "first appearance" or "last listing" decides a result.
 ORDER_COL = "_src_order"
@@ -37,15 +57,18 @@ def table_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_raw(spark: SparkSession, source_dir: str, name: str, with_order: bool = False) -> DataFrame | None:
+def read_raw(spark: SparkSession, source_dir: str, name: str, with_order: bool = False,
+             infer: bool = False) -> DataFrame | None:
     """Read one raw Parquet table, or ``None`` when it is missing.
 
+    The table's declared schema is used unless ``infer`` is set.
     ``with_order`` adds ``_src_order``, a struct of file path and row index
     that sorts rows in stored order.
     """
     path = table_path(source_dir, name)
+    reader = spark.read if infer or name not in RAW_SCHEMAS else spark.read.schema(RAW_SCHEMAS[name])
     try:
-        df = spark.read.parquet(path)
+        df = reader.parquet(path)
     except AnalysisException as e:
         if "PATH_NOT_FOUND" in str(e) or "Path does not exist" in str(e):
             return None
@@ -162,11 +185,12 @@ CLEANERS = {
 ORDERED_TABLES = ("channel_code", "status_code", "plan_payment_frequency", "subscription_plan")
 
 
-def load_sources(spark: SparkSession, source_dir: str, tables: tuple[str, ...] = RAW_TABLES) -> dict[str, DataFrame]:
+def load_sources(spark: SparkSession, source_dir: str, tables: tuple[str, ...] = RAW_TABLES,
+                 infer: bool = False) -> dict[str, DataFrame]:
     """Read and clean every raw table present; missing tables are skipped."""
     out = {}
     for name in tables:
-        raw = read_raw(spark, source_dir, name, with_order=name in ORDERED_TABLES)
+        raw = read_raw(spark, source_dir, name, with_order=name in ORDERED_TABLES, infer=infer)
         if raw is not None:
             out[name] = CLEANERS[name](raw)
     return out
