@@ -59,6 +59,21 @@ def read_landing(spark: SparkSession, landing: str, schema_from: str | None = No
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", 64).parquet(landing)
 
 
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB on executor disk, with changelog checkpoints.
+
+    The session dedup keeps one entry per session id, which outgrows executor
+    memory at scale; RocksDB spills it to local disk and checkpoints only the
+    changes of each batch.  The provider is recorded in each query's
+    checkpoint, so a restarted query keeps the one it started with.
+    """
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
+    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+
+
 def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
     """Process all landed data, then stop."""
     q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
@@ -86,6 +101,7 @@ def session_fact_stream(raw: DataFrame, dim_channel: DataFrame | None, dim_statu
 
 def stream_session_fact(spark: SparkSession, landing: str, codes_dir: str, output_dir: str) -> DataFrame:
     """Append new sessions to the session fact table; returns the table."""
+    use_rocksdb_state(spark)
     wh = Warehouse(spark, codes_dir)
     fact = session_fact_stream(read_landing(spark, landing), wh.dim_channel, wh.dim_status)
     path = f"{output_dir}/fact_play_session"
@@ -107,6 +123,7 @@ def monthly_sessions_by_channel_stream(raw: DataFrame, dim_channel: DataFrame |
 def stream_monthly_sessions_by_channel(spark: SparkSession, landing: str, codes_dir: str,
                                        output_dir: str) -> DataFrame:
     """Keep session counts per start month and channel; returns the results table."""
+    use_rocksdb_state(spark)
     wh = Warehouse(spark, codes_dir)
     counts = monthly_sessions_by_channel_stream(read_landing(spark, landing), wh.dim_channel)
     path = f"{output_dir}/monthly_sessions_by_channel"
@@ -133,6 +150,7 @@ def stream_daily_active_users(spark: SparkSession, landing: str, output_dir: str
     Distinct counts are not streaming aggregates, so each is a deduplication
     on its own key followed by a count: one query per key.
     """
+    use_rocksdb_state(spark)
     raw = read_landing(spark, landing)
     s_path, u_path = f"{output_dir}/daily_sessions", f"{output_dir}/daily_players"
     run_available(daily_sessions_stream(raw).writeStream.outputMode("complete")
@@ -159,6 +177,7 @@ def monthly_revenue_stream(raw_plans: DataFrame, catalogue: DataFrame) -> DataFr
 
 def stream_monthly_revenue(spark: SparkSession, landing: str, codes_dir: str, output_dir: str) -> DataFrame:
     """Keep proxy revenue per start month; returns the results table."""
+    use_rocksdb_state(spark)
     catalogue = Warehouse(spark, codes_dir).clean("subscription_plan")
     agg = monthly_revenue_stream(read_landing(spark, landing), catalogue)
     path = f"{output_dir}/monthly_revenue"
@@ -210,6 +229,7 @@ def hourly_sessions_stream(raw: DataFrame, lateness: str = "1 day") -> DataFrame
 def stream_windowed_sessions_with_watermark(spark: SparkSession, landing: str, output_dir: str,
                                             lateness: str = "1 day") -> DataFrame:
     """Append finalised hourly counts to a table; returns the table."""
+    use_rocksdb_state(spark)
     hourly = hourly_sessions_stream(read_landing(spark, landing), lateness)
     path = f"{output_dir}/hourly_sessions"
     run_available(hourly.writeStream.format("parquet").option("path", path).outputMode("append"),
