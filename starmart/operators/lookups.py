@@ -51,3 +51,16 @@ def left_enrich(left: DataFrame, right: DataFrame, left_on: str, right_on: str,
     """
     cond = left[left_on].eqNullSafe(right[right_on]) if null_safe else left[left_on] == right[right_on]
     return left.join(right, cond, "left")
+
+
+def date_key_lookup(df: DataFrame, dim_date: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """Add, per ``{date column: key column}``, the ``date_key`` of its local date.
+
+    Null when the date is null or absent from ``dim_date``.  A date dimension
+    holds at most one row per calendar day of the valid range (about 214,000
+    rows), a proven bound, so it is broadcast.
+    """
+    for col, key in columns.items():
+        dates = F.broadcast(dim_date.select(F.col("full_date").alias("_d"), F.col("date_key").alias(key)))
+        df = df.join(dates, F.to_date(df[col]) == dates["_d"], "left").drop("_d")
+    return df

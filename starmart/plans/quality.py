@@ -28,13 +28,43 @@ CHECK_SCHEMA = T.StructType([
 ])
 
 
+def dq_not_empty() -> Column:
+    """Aggregate flag: the table has a row."""
+    return F.count("*") > 0
+
+
+def dq_column_present(df: DataFrame, col: str) -> Column:
+    """Flag: a required key or measure column exists (decided while planning)."""
+    return F.lit(col in df.columns)
+
+
+def dq_unique(df: DataFrame, col: str) -> Column:
+    """Aggregate flag: no value twice; one null passes, two nulls fail.
+
+    The struct wrapper makes a null key count as a value.
+    """
+    if col not in df.columns:
+        return F.lit(False)
+    return F.count("*") == F.count_distinct(F.struct(F.col(col)))
+
+
 def unique_flag(c: str) -> Column:
-    """No value twice: one null passes, two nulls fail (the struct counts nulls)."""
+    """``dq_unique`` for a column known to exist."""
     return F.count("*") == F.count_distinct(F.struct(F.col(c)))
 
 
+def dq_coverage(df: DataFrame, col: str, min_ratio: float = MIN_RATIO) -> Column:
+    """Aggregate flag: the column exists and at least ``min_ratio`` of rows hold a value."""
+    if col not in df.columns:
+        return F.lit(False)
+    return F.coalesce(F.try_divide(F.count(col), F.count("*")) >= min_ratio, F.lit(False))
+
+
 def matched_ratio(child: DataFrame, child_col: str, parent: DataFrame, parent_col: str) -> DataFrame:
-    """One row: ``rows`` of the child, ``matched`` rows whose value is in the parent."""
+    """One row: ``rows`` of the child, ``matched`` rows whose value is in the parent.
+
+    The child is counted per value first, so a hot value is one row in the join.
+    """
     per_value = child.groupBy(F.col(child_col).alias("_v")).agg(F.count("*").alias("_n"))
     keys = parent.select(F.col(parent_col).alias("_p")).where(F.col("_p").isNotNull()).distinct()
     j = per_value.join(keys, per_value["_v"] == keys["_p"], "left")
@@ -44,6 +74,15 @@ def matched_ratio(child: DataFrame, child_col: str, parent: DataFrame, parent_co
     )
 
 
+def dq_foreign_key(df: DataFrame, col: str, dim: DataFrame, key: str, min_ratio: float = MIN_RATIO) -> DataFrame:
+    """One row, ``passed``: at least ``min_ratio`` of all rows match a dimension key.
+
+    A null key is a miss.
+    """
+    m = matched_ratio(df, col, dim, key)
+    return m.select(F.coalesce(F.try_divide(F.col("matched"), F.col("rows")) >= min_ratio, F.lit(False)).alias("passed"))
+
+
 def _checks(agg: DataFrame, checks: Sequence[tuple[int, str, Column]], applies: Column) -> DataFrame:
     rows = F.array(*[
         F.struct(F.lit(p).alias("position"), F.lit(n).alias("check"), c.alias("passed")) for p, n, c in checks
@@ -60,8 +99,8 @@ def data_quality_checks(dims: dict[str, DataFrame | None], fact_play_session: Da
     """
     parts = []
     dim_date = dims["dim_date"]
-    parts.append(_checks(dim_date.agg(F.count("*").alias("n")),
-                         [(1, "dim_date not empty", F.col("n") > 0)], F.lit(True)))
+    parts.append(_checks(dim_date.agg(dq_not_empty().alias("n")),
+                         [(1, "dim_date not empty", F.col("n"))], F.lit(True)))
     for pos, name, key, natural in (
         (2, "dim_channel", "channel_key", "channel_code"),
         (4, "dim_status", "status_key", "status_code"),
@@ -71,27 +110,22 @@ def data_quality_checks(dims: dict[str, DataFrame | None], fact_play_session: Da
         df = dims.get(name)
         if df is None:
             continue
-        checks = [(pos, f"{name} surrogate key present", F.lit(key in df.columns))]
-        aggs = [F.count("*").alias("n")]
+        checks = [(pos, f"{name} surrogate key present", dq_column_present(df, key))]
+        aggs = [dq_not_empty().alias("n")]
         if natural is not None:
-            aggs.append(unique_flag(natural).alias("u") if natural in df.columns else F.lit(False).alias("u"))
+            aggs.append(dq_unique(df, natural).alias("u"))
             checks.append((pos + 1, f"{name}.{natural} unique", F.col("u")))
-        parts.append(_checks(df.agg(*aggs), checks, F.col("n") > 0))
+        parts.append(_checks(df.agg(*aggs), checks, F.col("n")))
     f = fact_play_session
     if f is not None:
-        checks = []
-        agg = f.agg(
-            F.count("*").alias("n"),
-            (F.count("start_datetime_date_key") / F.count("*") >= min_ratio).alias("cov")
-            if "start_datetime_date_key" in f.columns else F.lit(False).alias("cov"),
-        )
-        checks.append((9, "fact_play_session.start_date_key >=95% coverage", F.coalesce(F.col("cov"), F.lit(False))))
+        agg = f.agg(dq_not_empty().alias("n"), dq_coverage(f, "start_datetime_date_key", min_ratio).alias("cov"))
+        checks = [(9, "fact_play_session.start_date_key >=95% coverage", F.col("cov"))]
         if "channel_key" in f.columns and dims.get("dim_channel") is not None:
-            m = matched_ratio(f, "channel_key", dims["dim_channel"], "channel_key")
-            agg = agg.crossJoin(m.select((F.col("matched") / F.col("rows") >= min_ratio).alias("fk")))
-            checks.append((10, "fact_play_session.channel_key valid >=95%", F.coalesce(F.col("fk"), F.lit(False))))
-        checks.append((11, "fact_play_session has duration_minutes", F.lit("duration_minutes" in f.columns)))
-        parts.append(_checks(agg, checks, F.col("n") > 0))
+            fk = dq_foreign_key(f, "channel_key", dims["dim_channel"], "channel_key", min_ratio)
+            agg = agg.crossJoin(fk.withColumnRenamed("passed", "fk"))
+            checks.append((10, "fact_play_session.channel_key valid >=95%", F.col("fk")))
+        checks.append((11, "fact_play_session has duration_minutes", dq_column_present(f, "duration_minutes")))
+        parts.append(_checks(agg, checks, F.col("n")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

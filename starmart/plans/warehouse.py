@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.functions import columns as C
+from starmart.operators.conform import conform_columns, pick_column, project_available
 from starmart.operators.keys import dense_keys, first_appearance, small_table_keys
 from starmart.operators.lookups import last_wins_lookup
 from starmart.sources.raw import CLEANERS, ORDER_COL, ORDERED_TABLES, read_raw
@@ -96,22 +97,15 @@ def _code_dimension(codes: DataFrame, key: str, code_col: str, name_col: str | N
 
 def build_dim_channel(channels: DataFrame) -> DataFrame:
     """Distinct (code, English name), keyed 1..n by first appearance."""
-    cols = [c for c in channels.columns if c != ORDER_COL]
-    code = "play_session_channel_code" if "play_session_channel_code" in cols else cols[0]
-    name = "english_description" if "english_description" in cols else None
+    code = pick_column(channels, ["play_session_channel_code"], 0)
+    name = pick_column(channels, ["english_description"])
     return _code_dimension(channels, "channel_key", code, name, "channel_code", "channel_name")
 
 
 def build_dim_status(statuses: DataFrame) -> DataFrame:
     """Distinct (code, English name), keyed 1..n by first appearance."""
-    cols = [c for c in statuses.columns if c != ORDER_COL]
-    if "play_session_status_code" in cols:
-        code = "play_session_status_code"
-    elif "status_code" in cols:
-        code = "status_code"
-    else:
-        code = cols[0]
-    name = "english_description" if "english_description" in cols else None
+    code = pick_column(statuses, ["play_session_status_code", "status_code"], 0)
+    name = pick_column(statuses, ["english_description"])
     return _code_dimension(statuses, "status_key", code, name, "status_code", "status_name")
 
 
@@ -125,15 +119,14 @@ def build_dim_plan(plans: DataFrame, frequencies: DataFrame | None) -> DataFrame
         "plan_id", "payment_frequency_code", "cost_amount", F.col(ORDER_COL).alias("_plan_order")
     )
     if frequencies is not None:
-        fcols = [c for c in frequencies.columns if c != ORDER_COL]
-        fkey = "payment_frequency_code" if "payment_frequency_code" in fcols else (
-            "frequency_code" if "frequency_code" in fcols else fcols[0])
-        f = frequencies.select(
-            F.col(fkey).alias("_fkey"),
-            (F.col("english_description") if "english_description" in fcols else F.lit(None).cast("string"))
-            .alias("payment_frequency_desc_en"),
-            (F.col("french_description") if "french_description" in fcols else F.lit(None).cast("string"))
-            .alias("payment_frequency_desc_fr"),
+        f = conform_columns(frequencies, {
+            "payment_frequency_code": (["frequency_code"], 0),
+            "english_description": ((), None),
+            "french_description": ((), None),
+        }).select(
+            F.col("payment_frequency_code").alias("_fkey"),
+            F.col("english_description").alias("payment_frequency_desc_en"),
+            F.col("french_description").alias("payment_frequency_desc_fr"),
             F.col(ORDER_COL).alias("_freq_order"),
         )
         # equality join: a null code matches nothing
@@ -160,9 +153,9 @@ def build_dim_user(users: DataFrame, registrations: DataFrame) -> DataFrame:
     in one task.
     """
     u = users.select("user_id")
-    r = registrations.select(
-        F.col("user_id").alias("_ruid"), "user_registration_id", "username", "email_masked", "first_name", "last_name"
-    )
+    # the allow-list drops addresses, handles and raw emails
+    r = project_available(registrations, ["user_id", "user_registration_id", "username", "email_masked",
+                                          "first_name", "last_name"]).withColumnRenamed("user_id", "_ruid")
     joined = u.join(r, u["user_id"] == r["_ruid"], "left")
     rows = joined.groupBy("user_id", "username", "email_masked", "first_name", "last_name").agg(
         F.min("user_registration_id").alias("_first_reg")
@@ -183,8 +176,7 @@ def build_fact_play_session(sessions: DataFrame, dim_channel: DataFrame | None,
         df = last_wins_lookup(df, "channel_code", dim_channel, "channel_code", ["channel_key"], "channel_key")
     else:
         df = df.withColumn("channel_key", F.lit(None).cast("long"))
-    status_col = "status_code" if "status_code" in df.columns else (
-        "play_session_status_code" if "play_session_status_code" in df.columns else None)
+    status_col = pick_column(df, ["status_code", "play_session_status_code"])
     if dim_status is not None and status_col:
         df = last_wins_lookup(df, status_col, dim_status, "status_code", ["status_key"], "status_key")
     else:
@@ -215,9 +207,8 @@ def build_fact_payments(fact_subscription: DataFrame, dim_plan: DataFrame,
     # one dim_plan row per plan_key, so this join never multiplies rows
     df = fact_subscription.join(plan_terms, fact_subscription["plan_key"] == plan_terms["_pk"], "left").drop("_pk")
     if frequencies is not None:
-        fcols = [c for c in frequencies.columns if c != ORDER_COL]
-        fkey = "payment_frequency_code" if "payment_frequency_code" in fcols else fcols[0]
-        label = "english_description" if "english_description" in fcols else fcols[1]
+        fkey = pick_column(frequencies, ["payment_frequency_code", "frequency_code"], 0)
+        label = pick_column(frequencies, ["english_description"], 1)
         df = last_wins_lookup(df, "payment_frequency_code", frequencies, fkey, [label], ORDER_COL,
                               rename={label: "payment_frequency_desc"})
     else:

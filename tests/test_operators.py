@@ -56,3 +56,26 @@ def test_forecast_closes_gaps_and_floors_at_zero(spark):
     assert all(abs(r.f) < 1e-9 for r in forecast(down, "y", 2025, 12, "f").collect())
     single = spark.createDataFrame([("2024-01", 30)], "month string, y long")
     assert forecast(single, "y", 2025, 12, "f").count() == 0
+
+
+def test_date_key_lookup_equals_computed_keys(spark, data_dir):
+    from starmart.operators.lookups import date_key_lookup
+    from starmart.plans.warehouse import Warehouse
+
+    wh = Warehouse(spark, f"{data_dir}/odd")
+    fact = wh.fact_play_session
+    looked = date_key_lookup(fact.select("play_session_key", "start_datetime", "start_datetime_date_key"),
+                             wh.dim_date, {"start_datetime": "looked_up"})
+    assert looked.count() == fact.count()
+    assert looked.where(~F.col("looked_up").eqNullSafe(F.col("start_datetime_date_key"))).count() == 0
+
+
+def test_conform_columns_renames_aliases_and_fills_missing(spark):
+    from starmart.operators.conform import conform_columns, project_available
+
+    df = spark.createDataFrame([("W", "Weekly")], "frequency_code string, english_description string")
+    out = conform_columns(df, {"payment_frequency_code": (["frequency_code"], 0),
+                               "french_description": ((), None)})
+    assert out.columns == ["payment_frequency_code", "english_description", "french_description"]
+    assert out.first().french_description is None
+    assert project_available(out, ["english_description", "ip_address"]).columns == ["english_description"]
