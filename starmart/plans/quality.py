@@ -13,7 +13,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from starmart.operators.ordering import sort_bounded
 from starmart.plans.warehouse import Warehouse
@@ -21,12 +20,6 @@ from starmart.sources.raw import ORDER_COL, RAW_TABLES, read_raw
 
 MIN_RATIO = 0.95
 
-CHECK_SCHEMA = T.StructType([
-    T.StructField("position", T.IntegerType()),
-    T.StructField("check", T.StringType()),
-    T.StructField("passed", T.BooleanType()),
-])
-
 
 def dq_not_empty() -> Column:
     """Aggregate flag: the table has a row."""

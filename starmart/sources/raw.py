@@ -252,11 +252,3 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if not d:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
     return d
-
-
-__all__ = [
-    "RAW_TABLES", "ORDER_COL", "read_raw", "normalized_name", "normalize_columns", "clean_text",
-    "clean_play_sessions", "clean_subscriptions", "clean_payment_details", "clean_registrations",
-    "clean_plans", "clean_users", "load_sources", "csv_scan", "csv_sink", "parquet_sink", "work_dir",
-    "checkpoint_dir",
-]
