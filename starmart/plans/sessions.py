@@ -18,6 +18,7 @@ from starmart.functions import columns as C
 from starmart.operators.ordering import sort_bounded
 from starmart.operators.ranks import nearest_rank_percentiles
 from starmart.operators.trend import forecast
+from starmart.operators.windows import next_by_key
 from starmart.plans.warehouse import Warehouse
 
 DEFAULT_YEAR = 2024
@@ -211,6 +212,28 @@ def approx_monthly_active_users_report(sessions: DataFrame, year: int = DEFAULT_
     )
 
 
+def weekly_return_rate_report(sessions: DataFrame, year: int = DEFAULT_YEAR, days: int = 7) -> DataFrame:
+    """Per start month: sessions, and those after which the player's next
+    session starts within ``days`` days (whenever it falls)."""
+    # Only sessions from the year's start to ``days`` past its end can be a
+    # year session or the return that counts for one, so the ordered layout
+    # covers about a year however long the history is.
+    lo = F.make_timestamp_ntz(F.lit(year), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
+    hi = F.timestamp_add("DAY", F.lit(days), F.make_timestamp_ntz(F.lit(year + 1), F.lit(1), F.lit(1), F.lit(0),
+                                                                  F.lit(0), F.lit(0)))
+    start = F.col("start_datetime")
+    s = distinct_sessions(
+        sessions.where(F.col("user_id").isNotNull() & (start >= lo) & (start < hi)), "play_session_id"
+    ).select("play_session_id", "user_id", "start_datetime")
+    nxt = next_by_key(s, "user_id", ["start_datetime", "play_session_id"], ["start_datetime"])
+    gap = F.timestamp_diff("MICROSECOND", F.col("start_datetime"), F.col("next_start_datetime"))
+    returned = F.count(F.when(gap <= days * 86_400_000_000, 1))
+    out = _in_year(nxt, year).groupBy(C.month_label("start_datetime").alias("month")).agg(
+        F.count("*").alias("sessions"), returned.alias(f"returned_within_{days}_days"),
+    ).withColumn("return_share", (F.col(f"returned_within_{days}_days") / F.col("sessions")).cast("double"))
+    return sort_bounded(out, "month")
+
+
 # --- queries over a source folder --------------------------------------------
 
 def sessions_by_channel(spark: SparkSession, source_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
@@ -307,6 +330,11 @@ def approx_monthly_active_users(spark: SparkSession, source_dir: str, year: int
     return approx_monthly_active_users_report(Warehouse(spark, source_dir).sessions, year)
 
 
+def weekly_return_rate(spark: SparkSession, source_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Share of the year's sessions per month after which the player returns within a week."""
+    return weekly_return_rate_report(Warehouse(spark, source_dir).sessions, year)
+
+
 # --- reference SQL (DuckDB over the raw tables) --------------------------------
 
 def _with(body: str) -> str:
@@ -399,3 +427,13 @@ FROM fit, generate_series(1, 12) g(h)""".lstrip("\n"))
 
 APPROX_MONTHLY_ACTIVE_USERS_EXACT_SQL = _with("""SELECT strftime(start_datetime, '%Y-%m') AS month,
   count(DISTINCT user_id) AS active_users FROM sessions_2024 GROUP BY 1""")
+
+WEEKLY_RETURN_RATE_SQL = _with("""
+, s AS (SELECT DISTINCT play_session_id, user_id, start_datetime FROM clean_sessions
+        WHERE user_id IS NOT NULL AND start_datetime IS NOT NULL),
+n AS (SELECT *, lead(start_datetime) OVER (PARTITION BY user_id ORDER BY start_datetime, play_session_id) AS nxt FROM s)
+SELECT strftime(start_datetime, '%Y-%m') AS month, count(*) AS sessions,
+  count(*) FILTER (WHERE date_diff('microsecond', start_datetime, nxt) <= 604800000000) AS returned_within_7_days,
+  count(*) FILTER (WHERE date_diff('microsecond', start_datetime, nxt) <= 604800000000) / count(*) AS return_share
+FROM n WHERE start_datetime >= TIMESTAMP '2024-01-01' AND start_datetime < TIMESTAMP '2025-01-01'
+GROUP BY 1 ORDER BY 1""".lstrip("\n"))

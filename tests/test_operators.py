@@ -79,3 +79,20 @@ def test_conform_columns_renames_aliases_and_fills_missing(spark):
     assert out.columns == ["payment_frequency_code", "english_description", "french_description"]
     assert out.first().french_description is None
     assert project_available(out, ["english_description", "ip_address"]).columns == ["english_description"]
+
+
+def test_next_by_key_matches_a_window_with_a_hot_key(spark):
+    from pyspark.sql import Window
+
+    from starmart.operators.windows import next_by_key
+
+    random.seed(3)
+    rows = [(1, random.randint(0, 5000), i) for i in range(1500)]          # one hot key
+    rows += [(k, random.randint(0, 5000), 10_000 + i) for i, k in enumerate(random.choices(range(2, 40), k=300))]
+    rows += [(None, 5, 20_000), (None, 6, 20_001), (7, 1, 20_002)]           # null keys, a single-row key
+    df = spark.createDataFrame(rows, "k int, t int, id int")
+    got = {r.id: r.next_t for r in next_by_key(df, "k", ["t", "id"], ["t"]).collect()}
+    w = Window.partitionBy("k").orderBy("t", "id")
+    expected = {r.id: (r.nt if r.k is not None else None)
+                for r in df.withColumn("nt", F.lead("t").over(w)).collect()}
+    assert got == expected
