@@ -47,7 +47,7 @@ def publish_star(spark: SparkSession, wh: Warehouse, output_dir: str,
     """Publish every non-empty star table; returns read-backs and counts.
 
     Tables that do not depend on each other are written by concurrent jobs
-    (one driver thread each), so small tables do not leave executors idle;
+    (one Spark driver thread each), so small tables do not leave executors idle;
     the payment fact follows, built from the published subscription fact
     and plan dimension.
     """

@@ -104,7 +104,7 @@ def user_activity_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return user_activity_report(wh.clean("app_user"), wh.registrations, wh.subscriptions, wh.fact_play_session)
 
 
-# --- reference SQL (DuckDB over the raw tables) --------------------------------
+# --- expected-result SQL (DuckDB over the raw tables) --------------------------------
 
 def _sql(body: str) -> str:
     from starmart.plans.warehouse import star_sql

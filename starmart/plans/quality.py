@@ -343,7 +343,7 @@ def missing_calendar_dates(spark: SparkSession, source_dir: str, year: int = 202
     return missing.select(C.date_key("full_date").alias("date_key"), "full_date")
 
 
-# --- reference SQL (DuckDB over the raw tables) --------------------------------
+# --- expected-result SQL (DuckDB over the raw tables) --------------------------------
 
 def _sql(body: str) -> str:
     from starmart.plans.warehouse import star_sql

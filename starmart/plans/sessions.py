@@ -335,7 +335,7 @@ def weekly_return_rate(spark: SparkSession, source_dir: str, year: int = DEFAULT
     return weekly_return_rate_report(Warehouse(spark, source_dir).sessions, year)
 
 
-# --- reference SQL (DuckDB over the raw tables) --------------------------------
+# --- expected-result SQL (DuckDB over the raw tables) --------------------------------
 
 def _with(body: str) -> str:
     from starmart.plans.warehouse import FACT_SESSIONS_SQL

@@ -238,7 +238,7 @@ def latest_plan_terms(spark: SparkSession, source_dir: str) -> DataFrame:
     return latest_plan_terms_report(Warehouse(spark, source_dir).clean("subscription_plan"))
 
 
-# --- reference SQL (DuckDB over the raw tables) --------------------------------
+# --- expected-result SQL (DuckDB over the raw tables) --------------------------------
 
 def _with(body: str) -> str:
     from starmart.plans.warehouse import FACT_PAYMENTS_SQL

@@ -144,7 +144,7 @@ def plan_types(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 
-# --- reference SQL (DuckDB over the raw tables) --------------------------------
+# --- expected-result SQL (DuckDB over the raw tables) --------------------------------
 
 def _sql(body: str) -> str:
     from starmart.plans.warehouse import star_sql

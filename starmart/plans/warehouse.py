@@ -314,7 +314,7 @@ class Warehouse:
         return fact.where(C.year_range("start_datetime", year))
 
 
-# --- reference SQL ------------------------------------------------------------
+# --- expected-result SQL ------------------------------------------------------------
 # DuckDB common table expressions over the raw tables (views named like the
 # tables) that restate the cleaning and the star tables; tests compare query
 # results with SQL built on them.  Code tables are tiny single-row-group

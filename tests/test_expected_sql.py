@@ -1,4 +1,4 @@
-"""Each report equals its DuckDB reference SQL on the shared and the odd tables."""
+"""Each query equals its DuckDB expected-result SQL on the shared and the odd tables."""
 
 import decimal
 
@@ -9,7 +9,7 @@ from starmart.plans import players, quality, sessions, subscriptions, tables
 from starmart.sources.raw import RAW_TABLES
 
 MODULES = (sessions, subscriptions, tables, quality, players)
-# every query function with a reference SQL constant named after it
+# every query function with an expected-result SQL constant named after it
 CASES = [
     (m, n[: -len("_SQL")].lower())
     for m in MODULES for n in dir(m)
@@ -37,7 +37,7 @@ def tables(request, data_dir):
 
 
 @pytest.mark.parametrize("module,name", CASES, ids=[n for _, n in CASES])
-def test_matches_reference_sql(spark, tables, module, name):
+def test_matches_expected_sql(spark, tables, module, name):
     folder, con = tables
     expected = sorted((tuple(_norm(x) for x in r) for r in con.execute(getattr(module, name.upper() + "_SQL")).fetchall()), key=_key)
     got = sorted((tuple(_norm(x) for x in r) for r in getattr(module, name)(spark, folder).collect()), key=_key)
