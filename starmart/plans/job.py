@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.plans import quality, sessions, subscriptions
+from starmart.functions.columns import local_timestamp
 from starmart.plans.warehouse import STAR_TABLES, Warehouse, build_fact_payments
 from starmart.sources.raw import RAW_TABLES, clean_play_sessions, csv_scan, csv_sink, parquet_sink, read_raw, work_dir
 
@@ -281,17 +282,30 @@ def csv_export_reload(spark: SparkSession, source_dir: str, output_dir: str | No
     return out_df
 
 
-def inferred_csv_ingest(spark: SparkSession, csv_root: str, tables: tuple[str, ...] = (
-        "user_play_session", "user_plan", "user_registration")) -> DataFrame:
-    """Read headed CSV folders with types inferred from the values.
+def read_inferred_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read headed CSV with column types inferred from the values.
 
-    One row per (table, column): the inferred type and the non-null count.
-    Offset timestamps are read as local wall-clock values (``timestamp_ntz``)
-    and plain dates as dates, so no time zone shifts a day.
+    Columns inferred as timestamps are re-read as text and parsed on the
+    local wall clock (``timestamp_ntz``, any offset dropped), so inference
+    never moves a time into another day or year.
     """
+    inferred = csv_scan(spark, path, infer_types=True).schema
+    times = [f.name for f in inferred.fields if f.dataType.typeName() in ("timestamp", "timestamp_ntz")]
+    if not times:
+        return csv_scan(spark, path, infer_types=True)
+    as_text = T.StructType([T.StructField(f.name, T.StringType()) if f.name in times else f for f in inferred.fields])
+    df = spark.read.schema(as_text).option("header", True).option("escape", '"').option("multiLine", True) \
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
+    return df.withColumns({c: local_timestamp(c) for c in times})
+
+
+def inferred_csv_ingest(spark: SparkSession, csv_root: str, tables: tuple[str, ...] = (
+        "user_play_session", "user_plan", "user_registration")) -> DataFrame:
+    """Read headed CSV folders with inferred types; one row per (table, column)
+    with the resulting type and its non-null count."""
     parts = []
     for name in tables:
-        df = csv_scan(spark, f"{csv_root}/{name}", infer_types=True)
+        df = read_inferred_csv(spark, f"{csv_root}/{name}")
         stacked = F.array(*[
             F.struct(F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("data_type"),
                      F.count(F.col(f.name)).alias("non_null"))
@@ -301,4 +315,4 @@ def inferred_csv_ingest(spark: SparkSession, csv_root: str, tables: tuple[str, .
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.select("source_table", "c.column_name", "c.data_type", F.col("c.non_null").cast("long"))
+    return out.select("source_table", "c.column_name", "c.data_type", F.col("c.non_null").cast("long").alias("non_null"))

@@ -124,3 +124,20 @@ def test_csv_export_reload_has_no_mismatch(spark, data_dir, scratch):
     rows = job.csv_export_reload(spark, f"{data_dir}/odd", f"{scratch}/csv-export").collect()
     assert len(rows) == 9
     assert all(r.mismatches == 0 for r in rows)
+
+
+def test_inferred_csv_keeps_wall_clock_times(spark, scratch):
+    from starmart.sources.raw import csv_sink
+
+    # made-up rows for the test
+    df = spark.createDataFrame([(1, "2024-12-31T20:30:00.000-06:00"), (2, "2024-01-01T00:00:00.000+09:00")],
+                               "id bigint, start_date string")
+    path = f"{scratch}/inferred-csv"
+    csv_sink(df, path)
+    for zone in ("UTC", "Asia/Tokyo"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        back = job.read_inferred_csv(spark, path)
+        assert dict(back.dtypes)["start_date"] == "timestamp_ntz"
+        got = sorted((r.id, str(r.start_date)) for r in back.collect())
+        assert got == [(1, "2024-12-31 20:30:00"), (2, "2024-01-01 00:00:00")]
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
