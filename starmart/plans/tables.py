@@ -96,6 +96,32 @@ def load_raw_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     return out
 
 
+# Star-table layouts, for an empty table when a needed input is missing.
+STAR_SCHEMAS = {
+    "dim_channel": "channel_key bigint, channel_code string, channel_name string",
+    "dim_status": "status_key bigint, status_code string, status_name string",
+    "dim_plan": ("plan_key bigint, plan_id bigint, payment_frequency_code string, cost_amount decimal(18,2), "
+                 "payment_frequency_desc_en string, payment_frequency_desc_fr string"),
+    "dim_user": ("user_key bigint, user_id bigint, username string, email_masked string, first_name string, "
+                 "last_name string"),
+    "fact_play_session": ("play_session_key bigint, user_id bigint, start_datetime timestamp_ntz, "
+                          "end_datetime timestamp_ntz, channel_code string, status_code string, "
+                          "start_datetime_date_key int, end_datetime_date_key int, channel_key bigint, "
+                          "status_key bigint, duration_minutes double"),
+    "fact_subscription": ("user_registration_key bigint, payment_detail_id bigint, plan_id bigint, start_date date, "
+                          "end_date date, plan_key bigint, start_date_key int, end_date_key int"),
+    "fact_payments": ("user_registration_key bigint, payment_detail_id bigint, plan_id bigint, start_date date, "
+                      "end_date date, plan_key bigint, start_date_key int, end_date_key int, "
+                      "payment_frequency_code string, cost_amount decimal(18,2), payment_frequency_desc string"),
+}
+
+
+def star_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """A star table by name; empty with its columns when a needed input is missing."""
+    df = Warehouse(spark, source_dir).table(name)
+    return df if df is not None else spark.createDataFrame([], STAR_SCHEMAS[name])
+
+
 def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sparse date dimension of every observed date."""
     return Warehouse(spark, source_dir).dim_date
@@ -103,37 +129,37 @@ def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dim_channel(spark: SparkSession, source_dir: str) -> DataFrame:
     """Channel dimension keyed by first appearance."""
-    return Warehouse(spark, source_dir).dim_channel
+    return star_table(spark, source_dir, "dim_channel")
 
 
 def dim_status(spark: SparkSession, source_dir: str) -> DataFrame:
     """Session status dimension keyed by first appearance."""
-    return Warehouse(spark, source_dir).dim_status
+    return star_table(spark, source_dir, "dim_status")
 
 
 def dim_plan(spark: SparkSession, source_dir: str) -> DataFrame:
     """Plan dimension with frequency labels, keyed in catalogue order."""
-    return Warehouse(spark, source_dir).dim_plan
+    return star_table(spark, source_dir, "dim_plan")
 
 
 def dim_user(spark: SparkSession, source_dir: str) -> DataFrame:
     """User dimension: accounts with registration profiles, keyed by user id."""
-    return Warehouse(spark, source_dir).dim_user
+    return star_table(spark, source_dir, "dim_user")
 
 
 def fact_play_session(spark: SparkSession, source_dir: str) -> DataFrame:
     """Session fact: every session row with its keys and duration."""
-    return Warehouse(spark, source_dir).fact_play_session
+    return star_table(spark, source_dir, "fact_play_session")
 
 
 def fact_subscription(spark: SparkSession, source_dir: str) -> DataFrame:
     """Subscription fact: every subscription row with plan and date keys."""
-    return Warehouse(spark, source_dir).fact_subscription
+    return star_table(spark, source_dir, "fact_subscription")
 
 
 def fact_payments(spark: SparkSession, source_dir: str) -> DataFrame:
     """Payment fact: each subscription with its plan's cost and frequency."""
-    return Warehouse(spark, source_dir).fact_payments
+    return star_table(spark, source_dir, "fact_payments")
 
 
 def plan_types(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -52,3 +52,23 @@ def test_plan_labels_fall_back_to_codes(spark, data_dir, scratch):
     assert [r.plan_key for r in plans] == list(range(1, len(plans) + 1))
     dims = {n: wh.table(n) for n in ("dim_date", "dim_channel", "dim_status", "dim_plan", "dim_user")}
     assert len(quality.data_quality_checks(dims, wh.fact_play_session).collect()) == 11
+
+
+def test_star_queries_are_empty_with_their_columns_when_inputs_miss(spark, data_dir, scratch):
+    from starmart.plans import tables
+
+    folder = _subset(data_dir, scratch, ["user_registration", "user_play_session"])
+    for name in ("dim_user", "fact_play_session"):
+        df = getattr(tables, name)(spark, folder)
+        assert df.count() == 0
+        assert df.schema.simpleString() == spark.createDataFrame([], tables.STAR_SCHEMAS[name]).schema.simpleString()
+    built = tables.fact_payments(spark, f"{data_dir}/sf0.001")
+    assert built.schema.simpleString() == spark.createDataFrame([], tables.STAR_SCHEMAS["fact_payments"]).schema.simpleString()
+
+
+def test_built_star_tables_have_the_declared_types(spark, data_dir):
+    from starmart.plans import tables
+
+    for name, ddl in tables.STAR_SCHEMAS.items():
+        built = getattr(tables, name)(spark, f"{data_dir}/sf0.001")
+        assert built.schema.simpleString() == spark.createDataFrame([], ddl).schema.simpleString(), name
