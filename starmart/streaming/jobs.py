@@ -18,16 +18,18 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from starmart.functions import columns as C
 from starmart.operators.lookups import last_wins_table
 from starmart.plans.job import check_sessions
 from starmart.plans.sessions import with_channel_name
 from starmart.plans.warehouse import Warehouse, build_fact_play_session
-from starmart.sources.raw import ORDER_COL, clean_play_sessions, clean_subscriptions
+from starmart.sources.raw import ORDER_COL, RAW_SCHEMAS, clean_play_sessions, clean_subscriptions
 
 
 def _epoch() -> Column:
@@ -50,13 +52,13 @@ def instant_wall_clock(c: Column | str) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(c), _epoch())
 
 
-def read_landing(spark: SparkSession, landing: str, schema_from: str | None = None) -> DataFrame:
-    """Stream new Parquet files of a landing folder, oldest first.
+def read_landing(spark: SparkSession, landing: str, table: str) -> DataFrame:
+    """Stream new Parquet files of raw ``table`` from a landing folder, oldest first.
 
-    The schema is taken from the files already landed (or ``schema_from``).
+    The table's declared schema is used, so a stream can start before any
+    file has landed.
     """
-    schema = spark.read.parquet(schema_from or landing).schema
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", 64).parquet(landing)
+    return spark.readStream.schema(RAW_SCHEMAS[table]).option("maxFilesPerTrigger", 64).parquet(landing)
 
 
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -80,6 +82,16 @@ def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
     q.awaitTermination()
 
 
+def read_output(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A job's output table; empty with ``schema`` before anything was written."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if "PATH_NOT_FOUND" in str(e) or "Path does not exist" in str(e):
+            return spark.createDataFrame([], schema)
+        raise
+
+
 def _overwrite_each_trigger(path: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(path)
@@ -103,11 +115,11 @@ def stream_session_fact(spark: SparkSession, landing: str, codes_dir: str, outpu
     """Append new sessions to the session fact table; returns the table."""
     use_rocksdb_state(spark)
     wh = Warehouse(spark, codes_dir)
-    fact = session_fact_stream(read_landing(spark, landing), wh.dim_channel, wh.dim_status)
+    fact = session_fact_stream(read_landing(spark, landing, "user_play_session"), wh.dim_channel, wh.dim_status)
     path = f"{output_dir}/fact_play_session"
     run_available(fact.writeStream.format("parquet").option("path", path).outputMode("append"),
                   f"{output_dir}/_checkpoints/fact_play_session")
-    return spark.read.parquet(path)
+    return read_output(spark, path, fact.schema)
 
 
 # --- running counts -------------------------------------------------------------
@@ -125,11 +137,11 @@ def stream_monthly_sessions_by_channel(spark: SparkSession, landing: str, codes_
     """Keep session counts per start month and channel; returns the results table."""
     use_rocksdb_state(spark)
     wh = Warehouse(spark, codes_dir)
-    counts = monthly_sessions_by_channel_stream(read_landing(spark, landing), wh.dim_channel)
+    counts = monthly_sessions_by_channel_stream(read_landing(spark, landing, "user_play_session"), wh.dim_channel)
     path = f"{output_dir}/monthly_sessions_by_channel"
     run_available(counts.writeStream.outputMode("complete").foreachBatch(_overwrite_each_trigger(path)),
                   f"{output_dir}/_checkpoints/monthly_sessions_by_channel")
-    return spark.read.parquet(path)
+    return read_output(spark, path, counts.schema)
 
 
 def daily_sessions_stream(raw: DataFrame) -> DataFrame:
@@ -151,17 +163,14 @@ def stream_daily_active_users(spark: SparkSession, landing: str, output_dir: str
     on its own key followed by a count: one query per key.
     """
     use_rocksdb_state(spark)
-    raw = read_landing(spark, landing)
+    raw = read_landing(spark, landing, "user_play_session")
     s_path, u_path = f"{output_dir}/daily_sessions", f"{output_dir}/daily_players"
     run_available(daily_sessions_stream(raw).writeStream.outputMode("complete")
                   .foreachBatch(_overwrite_each_trigger(s_path)), f"{output_dir}/_checkpoints/daily_sessions")
     run_available(daily_players_stream(raw).writeStream.outputMode("complete")
                   .foreachBatch(_overwrite_each_trigger(u_path)), f"{output_dir}/_checkpoints/daily_players")
-    sessions = spark.read.parquet(s_path)
-    try:
-        players = spark.read.parquet(u_path)
-    except Exception:
-        players = spark.createDataFrame([], "activity_date date, active_users bigint")
+    sessions = read_output(spark, s_path, daily_sessions_stream(raw).schema)
+    players = read_output(spark, u_path, daily_players_stream(raw).schema)
     j = sessions.join(players, "activity_date", "left")
     return j.select("activity_date", F.coalesce("active_users", F.lit(0)).cast("long").alias("active_users"),
                     F.col("sessions").cast("long"))
@@ -179,11 +188,11 @@ def stream_monthly_revenue(spark: SparkSession, landing: str, codes_dir: str, ou
     """Keep proxy revenue per start month; returns the results table."""
     use_rocksdb_state(spark)
     catalogue = Warehouse(spark, codes_dir).clean("subscription_plan")
-    agg = monthly_revenue_stream(read_landing(spark, landing), catalogue)
+    agg = monthly_revenue_stream(read_landing(spark, landing, "user_plan"), catalogue)
     path = f"{output_dir}/monthly_revenue"
     run_available(agg.writeStream.outputMode("complete").foreachBatch(_overwrite_each_trigger(path)),
                   f"{output_dir}/_checkpoints/monthly_revenue")
-    r = spark.read.parquet(path)
+    r = read_output(spark, path, agg.schema)
     return r.select("month", F.col("subscriptions").cast("long"),
                     F.coalesce("revenue", F.lit(0)).cast("decimal(18,2)").alias("revenue"))
 
@@ -198,11 +207,11 @@ def stream_quarantine_bad_sessions(spark: SparkSession, landing: str, codes_dir:
     Returns the quarantine table.
     """
     wh = Warehouse(spark, codes_dir)
-    checked = check_sessions(read_landing(spark, landing), wh.dim_channel, wh.dim_status)
+    checked = check_sessions(read_landing(spark, landing, "user_play_session"), wh.dim_channel, wh.dim_status)
     path = f"{output_dir}/checked_sessions"
     run_available(checked.writeStream.format("parquet").option("path", path).partitionBy("quarantined")
                   .outputMode("append"), f"{output_dir}/_checkpoints/checked_sessions")
-    q = spark.read.parquet(path).where(F.col("quarantined").cast("boolean"))
+    q = read_output(spark, path, checked.schema).where(F.col("quarantined").cast("boolean"))
     return q.select("play_session_id", F.col("start_datetime_raw").alias("start_datetime"), "reasons")
 
 
@@ -230,8 +239,8 @@ def stream_windowed_sessions_with_watermark(spark: SparkSession, landing: str, o
                                             lateness: str = "1 day") -> DataFrame:
     """Append finalised hourly counts to a table; returns the table."""
     use_rocksdb_state(spark)
-    hourly = hourly_sessions_stream(read_landing(spark, landing), lateness)
+    hourly = hourly_sessions_stream(read_landing(spark, landing, "user_play_session"), lateness)
     path = f"{output_dir}/hourly_sessions"
     run_available(hourly.writeStream.format("parquet").option("path", path).outputMode("append"),
                   f"{output_dir}/_checkpoints/hourly_sessions")
-    return spark.read.parquet(path)
+    return read_output(spark, path, hourly.schema)

@@ -70,3 +70,15 @@ def test_hourly_window_stream_counts_final_hours(spark, scratch):
     rows = {r.hour_start: r.sessions for r in hourly.collect()}
     assert rows.get(dt.datetime(2024, 1, 5, 10, 0)) == 1
     assert all(v >= 1 for v in rows.values())
+
+
+def test_stream_starts_before_any_file_lands(spark, data_dir, scratch):
+    import os
+
+    landing = f"{scratch}/empty/landing"
+    os.makedirs(landing, exist_ok=True)
+    fact = jobs.stream_session_fact(spark, landing, f"{data_dir}/sf0.001", f"{scratch}/empty")
+    assert fact.count() == 0
+    spark.createDataFrame(BATCHES[0], SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+    fact = jobs.stream_session_fact(spark, landing, f"{data_dir}/sf0.001", f"{scratch}/empty")
+    assert sorted(r.play_session_key for r in fact.collect()) == [1, 2, 3]
