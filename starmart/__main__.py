@@ -1,6 +1,6 @@
 """Command-line run of the whole warehouse job.
 
-    spark-submit -m starmart --input RAW_DIR --output OUT_DIR [--no-validate] [--year 2024]
+    python -m starmart --input RAW_DIR --output OUT_DIR [--no-validate] [--year 2024]
 
 Builds and publishes the star tables, runs the quality checks (unless
 ``--no-validate``) and the year's insights, then prints the run summary.
