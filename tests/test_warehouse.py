@@ -141,3 +141,43 @@ def test_inferred_csv_keeps_wall_clock_times(spark, scratch):
         got = sorted((r.id, str(r.start_date)) for r in back.collect())
         assert got == [(1, "2024-12-31 20:30:00"), (2, "2024-01-01 00:00:00")]
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def _wall_clock(text):
+    import re
+    from datetime import datetime
+
+    m = re.fullmatch(r"(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(\.\d{1,9})?([+-]\d{2}:\d{2})?", text or "")
+    if not m:
+        return None
+    try:
+        base = datetime.strptime(f"{m.group(1)} {m.group(2)}", "%Y-%m-%d %H:%M:%S")
+    except ValueError:
+        return None
+    frac = (m.group(3) or ".")[1:]
+    return base.replace(microsecond=int((frac + "000000")[:6])) if frac else base
+
+
+def test_quarantine_reasons_match_a_row_by_row_check(spark, data_dir, scratch):
+    import pyarrow.parquet as pq
+
+    sf = f"{data_dir}/odd"
+    tokens = {"", "N/A", "NA", "n/a", "NULL", "null", "NaN", "nan", "None", "<NA>", "#N/A"}
+    channels = {c for c in pq.read_table(f"{sf}/channel_code.parquet").column(0).to_pylist()
+                if c is not None and c not in tokens}
+    statuses = {c for c in pq.read_table(f"{sf}/status_code.parquet").column(0).to_pylist()
+                if c is not None and c not in tokens}
+    expected = []
+    for r in pq.read_table(f"{sf}/user_play_session.parquet").to_pylist():
+        s, e = _wall_clock(r["start_datetime"]), _wall_clock(r["end_datetime"])
+        ch = None if r["channel_code"] in tokens else r["channel_code"]
+        st = None if r["status_code"] in tokens else r["status_code"]
+        reasons = [name for name, bad in (
+            ("no_start", s is None), ("no_end", e is None), ("end_before_start", s is not None and e is not None and e < s),
+            ("unknown_channel", ch not in channels), ("unknown_status", st not in statuses),
+            ("no_user", r["user_id"] is None)) if bad]
+        if reasons:
+            expected.append((r["play_session_id"], r["start_datetime"], tuple(reasons)))
+    got = [(r.play_session_id, r.start_datetime, tuple(r.reasons))
+           for r in job.quarantine_bad_sessions(spark, sf, f"{scratch}/quarantine-brute").collect()]
+    assert sorted(got, key=str) == sorted(expected, key=str)
