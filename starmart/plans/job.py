@@ -19,6 +19,9 @@ from starmart.functions.columns import local_timestamp
 from starmart.plans.warehouse import STAR_TABLES, Warehouse, build_fact_payments
 from starmart.sources.raw import RAW_TABLES, clean_play_sessions, csv_scan, csv_sink, parquet_sink, read_raw, work_dir
 
+# Facts are read mostly by start period; their files are clustered on it.
+CLUSTER_BY = {"fact_play_session": "start_datetime", "fact_subscription": "start_date", "fact_payments": "start_date"}
+
 PUBLISH_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
     T.StructField("format", T.StringType()),
@@ -35,6 +38,10 @@ def publish_table(spark: SparkSession, df: DataFrame, output_dir: str, name: str
     """
     if df is None or df.isEmpty():
         return None
+    if name in CLUSTER_BY and CLUSTER_BY[name] in df.columns:
+        # rows of each file ordered by start, so row-group statistics let
+        # year filters on the published table skip most of it
+        df = df.sortWithinPartitions(CLUSTER_BY[name])
     pq_path = f"{output_dir}/parquet/{name}"
     parquet_sink(df, pq_path)
     back = spark.read.parquet(pq_path)
