@@ -82,3 +82,26 @@ def test_stream_starts_before_any_file_lands(spark, data_dir, scratch):
     spark.createDataFrame(BATCHES[0], SCHEMA).coalesce(1).write.mode("append").parquet(landing)
     fact = jobs.stream_session_fact(spark, landing, f"{data_dir}/sf0.001", f"{scratch}/empty")
     assert sorted(r.play_session_key for r in fact.collect()) == [1, 2, 3]
+
+
+def test_hourly_stream_drops_rows_later_than_the_allowance(spark, scratch):
+    import datetime as dt
+
+    # made-up session rows for the test
+    def row(i, start):
+        return (i, 1, start, None, "BROWSER", "COMPLETED")
+
+    arrivals = [
+        [row(1, "2024-03-10T10:15:00.000-06:00"), row(2, "2024-03-10T11:20:00.000-06:00")],
+        [row(3, "2024-03-01T09:00:00.000-06:00"),      # nine days behind the watermark: dropped
+         row(4, "2024-03-10T10:45:00.000-06:00")],     # within the allowance: counted
+        [row(5, "2024-03-14T08:00:00.000-06:00")],     # moves the watermark past 10 March
+    ]
+    landing, out = f"{scratch}/late/landing", f"{scratch}/late"
+    for rows in arrivals:
+        spark.createDataFrame(rows, SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        hourly = jobs.stream_windowed_sessions_with_watermark(spark, landing, out, "1 day")
+    got = {r.hour_start: r.sessions for r in hourly.collect()}
+    assert got.get(dt.datetime(2024, 3, 10, 10, 0)) == 2
+    assert got.get(dt.datetime(2024, 3, 10, 11, 0)) == 1
+    assert dt.datetime(2024, 3, 1, 9, 0) not in got
