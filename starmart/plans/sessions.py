@@ -316,8 +316,7 @@ def weekend_vs_weekday_sessions(spark: SparkSession, source_dir: str, year: int
 
 def hourly_session_profile(spark: SparkSession, source_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Sessions by weekday and local start hour."""
-    wh = Warehouse(spark, source_dir)
-    return hourly_session_profile_report(wh.sessions, year)
+    return hourly_session_profile_report(Warehouse(spark, source_dir).clean_sessions_in_year(year), year)
 
 
 def new_vs_returning_players(spark: SparkSession, source_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
@@ -327,7 +326,7 @@ def new_vs_returning_players(spark: SparkSession, source_dir: str, year: int = D
 
 def approx_monthly_active_users(spark: SparkSession, source_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Approximate distinct players per start month."""
-    return approx_monthly_active_users_report(Warehouse(spark, source_dir).sessions, year)
+    return approx_monthly_active_users_report(Warehouse(spark, source_dir).clean_sessions_in_year(year), year)
 
 
 def weekly_return_rate(spark: SparkSession, source_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:

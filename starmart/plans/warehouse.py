@@ -299,8 +299,8 @@ class Warehouse:
         """A star table by name (``None`` when its inputs are missing)."""
         return getattr(self, name)
 
-    def sessions_in_year(self, year: int) -> DataFrame | None:
-        """Session fact rows whose local start falls in ``year``.
+    def clean_sessions_in_year(self, year: int) -> DataFrame | None:
+        """Cleaned session rows whose local start falls in ``year``.
 
         The raw-text prefix test runs before parsing, so Parquet skips row
         groups of other years; the typed range test keeps the result exact.
@@ -310,8 +310,12 @@ class Warehouse:
             return None
         if "start_datetime" in raw.columns:
             raw = raw.where(C.text_year_prefix("start_datetime", year))
-        fact = self.fact_play_session_from(CLEANERS["user_play_session"](raw))
-        return fact.where(C.year_range("start_datetime", year))
+        return CLEANERS["user_play_session"](raw).where(C.year_range("start_datetime", year))
+
+    def sessions_in_year(self, year: int) -> DataFrame | None:
+        """Session fact rows whose local start falls in ``year``."""
+        s = self.clean_sessions_in_year(year)
+        return None if s is None else self.fact_play_session_from(s)
 
 
 # --- expected-result SQL ------------------------------------------------------------
