@@ -152,7 +152,8 @@ class WarehouseRun:
                 dims["dim_date"] = self.warehouse.dim_date
             report = quality.data_quality_checks(dims, self.published.get("fact_play_session"))
             _small_csv(report.select("check", "passed"), f"{self.output_dir}/data_quality_checks")
-            self.checks = csv_scan(self.spark, f"{self.output_dir}/data_quality_checks", infer_types=True)
+            self.checks = self.spark.read.schema("check string, passed boolean").option("header", True) \
+                .csv(f"{self.output_dir}/data_quality_checks")
         self.insights = write_insights(self.spark, self.published, self.output_dir, self.year, self.horizon)
         return self
 

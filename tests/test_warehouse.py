@@ -181,3 +181,13 @@ def test_quarantine_reasons_match_a_row_by_row_check(spark, data_dir, scratch):
     got = [(r.play_session_id, r.start_datetime, tuple(r.reasons))
            for r in job.quarantine_bad_sessions(spark, sf, f"{scratch}/quarantine-brute").collect()]
     assert sorted(got, key=str) == sorted(expected, key=str)
+
+
+def test_command_line_run_prints_the_summary(spark, data_dir, scratch, capsys):
+    from starmart.__main__ import main
+
+    main(["--input", f"{data_dir}/sf0.001", "--output", f"{scratch}/cli"])
+    lines = [line.split("\t") for line in capsys.readouterr().out.strip().splitlines()]
+    metrics = [m for m, *_ in lines]
+    assert metrics.count("input_loaded") == 9
+    assert "checks_run" in metrics and "gross_revenue_2024" in metrics
