@@ -181,7 +181,8 @@ class WarehouseRun:
         and gross revenue, as ``(metric, label, value)``."""
         money = "decimal(20,2)"
         present = [n for n in RAW_TABLES if read_raw(self.spark, self.source_dir, n) is not None]
-        loaded = self.spark.createDataFrame([("input_loaded", n, 1) for n in present], "metric string, label string, v int")
+        loaded = self.spark.createDataFrame([("input_loaded", n, 1) for n in present],
+                                            "metric string, label string, v int")
         parts = [loaded.select("metric", "label", F.col("v").cast(money).alias("value"))]
         if self.checks is not None:
             parts.append(self.checks.agg(
@@ -323,4 +324,5 @@ def inferred_csv_ingest(spark: SparkSession, csv_root: str, tables: tuple[str, .
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.select("source_table", "c.column_name", "c.data_type", F.col("c.non_null").cast("long").alias("non_null"))
+    return out.select("source_table", "c.column_name", "c.data_type",
+                      F.col("c.non_null").cast("long").alias("non_null"))

@@ -73,7 +73,8 @@ def dq_foreign_key(df: DataFrame, col: str, dim: DataFrame, key: str, min_ratio:
     A null key is a miss.
     """
     m = matched_ratio(df, col, dim, key)
-    return m.select(F.coalesce(F.try_divide(F.col("matched"), F.col("rows")) >= min_ratio, F.lit(False)).alias("passed"))
+    ratio = F.try_divide(F.col("matched"), F.col("rows"))
+    return m.select(F.coalesce(ratio >= min_ratio, F.lit(False)).alias("passed"))
 
 
 def _checks(agg: DataFrame, checks: Sequence[tuple[int, str, Column]], applies: Column) -> DataFrame:
