@@ -154,6 +154,28 @@ def latest_plan_terms_report(plans: DataFrame) -> DataFrame:
     return last_wins_table(plans, "plan_id", ["payment_frequency_code", "cost_amount"], ORDER_COL)
 
 
+def churn_by_cohort_report(registrations: DataFrame, subscriptions: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Per registration month: registrations, those with a subscription, and those
+    whose latest subscription (latest start, ties by highest payment detail id)
+    had ended by the end of ``year``."""
+    as_of = F.make_date(F.lit(year), F.lit(12), F.lit(31))
+    regs = registrations.where(F.col("registration_date").isNotNull()).select(
+        "user_registration_id", C.month_label("registration_date").alias("cohort")).distinct()
+    subs = subscriptions.select("user_registration_id", "payment_detail_id", "start_date", "end_date").distinct()
+    latest = subs.where(F.col("start_date").isNotNull()).groupBy(F.col("user_registration_id").alias("_rid")).agg(
+        F.max_by(F.struct(F.col("end_date").alias("end_date")),
+                 F.struct(F.col("start_date"), F.col("payment_detail_id"))).alias("_latest"))
+    # one row per registration id on both sides, so the join never multiplies
+    j = regs.join(latest, regs["user_registration_id"] == latest["_rid"], "left")
+    ended = F.col("_latest.end_date") <= as_of
+    out = j.groupBy("cohort").agg(
+        F.count("*").alias("registrations"),
+        F.count("_rid").alias("subscribed"),
+        F.count(F.when(ended, 1)).alias("churned"),
+    ).withColumn("churn_share", F.when(F.col("subscribed") > 0, F.col("churned") / F.col("subscribed")).cast("double"))
+    return sort_bounded(out, "cohort")
+
+
 # --- queries over a source folder --------------------------------------------
 
 def _payments(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -238,6 +260,13 @@ def latest_plan_terms(spark: SparkSession, source_dir: str) -> DataFrame:
     return latest_plan_terms_report(Warehouse(spark, source_dir).clean("subscription_plan"))
 
 
+def subscription_churn_by_cohort(spark: SparkSession, source_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Per registration month, the share of subscribed registrations whose latest
+    subscription had ended by the end of the year."""
+    wh = Warehouse(spark, source_dir)
+    return churn_by_cohort_report(wh.registrations, wh.subscriptions, year)
+
+
 # --- expected-result SQL (DuckDB over the raw tables) --------------------------------
 
 def _with(body: str) -> str:
@@ -334,3 +363,22 @@ FROM series GROUP BY 1 HAVING count(*) >= 2""".lstrip("\n"))
 
 
 TREND_FIT_2024_SQL = _trend_fit_sql()
+
+
+def _churn_sql() -> str:
+    from starmart.plans.warehouse import star_sql
+
+    return star_sql("""
+, r AS (SELECT DISTINCT user_registration_id, strftime(registration_date, '%Y-%m') AS cohort
+        FROM clean_registrations WHERE registration_date IS NOT NULL),
+l AS (SELECT user_registration_id AS rid, arg_max({'e': end_date}, (start_date, payment_detail_id)).e AS end_date
+      FROM (SELECT DISTINCT user_registration_id, payment_detail_id, start_date, end_date FROM clean_subscriptions)
+      WHERE start_date IS NOT NULL GROUP BY 1)
+SELECT cohort, count(*) AS registrations, count(l.rid) AS subscribed,
+  count(*) FILTER (WHERE l.end_date <= DATE '2024-12-31') AS churned,
+  CASE WHEN count(l.rid) > 0 THEN count(*) FILTER (WHERE l.end_date <= DATE '2024-12-31') / count(l.rid) END
+    AS churn_share
+FROM r LEFT JOIN l ON r.user_registration_id = l.rid GROUP BY 1 ORDER BY 1""".lstrip("\n"))
+
+
+SUBSCRIPTION_CHURN_BY_COHORT_SQL = _churn_sql()

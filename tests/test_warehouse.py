@@ -191,3 +191,23 @@ def test_command_line_run_prints_the_summary(spark, data_dir, scratch, capsys):
     metrics = [m for m, *_ in lines]
     assert metrics.count("input_loaded") == 9
     assert "checks_run" in metrics and "gross_revenue_2024" in metrics
+
+
+def test_churn_by_cohort_uses_the_latest_subscription(spark):
+    import datetime as dt
+
+    from starmart.plans.subscriptions import churn_by_cohort_report
+
+    d = dt.date
+    # made-up registrations and subscriptions for the test
+    regs = spark.createDataFrame([(1, d(2024, 1, 5)), (2, d(2024, 1, 9)), (3, d(2024, 1, 20)), (4, None), (5, d(2024, 2, 1))],
+                                 "user_registration_id bigint, registration_date date")
+    subs = spark.createDataFrame([
+        (1, 10, d(2024, 1, 6), d(2024, 3, 1)), (1, 11, d(2024, 3, 1), None),          # latest is open: not churned
+        (2, 20, d(2024, 2, 1), d(2024, 5, 1)), (2, 21, d(2024, 2, 1), d(2024, 6, 1)),  # tie on start: id 21 wins
+        (4, 40, d(2024, 1, 1), d(2024, 2, 1)),                                          # undated registration
+        (5, 50, d(2024, 2, 2), d(2025, 3, 1)),                                          # ends after the year
+    ], "user_registration_id bigint, payment_detail_id bigint, start_date date, end_date date")
+    got = {r.cohort: (r.registrations, r.subscribed, r.churned, r.churn_share)
+           for r in churn_by_cohort_report(regs, subs, 2024).collect()}
+    assert got == {"2024-01": (3, 2, 1, 0.5), "2024-02": (1, 1, 0, 0.0)}
