@@ -200,8 +200,9 @@ def test_churn_by_cohort_uses_the_latest_subscription(spark):
 
     d = dt.date
     # made-up registrations and subscriptions for the test
-    regs = spark.createDataFrame([(1, d(2024, 1, 5)), (2, d(2024, 1, 9)), (3, d(2024, 1, 20)), (4, None), (5, d(2024, 2, 1))],
-                                 "user_registration_id bigint, registration_date date")
+    regs = spark.createDataFrame(
+        [(1, d(2024, 1, 5)), (2, d(2024, 1, 9)), (3, d(2024, 1, 20)), (4, None), (5, d(2024, 2, 1))],
+        "user_registration_id bigint, registration_date date")
     subs = spark.createDataFrame([
         (1, 10, d(2024, 1, 6), d(2024, 3, 1)), (1, 11, d(2024, 3, 1), None),          # latest is open: not churned
         (2, 20, d(2024, 2, 1), d(2024, 5, 1)), (2, 21, d(2024, 2, 1), d(2024, 6, 1)),  # tie on start: id 21 wins
