@@ -150,7 +150,9 @@ def sessions_per_user_report(fact: DataFrame) -> DataFrame:
         F.min("start_datetime").alias("first_start"),
         F.max("start_datetime").alias("last_start"),
         F.coalesce(F.sum(F.when(d >= 0, d)), F.lit(0.0)).alias("total_minutes"),
-        F.count_distinct("channel_key").alias("channels"),
+        # channel keys come from the channel code table, so each player's set
+        # is bounded by its size and combines map-side, unlike a distinct count
+        F.size(F.collect_set("channel_key")).cast("long").alias("channels"),
     )
 
 
