@@ -77,7 +77,7 @@ def dq_foreign_key(df: DataFrame, col: str, dim: DataFrame, key: str, min_ratio:
     return m.select(F.coalesce(ratio >= min_ratio, F.lit(False)).alias("passed"))
 
 
-def _checks(agg: DataFrame, checks: Sequence[tuple[int, str, Column]], applies: Column) -> DataFrame:
+def _check_rows(agg: DataFrame, checks: Sequence[tuple[int, str, Column]], applies: Column) -> DataFrame:
     rows = F.array(*[
         F.struct(F.lit(p).alias("position"), F.lit(n).alias("check"), c.alias("passed")) for p, n, c in checks
     ])
@@ -93,7 +93,7 @@ def data_quality_checks(dims: dict[str, DataFrame | None], fact_play_session: Da
     """
     parts = []
     dim_date = dims["dim_date"]
-    parts.append(_checks(dim_date.agg(dq_not_empty().alias("n")),
+    parts.append(_check_rows(dim_date.agg(dq_not_empty().alias("n")),
                          [(1, "dim_date not empty", F.col("n"))], F.lit(True)))
     for pos, name, key, natural in (
         (2, "dim_channel", "channel_key", "channel_code"),
@@ -109,7 +109,7 @@ def data_quality_checks(dims: dict[str, DataFrame | None], fact_play_session: Da
         if natural is not None:
             aggs.append(dq_unique(df, natural).alias("u"))
             checks.append((pos + 1, f"{name}.{natural} unique", F.col("u")))
-        parts.append(_checks(df.agg(*aggs), checks, F.col("n")))
+        parts.append(_check_rows(df.agg(*aggs), checks, F.col("n")))
     f = fact_play_session
     if f is not None:
         agg = f.agg(dq_not_empty().alias("n"), dq_coverage(f, "start_datetime_date_key", min_ratio).alias("cov"))
@@ -119,7 +119,7 @@ def data_quality_checks(dims: dict[str, DataFrame | None], fact_play_session: Da
             agg = agg.crossJoin(fk.withColumnRenamed("passed", "fk"))
             checks.append((10, "fact_play_session.channel_key valid >=95%", F.col("fk")))
         checks.append((11, "fact_play_session has duration_minutes", dq_column_present(f, "duration_minutes")))
-        parts.append(_checks(agg, checks, F.col("n")))
+        parts.append(_check_rows(agg, checks, F.col("n")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
