@@ -146,17 +146,24 @@ class WarehouseRun:
     def run(self) -> "WarehouseRun":
         self.published, self.publish_counts = publish_star(self.spark, self.warehouse, self.output_dir,
                                                            count_csv=False)
-        if self.validate:
-            dims = {n: self.published.get(n) for n in STAR_TABLES if n.startswith("dim_")}
-            if dims["dim_date"] is None:
-                dims["dim_date"] = self.warehouse.dim_date
-            report = quality.data_quality_checks(dims, self.published.get("fact_play_session"))
-            _small_csv(report.select("check", "passed"), f"{self.output_dir}/data_quality_checks")
-            self.checks = self.spark.read.schema("check string, passed boolean").option("header", True) \
-                .csv(f"{self.output_dir}/data_quality_checks")
-        self.insights = write_insights(self.spark, self.published, self.output_dir, self.year, self.horizon)
+        # checks and insights read only the published tables: run them side by side
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            checks = pool.submit(self._write_checks) if self.validate else None
+            insights = pool.submit(write_insights, self.spark, self.published, self.output_dir, self.year,
+                                   self.horizon)
+            self.checks = checks.result() if checks is not None else None
+            self.insights = insights.result()
         return self
 
+    def _write_checks(self) -> DataFrame:
+        dims = {n: self.published.get(n) for n in STAR_TABLES if n.startswith("dim_")}
+        if dims["dim_date"] is None:
+            dims["dim_date"] = self.warehouse.dim_date
+        report = quality.data_quality_checks(dims, self.published.get("fact_play_session"))
+        path = f"{self.output_dir}/data_quality_checks"
+        _small_csv(report.select("check", "passed"), path)
+        return self.spark.read.schema("check string, passed boolean").option("header", True).csv(path)
+
     def with_published(self, published: dict[str, DataFrame]) -> "WarehouseRun":
         """Write insights from already published star tables."""
         self.published = published
