@@ -138,9 +138,34 @@ def is_weekend(d: Column | str) -> Column:
     return F.when(day_of_week(d) >= 5, 1).otherwise(0).cast("int")
 
 
+def wall_clock_micros(c: Column | str) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a wall-clock ``timestamp_ntz``.
+
+    Built from the value's calendar fields, so no session time zone and no
+    daylight-saving gap enters: 02:30 on a spring-forward day stays 02:30.
+    """
+    c = _col(c)
+    days = F.datediff(F.to_date(c), F.lit("1970-01-01").cast("date")).cast("long")
+    minutes = (F.hour(c) * 60 + F.minute(c)).cast("long")
+    micros = (F.extract(F.lit("SECOND"), c) * 1_000_000).cast("long")
+    return days * 86_400_000_000 + minutes * 60_000_000 + micros
+
+
+def from_wall_clock_micros(m: Column | str) -> Column:
+    """The ``timestamp_ntz`` that ``wall_clock_micros`` maps to ``m``."""
+    m = _col(m)
+    day = F.floor(m / 86_400_000_000)
+    rest = m - day * 86_400_000_000
+    date = F.date_add(F.lit("1970-01-01").cast("date"), day.cast("int"))
+    seconds = ((rest % 60_000_000) / 1_000_000).cast("decimal(8,6)")
+    return F.make_timestamp_ntz(F.year(date), F.month(date), F.dayofmonth(date),
+                                (rest / 3_600_000_000).cast("int"), ((rest / 60_000_000) % 60).cast("int"), seconds)
+
+
 def minutes_between(start: Column | str, end: Column | str) -> Column:
-    """End minus start in fractional minutes; negative if the end is earlier."""
-    micros = F.timestamp_diff("MICROSECOND", _col(start), _col(end))
+    """End minus start in fractional minutes on the wall clock; negative if the
+    end is earlier.  The same in every session time zone."""
+    micros = wall_clock_micros(end) - wall_clock_micros(start)
     return (micros / F.lit(60_000_000.0)).cast("double")
 
 

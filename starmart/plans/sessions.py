@@ -220,15 +220,14 @@ def weekly_return_rate_report(sessions: DataFrame, year: int = DEFAULT_YEAR, day
     # Only sessions from the year's start to ``days`` past its end can be a
     # year session or the return that counts for one, so the ordered layout
     # covers about a year however long the history is.
-    lo = F.make_timestamp_ntz(F.lit(year), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
-    hi = F.timestamp_add("DAY", F.lit(days), F.make_timestamp_ntz(F.lit(year + 1), F.lit(1), F.lit(1), F.lit(0),
-                                                                  F.lit(0), F.lit(0)))
+    lo = F.make_date(F.lit(year), F.lit(1), F.lit(1)).cast("timestamp_ntz")
+    hi = F.date_add(F.make_date(F.lit(year + 1), F.lit(1), F.lit(1)), days).cast("timestamp_ntz")
     start = F.col("start_datetime")
     s = distinct_sessions(
         sessions.where(F.col("user_id").isNotNull() & (start >= lo) & (start < hi)), "play_session_id"
     ).select("play_session_id", "user_id", "start_datetime")
     nxt = next_by_key(s, "user_id", ["start_datetime", "play_session_id"], ["start_datetime"])
-    gap = F.timestamp_diff("MICROSECOND", F.col("start_datetime"), F.col("next_start_datetime"))
+    gap = C.wall_clock_micros("next_start_datetime") - C.wall_clock_micros("start_datetime")
     returned = F.count(F.when(gap <= days * 86_400_000_000, 1))
     out = _in_year(nxt, year).groupBy(C.month_label("start_datetime").alias("month")).agg(
         F.count("*").alias("sessions"), returned.alias(f"returned_within_{days}_days"),

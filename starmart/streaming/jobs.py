@@ -32,24 +32,19 @@ from starmart.plans.warehouse import Warehouse, build_fact_play_session
 from starmart.sources.raw import ORDER_COL, RAW_SCHEMAS, clean_play_sessions, clean_subscriptions
 
 
-def _epoch() -> Column:
-    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-
-
 def wall_clock_instant(c: Column | str) -> Column:
     """A ``timestamp`` whose UTC reading equals the wall-clock ``timestamp_ntz``.
 
     Watermarks need ``timestamp``; this mapping does not depend on the
     session time zone, so hours keep their local meaning.
     """
-    c = F.col(c) if isinstance(c, str) else c
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch(), c))
+    return F.timestamp_micros(C.wall_clock_micros(c))
 
 
 def instant_wall_clock(c: Column | str) -> Column:
     """The inverse of ``wall_clock_instant``."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.timestamp_add("MICROSECOND", F.unix_micros(c), _epoch())
+    return C.from_wall_clock_micros(F.unix_micros(c))
 
 
 def read_landing(spark: SparkSession, landing: str, table: str) -> DataFrame:

@@ -42,3 +42,24 @@ def test_matches_expected_sql(spark, tables, module, name):
     expected = sorted((tuple(_norm(x) for x in r) for r in con.execute(getattr(module, name.upper() + "_SQL")).fetchall()), key=_key)
     got = sorted((tuple(_norm(x) for x in r) for r in getattr(module, name)(spark, folder).collect()), key=_key)
     assert got == expected
+
+
+ZONE_SENSITIVE = ["fact_play_session", "session_duration_percentiles", "weekend_vs_weekday_sessions",
+                  "hourly_session_profile", "weekly_return_rate", "monthly_sessions", "dim_date"]
+
+
+@pytest.mark.parametrize("name", ZONE_SENSITIVE)
+def test_results_do_not_depend_on_the_session_time_zone(spark, data_dir, name):
+    folder = f"{data_dir}/odd"
+    con = duckdb.connect()
+    for t in RAW_TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    module = next(m for m in MODULES if hasattr(m, name.upper() + "_SQL"))
+    expected = sorted((tuple(_norm(x) for x in r) for r in con.execute(getattr(module, name.upper() + "_SQL")).fetchall()),
+                      key=_key)
+    spark.conf.set("spark.sql.session.timeZone", "America/Chicago")
+    try:
+        got = sorted((tuple(_norm(x) for x in r) for r in getattr(module, name)(spark, folder).collect()), key=_key)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == expected

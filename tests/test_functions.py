@@ -82,3 +82,21 @@ def test_normalize_columns(spark):
     except ValueError:
         return
     raise AssertionError("a name collision must fail")
+
+
+def test_durations_and_instants_ignore_daylight_saving(spark):
+    from starmart.streaming.jobs import instant_wall_clock, wall_clock_instant
+
+    # 02:24:52 does not exist on the Chicago clock on 10 March 2024; the wall-clock value is kept anyway
+    rows = [(dt.datetime(2024, 3, 10, 2, 24, 52), dt.datetime(2024, 3, 10, 3, 56, 12)),
+            (dt.datetime(2024, 11, 3, 0, 30), dt.datetime(2024, 11, 3, 2, 30)),
+            (dt.datetime(2024, 7, 1, 23, 59, 59, 500000), dt.datetime(2024, 7, 2, 0, 0, 0, 250000))]
+    for zone in ("UTC", "America/Chicago", "Europe/Berlin"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        df = spark.createDataFrame(rows, "s timestamp_ntz, e timestamp_ntz")
+        got = df.select(C.minutes_between("s", "e").alias("m"), instant_wall_clock(wall_clock_instant("s")).alias("r"),
+                        F.unix_micros(wall_clock_instant("s")).alias("u")).collect()
+        assert [round(r.m, 6) for r in got] == [91.333333, 120.0, 0.0125]
+        assert [r.r for r in got] == [s for s, _ in rows]
+        assert got[0].u == 1710037492000000  # 2024-03-10 02:24:52 read as UTC
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
