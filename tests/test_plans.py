@@ -12,6 +12,7 @@ QUERIES = [
     sessions.session_outcome_rates, sessions.session_duration_by_channel, sessions.sessions_per_user,
     sessions.daily_active_users, sessions.top_users_by_playtime, sessions.weekend_vs_weekday_sessions,
     sessions.hourly_session_profile, sessions.new_vs_returning_players, sessions.approx_monthly_active_users,
+    sessions.weekly_return_rate, sessions.session_duration_percentiles, subscriptions.subscription_churn_by_cohort,
     subscriptions.plan_mix, subscriptions.monthly_revenue, subscriptions.revenue_forecast, subscriptions.plan_switches,
     subscriptions.revenue_by_payment_method, subscriptions.subscription_lengths_by_plan_type,
     tables.fact_play_session, tables.fact_payments, tables.dim_date, tables.clean_play_sessions,
