@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.sources.raw import work_dir
+
 #: ASCII white space; everything else belongs to a word.
 SPACE = r"[\x20\x09-\x0D]+"
 
@@ -26,3 +28,14 @@ def with_row_key(df: DataFrame, name: str) -> DataFrame:
     result before reading it twice.
     """
     return df.withColumn(name, F.monotonically_increasing_id())
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write an intermediate table to the shared checkpoint folder and read it back.
+
+    This cuts the lineage: a lost executor costs a re-read, not a recomputation,
+    and later joins see plain tables whose size Spark knows.
+    """
+    path = work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
