@@ -17,8 +17,10 @@ from __future__ import annotations
 import heapq
 import os
 import re
+import sys
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -37,7 +39,7 @@ SHARED_LENGTH = 48
 
 #: Distinct strings remembered in a task, and characters encoded at a time.
 REMEMBERED = 300_000
-BLOCK = 2_000_000
+BLOCK = 1_000_000
 
 
 class PieceModel:
@@ -57,6 +59,8 @@ class PieceModel:
             raise ValueError("the vocabulary has no byte pieces")
         self.text = ["" if i in special else p.replace(SPACE, " ") for i, p in enumerate(self.piece)]
         self.text[sp.unk_id()] = " ⁇ "
+        for i, b in self.bytes.items():
+            self.text[i] = bytes((b,)).decode("utf-8", "surrogateescape")
         normal = {p: i for i, p in enumerate(self.piece) if i not in special and i not in self.bytes}
         if any(SPACE in p.lstrip(SPACE) for p in normal):
             raise ValueError("pieces that reach across a space are not supported")
@@ -64,6 +68,10 @@ class PieceModel:
         for char in sorted({c for p in normal for c in p}):
             self.symbol.setdefault(char, len(self.piece) + len(self.symbol))
         self.other = max(self.symbol.values()) + 1
+        self._of_char = np.full(sys.maxunicode + 1, self.other, dtype=np.int32)
+        for char, symbol in self.symbol.items():
+            if len(char) == 1:
+                self._of_char[ord(char)] = symbol
         scores = {i: sp.get_score(i) for i in normal.values()}
         place = {s: k for k, s in enumerate(sorted(set(scores.values()), reverse=True))}
         self.pairs = {
@@ -78,7 +86,7 @@ class PieceModel:
         self._values = np.append(np.array(list(self.pairs.values()), dtype=np.int32)[order], [[NEVER, 0]], axis=0)
         stop = "" if any("\n" in p for p in normal) else "\n"
         self.cut = re.compile(f"{SPACE}*[^{SPACE}{stop}]+|{SPACE}+" + "|\n" * bool(stop)).findall
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, tuple[int, ...]] = {}
 
     def _look_up(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Agenda place and piece of symbol pairs; ``NEVER`` if they form no piece."""
@@ -149,15 +157,20 @@ class PieceModel:
         for s in strings:
             by_length.setdefault(len(s), []).append(s)
         for length, group in by_length.items():
-            symbols = [[self.symbol.get(c, self.other) for c in s] for s in group]
+            points = np.frombuffer("".join(group).encode("utf-32-le"), dtype=np.uint32)
+            symbols = self._of_char[points].reshape(-1, length)
             if length > SHARED_LENGTH:
-                merged = map(self._merge_long, symbols)
+                merged = np.array([self._merge_long(row) for row in symbols.tolist()])
             else:
-                merged = self._merge_shared(np.array(symbols, dtype=np.int32)).tolist()
-            self.known.update((s, self._ids(s, m)) for s, m in zip(group, merged))
+                merged = self._merge_shared(symbols)
+            end = np.cumsum((merged >= 0).sum(axis=1)).tolist()
+            ids = merged[merged >= 0].tolist()
+            self.known.update(zip(group, (tuple(ids[i:j]) for i, j in zip([0, *end], end))))
+            for row in np.flatnonzero((merged >= len(self.piece)).any(axis=1)).tolist():
+                self.known[group[row]] = tuple(self._ids(group[row], merged[row].tolist()))
         spaced = [s for s in strings if s[0] == SPACE and len(s) > 1]
         for s, ids in zip(spaced, self.library.encode([s[1:] for s in spaced], num_threads=1)):
-            if ids != self.known[s]:
+            if tuple(ids) != self.known[s]:
                 raise ValueError(f"the library encodes {s!r} as {ids}, the agenda as {self.known[s]}")
 
     def encode(self, texts: list[str | None]) -> list[list[int]]:
@@ -165,23 +178,17 @@ class PieceModel:
         cut = [self.cut(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        self.learn({s for strings in cut for s in strings if s not in self.known})
-        known, out = self.known, []
-        for strings in cut:
-            ids: list[int] = []
-            for s in strings:
-                ids += known[s]
-            out.append(ids)
-        return out
+        self.learn(set(chain.from_iterable(cut)) - self.known.keys())
+        ids_of = self.known.__getitem__
+        return [list(chain.from_iterable(map(ids_of, strings))) for strings in cut]
 
     def decode(self, ids: list[int]) -> str:
         """The text of ids: pieces joined, byte pieces read as UTF-8, the added space removed."""
-        text = self.text
-        if self.bytes.keys().isdisjoint(ids):
-            joined = "".join([text[i] for i in ids])
-        else:
-            raw = b"".join([bytes((self.bytes[i],)) if i in self.bytes else text[i].encode() for i in ids])
-            joined = raw.decode("utf-8", "replace")
+        joined = "".join(map(self.text.__getitem__, ids))
+        try:
+            joined.encode("utf-8")
+        except UnicodeEncodeError:
+            joined = joined.encode("utf-8", "surrogateescape").decode("utf-8", "replace")
         return joined[1:] if ids and self.piece[ids[0]].startswith(SPACE) else joined
 
 
@@ -203,15 +210,15 @@ def encoded(spark: SparkSession, text: Column, model: str) -> Column:
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         pieces = load_model(SparkFiles.get(name))
         for batch in batches:
-            texts, ids, at = batch.tolist(), [], 0
+            texts, at = batch.tolist(), 0
             while at < len(texts):
                 end, held = at, 0
                 while end < len(texts) and (end == at or held + len(texts[end] or "") <= BLOCK):
                     held += len(texts[end] or "")
                     end += 1
-                ids += map(np.int32, pieces.encode(texts[at:end]))
+                ids = pieces.encode(texts[at:end])
+                yield pd.DataFrame({"ids": [np.array(i, dtype=np.int32) for i in ids], "decoded": map(pieces.decode, ids)})
                 at = end
-            yield pd.DataFrame({"ids": ids, "decoded": [pieces.decode(i.tolist()) for i in ids]})
 
     return encode(text)
 
