@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.tables import read_table, stored
+from starmart.llm.tables import possibly_in, read_table, stored
 
 WINDOW = 5
 
@@ -153,4 +153,7 @@ def without_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", ite
     """Keep the documents that leak no benchmark item; texts are matched by their hash."""
     hashed = docs.withColumn("_key", F.sha2(text, 256))
     found = leaks(hashed, benchmark, "_key", text, item_text, item_text).select(F.col("key").alias("_key")).distinct()
-    return hashed.join(stored(found, "leaking-texts"), "_key", "left_anti").select(*docs.columns)
+    found = stored(found, "leaking-texts")
+    suspect = possibly_in(F.xxhash64("_key"), found.select(F.xxhash64("_key")))
+    checked = hashed.where(suspect).join(found, "_key", "left_anti")
+    return hashed.where(~suspect).unionByName(checked.select(*hashed.columns)).select(*docs.columns)

@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.tables import read_table, stored
+from starmart.llm.tables import possibly_in, read_table, stored
 
 LENGTH = 50
 GRAM = 20
@@ -277,7 +277,10 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     )
     spans = strings.repartition("anchor").sortWithinPartitions("anchor").mapInPandas(find_spans, "doc long, row long, start long, end long")
     found = spans.groupBy("doc", "row").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    joined = rows.join(stored(found, "repeated-spans"), ["doc", "row"], "left")
+    found = stored(found, "repeated-spans")
+    touched = possibly_in(F.xxhash64("doc", "row"), found.select(F.xxhash64("doc", "row")))
+    whole = rows.where(~touched).withColumn("spans", F.lit(None).cast(found.schema["spans"].dataType))
+    joined = whole.unionByName(rows.where(touched).join(found, ["doc", "row"], "left"))
     cut = joined.select("key", F.octet_length("text").cast("long").alias("n_bytes"), without_spans(F.col("text"), F.col("spans")).alias("c"))
     return cut.select(F.col("key").alias(key), "n_bytes", "c.kept", "c.n_removed", "c.n_spans")
 

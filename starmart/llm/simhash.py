@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from starmart.llm.graph import components
-from starmart.llm.tables import read_table, stored
+from starmart.llm.tables import possibly_in, read_table, stored
 
 SHINGLE_WORDS = 4
 SEED = 42
@@ -180,12 +180,17 @@ def one_of_each_group(docs: DataFrame, text: str = "text", key: str = "doc_id")
     """Keep the document with the smallest key of each group, once.
 
     Rows are matched by key and text hash, so keys may repeat or be null.  Only
-    rows that occur more than once are compared as a whole.
+    rows that may have to go are shuffled with their texts.
     """
     mark = F.struct(F.col(key).alias("k"), F.xxhash64(F.coalesce(text, F.lit(""))).alias("h"))
     marked = groups(docs.select(mark.alias("member"), fingerprints(text).alias("value")))
-    kept = marked.where(F.col("member") == F.col("component")).groupBy("member").agg(F.count("*").alias("_copies"))
+    marked = stored(marked.groupBy("member", "component").agg(F.count("*").alias("_copies")), "marked-documents")
+    is_first = F.col("member") == F.col("component")
+    troubled = marked.where(~is_first | (F.col("_copies") > 1)).select(F.xxhash64("member"))
     rows = docs.withColumn("_member", mark)
-    rows = rows.join(stored(kept, "kept-documents").withColumnRenamed("member", "_member"), "_member")
-    again = rows.where("_copies > 1").dropDuplicates(["_member"])
-    return rows.where("_copies = 1").unionByName(again).select(*docs.columns)
+    suspect = possibly_in(F.xxhash64("_member"), troubled)
+    kept = marked.where(is_first).select(F.col("member").alias("_member"), "_copies")
+    checked = rows.where(suspect).join(kept, "_member")
+    again = checked.where("_copies > 1").dropDuplicates(["_member"])
+    once = checked.where("_copies = 1").unionByName(again).select(*docs.columns)
+    return rows.where(~suspect).select(*docs.columns).unionByName(once)

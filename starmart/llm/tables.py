@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from starmart.sources.raw import work_dir
 
 #: ASCII white space; everything else belongs to a word.
 SPACE = r"[\x20\x09-\x0D]+"
 
+#: Size of the bit map that spares rows a shuffle.
+MAP_BITS = 1 << 22
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table ``name`` in ``folder``, on any file system Spark reads."""
@@ -39,3 +45,22 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     path = work_dir(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def possibly_in(value: Column, hashes: DataFrame) -> Column:
+    """Whether the single column of ``hashes`` may hold a 64-bit hash.
+
+    Never wrongly false.  Rows that it rules out need no join, so their texts need
+    no shuffle.  Its bit map has a fixed size, whatever the number of hashes.
+    """
+    bit = F.col(hashes.columns[0]).bitwiseAND(F.lit(MAP_BITS - 1)).alias("bit")
+    held = np.zeros(MAP_BITS, dtype=bool)
+    held[hashes.select(bit).distinct().toPandas()["bit"].to_numpy(dtype=np.int64)] = True
+    packed = np.packbits(held, bitorder="little")
+
+    @F.pandas_udf(BooleanType())
+    def look_up(values: pd.Series) -> pd.Series:
+        at = values.to_numpy(dtype=np.int64) & (MAP_BITS - 1)
+        return pd.Series((packed[at >> 3] >> (at & 7)) & 1 == 1)
+
+    return look_up(value)
