@@ -17,7 +17,9 @@ from pyspark.sql import types as T
 from starmart.plans import quality, sessions, subscriptions
 from starmart.functions.columns import local_timestamp
 from starmart.plans.warehouse import STAR_TABLES, Warehouse, build_fact_payments
-from starmart.sources.raw import RAW_TABLES, clean_play_sessions, csv_scan, csv_sink, parquet_sink, read_raw, work_dir
+from starmart.sources.raw import (
+    RAW_TABLES, clean_play_sessions, csv_scan, csv_sink, empty_if_present, parquet_sink, read_raw, work_dir,
+)
 
 # Facts are read mostly by start period; their files are clustered on it.
 CLUSTER_BY = {"fact_play_session": "start_datetime", "fact_subscription": "start_date", "fact_payments": "start_date"}
@@ -31,12 +33,16 @@ PUBLISH_SCHEMA = T.StructType([
 
 def publish_table(spark: SparkSession, df: DataFrame, output_dir: str, name: str,
                   count_csv: bool = True) -> tuple[DataFrame, int, int | None] | None:
-    """Write ``df`` as Parquet and headed CSV; ``None`` (nothing written) if empty.
+    """Write ``df`` as Parquet and headed CSV; ``None`` if empty.
+
+    An earlier output of a table that is now empty is emptied too.
 
     Returns the Parquet read-back and the row counts read back from each copy
     (the CSV count only with ``count_csv``; Parquet counts come from footers).
     """
     if df is None or df.isEmpty():
+        empty_if_present(spark, f"{output_dir}/parquet/{name}", "parquet")
+        empty_if_present(spark, f"{output_dir}/csv/{name}", "csv")
         return None
     if name in CLUSTER_BY and CLUSTER_BY[name] in df.columns:
         # rows of each file ordered by start, so row-group statistics let
@@ -125,6 +131,9 @@ def write_insights(spark: SparkSession, published: dict[str, DataFrame], output_
     order = [f"sessions_by_channel_{year}", f"monthly_sessions_{year}", f"monthly_sessions_forecast_{year + 1}",
              f"plan_mix_and_revenue_{year}", f"monthly_revenue_{year}", f"monthly_revenue_forecast_{year + 1}"]
     names = [n for n in order if n in tasks]
+    for n in order:
+        if n not in tasks:
+            empty_if_present(spark, f"{output_dir}/insights/{n}", "csv")
     with ThreadPoolExecutor(max_workers=max(1, len(names))) as pool:
         list(pool.map(lambda n: _small_csv(tasks[n], f"{output_dir}/insights/{n}"), names))
     return {n: tasks[n] for n in names}

@@ -28,10 +28,8 @@ RAW_TABLES = (
     "user_play_session",
 )
 
-# Declared layout of each raw export.  Reading with a declared schema skips
-# the footer-reading job that schema inference runs on every read and keeps
-# column types stable across files; ``infer=True`` reads exports whose
-# columns differ (other names are then resolved by the builders).
+# Usual layout of each raw export.  Stored columns decide what is read; this
+# gives the types of exports that arrive as CSV text.
 RAW_SCHEMAS = {
     "channel_code": "play_session_channel_code string, english_description string, french_description string",
     "status_code": "play_session_status_code string, english_description string, french_description string",
@@ -57,28 +55,35 @@ def table_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_raw(spark: SparkSession, source_dir: str, name: str, with_order: bool = False,
-             infer: bool = False) -> DataFrame | None:
-    """Read one raw Parquet table, or ``None`` when it is missing.
+def read_raw(spark: SparkSession, source_dir: str, name: str, with_order: bool = False) -> DataFrame | None:
+    """Read one raw table with its stored columns, or ``None`` when it is missing.
 
-    The table's declared schema is used unless ``infer`` is set.
-    ``with_order`` adds ``_src_order``, a struct of file path and row index
+    The table is ``<name>.parquet``, else headed CSV in ``<name>.csv``.
+    ``with_order`` adds ``_src_order``, a struct of file path and row number
     that sorts rows in stored order.
     """
-    path = table_path(source_dir, name)
-    reader = spark.read if infer or name not in RAW_SCHEMAS else spark.read.schema(RAW_SCHEMAS[name])
+    row = F.col("_metadata.row_index")
+    df = _if_present(lambda: spark.read.parquet(table_path(source_dir, name)))
+    if df is None:
+        df = _if_present(lambda: csv_scan(spark, f"{source_dir.rstrip('/')}/{name}.csv"))
+        row = F.monotonically_increasing_id()
+        if df is None:
+            return None
+        whole = {f.split()[0] for f in RAW_SCHEMAS.get(name, "").split(", ") if f.endswith(" bigint")}
+        numbers = {c: F.expr(f"try_cast(`{c}` as bigint)") for c in df.columns if normalized_name(c) in whole}
+        df = df.withColumns(numbers) if numbers else df
+    if with_order:
+        df = df.withColumn(ORDER_COL, F.struct(F.col("_metadata.file_path").alias("file"), row.alias("row")))
+    return df
+
+
+def _if_present(read: Callable[[], DataFrame]) -> DataFrame | None:
     try:
-        df = reader.parquet(path)
+        return read()
     except AnalysisException as e:
         if "PATH_NOT_FOUND" in str(e) or "Path does not exist" in str(e):
             return None
         raise
-    if with_order:
-        df = df.withColumn(
-            ORDER_COL,
-            F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")),
-        )
-    return df
 
 
 def normalized_name(name: str) -> str:
@@ -185,12 +190,11 @@ CLEANERS = {
 ORDERED_TABLES = ("channel_code", "status_code", "plan_payment_frequency", "subscription_plan")
 
 
-def load_sources(spark: SparkSession, source_dir: str, tables: tuple[str, ...] = RAW_TABLES,
-                 infer: bool = False) -> dict[str, DataFrame]:
+def load_sources(spark: SparkSession, source_dir: str, tables: tuple[str, ...] = RAW_TABLES) -> dict[str, DataFrame]:
     """Read and clean every raw table present; missing tables are skipped."""
     out = {}
     for name in tables:
-        raw = read_raw(spark, source_dir, name, with_order=name in ORDERED_TABLES, infer=infer)
+        raw = read_raw(spark, source_dir, name, with_order=name in ORDERED_TABLES)
         if raw is not None:
             out[name] = CLEANERS[name](raw)
     return out
@@ -252,3 +256,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if not d:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
     return d
+
+
+def empty_if_present(spark: SparkSession, path: str, kind: str) -> None:
+    """Overwrite an earlier output with an empty table, so no stale rows stay.
+
+    ``kind`` is ``parquet`` or ``csv``; nothing is written where no output is.
+    """
+    old = _if_present(lambda: spark.read.option("header", True).format(kind).load(path))
+    if old is not None and old.columns:
+        spark.createDataFrame([], old.schema).write.option("header", True).format(kind).mode("overwrite").save(path)

@@ -1,7 +1,7 @@
 """The full job with optional inputs missing: only dependent tables switch off."""
 
-import os
 import shutil
+import tempfile
 
 import pytest
 
@@ -13,11 +13,10 @@ ALL = ["channel_code", "status_code", "plan_payment_frequency", "subscription_pl
 
 
 def _subset(data_dir, scratch, missing):
-    folder = f"{scratch}/missing-{'-'.join(missing)}"
-    os.makedirs(folder, exist_ok=True)
+    folder = tempfile.mkdtemp(prefix="missing-", dir=scratch)
     for t in ALL:
         if t not in missing:
-            shutil.copy(f"{data_dir}/sf0.001/{t}.parquet", f"{folder}/{t}.parquet")
+            shutil.copyfile(f"{data_dir}/sf0.001/{t}.parquet", f"{folder}/{t}.parquet")
     return folder
 
 
