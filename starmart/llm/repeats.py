@@ -8,7 +8,8 @@ grams in it.  Equal windows have equal anchors, so windows around one anchor mee
 in one shard, as one string.  Anchors of a single document are dropped first.  A
 shard sorts the suffixes of its distinct strings by induced sorting: classify
 them, sort the leftmost-smaller ones, and induce the rest in linear passes.
-Common prefixes of neighbours then tell which windows are equal.
+Common prefixes of neighbours then tell which windows are equal.  Equal texts are
+merged before that: only their first document is cut into strings.
 
 Defined cases: a null text is empty; a null id comes after all others; rows that
 repeat an id never remove each other's bytes; texts below 50 bytes stay whole; an
@@ -24,7 +25,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.tables import possibly_in, read_table, stored
+from starmart.llm.tables import read_table
 
 LENGTH = 50
 GRAM = 20
@@ -35,6 +36,9 @@ SHARD_ROWS = 100_000
 
 LAST = np.iinfo(np.int64).max
 
+#: Documents without an id are numbered from here by their text, and count as one.
+NO_ID = LAST - (1 << 40) + 1
+
 
 def words_at(data: np.ndarray, at: np.ndarray) -> np.ndarray:
     """The eight bytes from each position as one number that sorts like the bytes."""
@@ -201,14 +205,15 @@ def shard_spans(rows: pd.DataFrame) -> pd.DataFrame:
     """Removed byte ranges of the strings of whole anchors."""
     string, distinct = pd.factorize(rows["data"])
     doc, row, at = (rows[c].to_numpy() for c in ("doc", "row", "at"))
+    rank = np.minimum(doc, NO_ID)
     first = np.full(len(distinct), LAST)
-    np.minimum.at(first, string, doc)
+    np.minimum.at(first, string, rank)
     anchor = np.empty(len(distinct), dtype=np.int64)
     anchor[string] = rows["anchor"].to_numpy()
     _, group, size = np.unique(anchor, return_inverse=True, return_counts=True)
     alone = size[group] == 1
     length = np.array([len(d) for d in distinct])
-    whole = alone[string] & (doc > first[string])
+    whole = alone[string] & (rank > first[string])
     out = [(doc[whole], row[whole], at[whole], at[whole] + length[string[whole]])]
     mixed = np.flatnonzero(~alone)
     if len(mixed):
@@ -216,7 +221,7 @@ def shard_spans(rows: pd.DataFrame) -> pd.DataFrame:
         number[mixed] = np.arange(len(mixed))
         firsts = first_documents([distinct[i] for i in mixed], first[mixed])
         for i in np.flatnonzero(~alone[string]).tolist():
-            gone = np.flatnonzero(firsts[number[string[i]]] < doc[i])
+            gone = np.flatnonzero(firsts[number[string[i]]] < rank[i])
             if len(gone):
                 edge = np.flatnonzero(np.diff(gone) > 1)
                 begin, end = gone[np.r_[0, edge + 1]], gone[np.r_[edge, len(gone) - 1]] + LENGTH
@@ -264,23 +269,30 @@ def without_spans(text: Column, spans: Column) -> Column:
 
 
 def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Every document's ``(key, n_bytes, kept, n_removed, n_spans)`` after removing repeats."""
+    """Every document's ``(key, n_bytes, kept, n_removed, n_spans)`` after removing repeats.
+
+    All joins match the same rows by document, so Spark shuffles the texts once.
+    """
+    body = F.coalesce(text, F.lit(""))
+    unnamed = F.xxhash64(body).bitwiseAND(F.lit(LAST - NO_ID)) + F.lit(NO_ID)
     rows = docs.select(
-        F.col(key).alias("key"), F.coalesce(F.col(key).cast("long"), F.lit(LAST)).alias("doc"),
-        F.xxhash64(text).alias("row"), F.coalesce(text, F.lit("")).alias("text"),
+        F.col(key).alias("key"), F.coalesce(F.col(key).cast("long"), unnamed).alias("doc"),
+        F.xxhash64(body).alias("row"), body.alias("text"),
     )
+    firsts = rows.groupBy(F.sha2("text", 256), "row").agg(F.min("doc").alias("doc"))
+    firsts = firsts.groupBy("doc").agg(F.collect_set("row").alias("new"))
     anchors = rows.select("doc", "text").mapInPandas(find_anchors, "anchor long, doc long")
     dealt = anchors.repartition("anchor").sortWithinPartitions("anchor", "doc").mapInPandas(keep_shared, "anchor long, doc long")
-    shared = stored(dealt.groupBy("doc").agg(F.collect_set("anchor").alias("anchors")), "shared-anchors")
-    strings = rows.drop("key").join(shared, "doc").distinct().mapInPandas(
-        cut_strings, "anchor long, doc long, row long, at long, data binary"
-    )
+    shared = dealt.groupBy("doc").agg(F.collect_set("anchor").alias("anchors"))
+    fresh = rows.join(firsts.join(shared, "doc"), "doc").where(F.array_contains("new", F.col("row"))).drop("new")
+    strings = fresh.mapInPandas(cut_strings, "anchor long, doc long, row long, at long, data binary")
     spans = strings.repartition("anchor").sortWithinPartitions("anchor").mapInPandas(find_spans, "doc long, row long, start long, end long")
-    found = spans.groupBy("doc", "row").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    found = stored(found, "repeated-spans")
-    touched = possibly_in(F.xxhash64("doc", "row"), found.select(F.xxhash64("doc", "row")))
-    whole = rows.where(~touched).withColumn("spans", F.lit(None).cast(found.schema["spans"].dataType))
-    joined = whole.unionByName(rows.where(touched).join(found, ["doc", "row"], "left"))
+    found = spans.groupBy("doc").agg(F.collect_set(F.struct("row", "start", "end")).alias("spans"))
+    size = F.octet_length("text").cast("long")
+    copied = ~F.coalesce(F.array_contains("new", F.col("row")), F.lit(False)) & (size >= LENGTH)
+    every = F.array(F.struct("row", F.lit(0).cast("long").alias("start"), size.alias("end")))
+    own = F.when(copied, every).otherwise(F.filter("spans", lambda s: s["row"] == F.col("row")))
+    joined = rows.join(firsts, "doc", "left").join(found, "doc", "left").withColumn("spans", own)
     cut = joined.select("key", F.octet_length("text").cast("long").alias("n_bytes"), without_spans(F.col("text"), F.col("spans")).alias("c"))
     return cut.select(F.col("key").alias(key), "n_bytes", "c.kept", "c.n_removed", "c.n_spans")
 
