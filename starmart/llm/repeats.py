@@ -28,7 +28,10 @@ from pyspark.sql import functions as F
 from starmart.llm.tables import read_table
 
 LENGTH = 50
-GRAM = 20
+GRAM = 16
+
+#: Bits kept of an anchor's hash; the zero byte makes shuffled rows smaller.
+ANCHOR = np.uint64(0xFFFFFFFFFFFFFF00)
 
 #: Bytes hashed at a time, and rows after which a shard is sorted.
 BLOCK = 1 << 20
@@ -65,7 +68,7 @@ def anchor_runs(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         span *= 2
     h = np.minimum(h[: len(h) - (wide - span)], h[wide - span :])
     first = np.flatnonzero(np.r_[True, h[1:] != h[:-1]])
-    return h[first].view(np.int64), first, np.r_[first[1:], len(h)] - 1
+    return (h[first] & ANCHOR).view(np.int64), first, np.r_[first[1:], len(h)] - 1
 
 
 def blocks_of(text: str | None) -> Iterator[tuple[int, np.ndarray]]:
@@ -280,18 +283,19 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         F.xxhash64(body).alias("row"), body.alias("text"),
     )
     firsts = rows.groupBy(F.sha2("text", 256), "row").agg(F.min("doc").alias("doc"))
-    firsts = firsts.groupBy("doc").agg(F.collect_set("row").alias("new"))
-    anchors = rows.select("doc", "text").mapInPandas(find_anchors, "anchor long, doc long")
+    firsts = firsts.groupBy("doc").agg(F.sort_array(F.collect_set("row")).alias("new"))
+    number = F.array_position("new", F.col("row"))
+    fresh = rows.join(firsts, "doc").where(number > 0).withColumn("row", number).drop("new")
+    anchors = fresh.mapInPandas(find_anchors, "anchor long, doc long")
     dealt = anchors.repartition("anchor").sortWithinPartitions("anchor", "doc").mapInPandas(keep_shared, "anchor long, doc long")
     shared = dealt.groupBy("doc").agg(F.collect_set("anchor").alias("anchors"))
-    fresh = rows.join(firsts.join(shared, "doc"), "doc").where(F.array_contains("new", F.col("row"))).drop("new")
-    strings = fresh.mapInPandas(cut_strings, "anchor long, doc long, row long, at long, data binary")
+    strings = fresh.join(shared, "doc").mapInPandas(cut_strings, "anchor long, doc long, row long, at long, data binary")
     spans = strings.repartition("anchor").sortWithinPartitions("anchor").mapInPandas(find_spans, "doc long, row long, start long, end long")
     found = spans.groupBy("doc").agg(F.collect_set(F.struct("row", "start", "end")).alias("spans"))
     size = F.octet_length("text").cast("long")
-    copied = ~F.coalesce(F.array_contains("new", F.col("row")), F.lit(False)) & (size >= LENGTH)
-    every = F.array(F.struct("row", F.lit(0).cast("long").alias("start"), size.alias("end")))
-    own = F.when(copied, every).otherwise(F.filter("spans", lambda s: s["row"] == F.col("row")))
+    copied = (F.coalesce(number, F.lit(0)) == 0) & (size >= LENGTH)
+    every = F.array(F.struct(F.lit(0).cast("long").alias("row"), F.lit(0).cast("long").alias("start"), size.alias("end")))
+    own = F.when(copied, every).otherwise(F.filter("spans", lambda s: s["row"] == number))
     joined = rows.join(firsts, "doc", "left").join(found, "doc", "left").withColumn("spans", own)
     cut = joined.select("key", F.octet_length("text").cast("long").alias("n_bytes"), without_spans(F.col("text"), F.col("spans")).alias("c"))
     return cut.select(F.col("key").alias(key), "n_bytes", "c.kept", "c.n_removed", "c.n_spans")
