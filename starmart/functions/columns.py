@@ -172,8 +172,7 @@ def minutes_between(start: Column | str, end: Column | str) -> Column:
 def month_label(c: Column | str) -> Column:
     """The ``yyyy-MM`` month of a date or timestamp, from its calendar fields
     (so no session time zone enters)."""
-    c = _col(c)
-    return F.format_string("%04d-%02d", F.year(c), F.month(c))
+    return F.substring(_col(c).cast("date").cast("string"), 1, 7)
 
 
 def year_range(c: Column | str, year: int, timestamp: bool = True) -> Column:

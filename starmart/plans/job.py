@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.plans import quality, sessions, subscriptions
-from starmart.functions.columns import local_timestamp
+from starmart.functions.columns import local_timestamp, null_tokens_to_null, plain_date
 from starmart.plans.warehouse import STAR_TABLES, Warehouse, build_fact_payments
 from starmart.sources.raw import (
     RAW_TABLES, clean_play_sessions, csv_scan, csv_sink, empty_if_present, parquet_sink, read_raw, work_dir,
@@ -259,29 +259,33 @@ def etl_run_summary(spark: SparkSession, source_dir: str, output_dir: str | None
 def quarantine_bad_sessions(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Flag untrusted session rows with every reason, writing both sides.
 
-    One pass writes all rows partitioned by ``quarantined``: the ``true``
-    folder is the quarantine table and the ``false`` folder the clean
-    session table.  Returns the quarantine table read back.
+    Every row lands in one of two tables: ``quarantined_sessions`` or
+    ``clean_sessions``.  Returns the quarantine table read back.
     """
     out = output_dir or work_dir(spark, "quarantine")
     wh = Warehouse(spark, source_dir)
     raw = read_raw(spark, source_dir, "user_play_session")
     checked = check_sessions(raw, wh.dim_channel, wh.dim_status)
-    parquet_sink(checked, f"{out}/checked_sessions", partition_by=("quarantined",))
-    return read_quarantine(spark, f"{out}/checked_sessions")
+    for name, rows in split_sessions(checked).items():
+        parquet_sink(rows, f"{out}/{name}")
+    return spark.read.parquet(f"{out}/quarantined_sessions")
 
 
 def check_sessions(raw: DataFrame, dim_channel: DataFrame | None, dim_status: DataFrame | None) -> DataFrame:
-    """Cleaned sessions with the raw start text, ``reasons`` and ``quarantined``."""
+    """Cleaned sessions with the raw start text and ``reasons``."""
     cleaned = clean_play_sessions(raw, keep_raw=("start_datetime",))
     # the raw start text is kept as given, null tokens included
-    flagged = quality.quarantine_reasons(cleaned, dim_channel, dim_status)
-    return flagged.withColumn("quarantined", F.size("reasons") > 0)
+    return quality.quarantine_reasons(cleaned, dim_channel, dim_status)
 
 
-def read_quarantine(spark: SparkSession, checked_path: str) -> DataFrame:
-    q = spark.read.parquet(checked_path).where(F.col("quarantined").cast("boolean"))
-    return q.select("play_session_id", F.col("start_datetime_raw").alias("start_datetime"), "reasons")
+def split_sessions(checked: DataFrame) -> dict[str, DataFrame]:
+    """Checked sessions as the quarantine table and the clean session table."""
+    bad = checked.where(F.size("reasons") > 0)
+    return {
+        "quarantined_sessions": bad.select(
+            "play_session_id", F.col("start_datetime_raw").alias("start_datetime"), "reasons"),
+        "clean_sessions": checked.where(F.size("reasons") == 0).drop("start_datetime_raw", "reasons"),
+    }
 
 
 def csv_export_reload(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -312,16 +316,25 @@ def read_inferred_csv(spark: SparkSession, path: str) -> DataFrame:
 
     Columns inferred as timestamps are re-read as text and parsed on the
     local wall clock (``timestamp_ntz``, any offset dropped), so inference
-    never moves a time into another day or year.
+    never moves a time into another day or year.  A text column in which most
+    values are dates or times becomes one too; its other values become null.
     """
     inferred = csv_scan(spark, path, infer_types=True).schema
     times = [f.name for f in inferred.fields if f.dataType.typeName() in ("timestamp", "timestamp_ntz")]
-    if not times:
-        return csv_scan(spark, path, infer_types=True)
+    texts = [f.name for f in inferred.fields if f.dataType.typeName() == "string"]
     as_text = T.StructType([T.StructField(f.name, T.StringType()) if f.name in times else f for f in inferred.fields])
     df = spark.read.schema(as_text).option("header", True).option("escape", '"').option("multiLine", True) \
         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
-    return df.withColumns({c: local_timestamp(c) for c in times})
+    parsed = {c: local_timestamp(c) for c in times}
+    if texts:
+        given = [F.count(null_tokens_to_null(c)) for c in texts]
+        found = [F.count(parse(c)) for parse in (local_timestamp, plain_date) for c in texts]
+        counts = df.agg(F.array(*given).alias("given"), F.array(*found).alias("found")).first()
+        for c, n, n_times, n_dates in zip(texts, counts["given"], counts["found"], counts["found"][len(texts):]):
+            if 2 * (n_times + n_dates) > n:
+                whole_day = F.coalesce(local_timestamp(c), plain_date(c).cast("timestamp_ntz"))
+                parsed[c] = whole_day if n_times else plain_date(c)
+    return df.withColumns(parsed) if parsed else df
 
 
 def inferred_csv_ingest(spark: SparkSession, csv_root: str, tables: tuple[str, ...] = (

@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 
 from starmart.functions import columns as C
 from starmart.operators.lookups import last_wins_table
-from starmart.plans.job import check_sessions
+from starmart.plans.job import check_sessions, split_sessions
 from starmart.plans.sessions import with_channel_name
 from starmart.plans.warehouse import Warehouse, build_fact_play_session
 from starmart.sources.raw import ORDER_COL, RAW_SCHEMAS, clean_play_sessions, clean_subscriptions
@@ -197,17 +197,16 @@ def stream_monthly_revenue(spark: SparkSession, landing: str, codes_dir: str, ou
 def stream_quarantine_bad_sessions(spark: SparkSession, landing: str, codes_dir: str, output_dir: str) -> DataFrame:
     """Route each arriving row to the quarantine or the clean session table.
 
-    One exactly-once file sink partitioned by ``quarantined``: the ``true``
-    folder is the quarantine table, the ``false`` folder the clean sessions.
+    Each table has its own exactly-once file sink and its own progress.
     Returns the quarantine table.
     """
     wh = Warehouse(spark, codes_dir)
     checked = check_sessions(read_landing(spark, landing, "user_play_session"), wh.dim_channel, wh.dim_status)
-    path = f"{output_dir}/checked_sessions"
-    run_available(checked.writeStream.format("parquet").option("path", path).partitionBy("quarantined")
-                  .outputMode("append"), f"{output_dir}/_checkpoints/checked_sessions")
-    q = read_output(spark, path, checked.schema).where(F.col("quarantined").cast("boolean"))
-    return q.select("play_session_id", F.col("start_datetime_raw").alias("start_datetime"), "reasons")
+    tables = split_sessions(checked)
+    for name, rows in tables.items():
+        run_available(rows.writeStream.format("parquet").option("path", f"{output_dir}/{name}").outputMode("append"),
+                      f"{output_dir}/_checkpoints/{name}")
+    return read_output(spark, f"{output_dir}/quarantined_sessions", tables["quarantined_sessions"].schema)
 
 
 # --- bounded-state windows -------------------------------------------------------
@@ -218,9 +217,12 @@ def hourly_sessions_stream(raw: DataFrame, lateness: str = "1 day") -> DataFrame
     An hour is final once the watermark passes its end; rows older than the
     watermark are dropped, and state for finished hours is released, so
     state stays bounded.  Copies within the lateness allowance count once.
+    A start more than a day after its arrival is an error and is left out, so
+    it cannot move the watermark past the sessions that follow.
     """
     s = clean_play_sessions(raw).where(F.col("start_datetime").isNotNull())
     s = s.withColumn("event_time", wall_clock_instant("start_datetime"))
+    s = s.where(F.col("event_time") <= F.current_timestamp() + F.expr("interval 1 day"))
     s = s.withWatermark("event_time", lateness).dropDuplicatesWithinWatermark(["play_session_id"])
     counts = s.groupBy(F.window("event_time", "1 hour").alias("w")).agg(F.count("*").alias("sessions"))
     return counts.select(

@@ -60,7 +60,7 @@ def test_quarantine_stream_routes_each_row(spark, data_dir, scratch):
     assert reasons[3] == ["no_start", "no_end", "unknown_channel", "unknown_status", "no_user"]
     assert reasons[4] == ["end_before_start"]
     assert 1 not in reasons
-    total = spark.read.parquet(f"{scratch}/quarantine/checked_sessions").count()
+    total = q.count() + spark.read.parquet(f"{scratch}/quarantine/clean_sessions").count()
     assert total == sum(len(b) for b in BATCHES)
 
 
@@ -96,6 +96,9 @@ def test_hourly_stream_drops_rows_later_than_the_allowance(spark, scratch):
         [row(3, "2024-03-01T09:00:00.000-06:00"),      # nine days behind the watermark: dropped
          row(4, "2024-03-10T10:45:00.000-06:00")],     # within the allowance: counted
         [row(5, "2024-03-14T08:00:00.000-06:00")],     # moves the watermark past 10 March
+        [row(6, "2199-01-01T00:00:00.000-06:00")],     # not yet possible: must not move the watermark
+        [row(7, "2024-03-14T08:30:00.000-06:00")],
+        [row(8, "2024-03-18T08:00:00.000-06:00")],
     ]
     landing, out = f"{scratch}/late/landing", f"{scratch}/late"
     for rows in arrivals:
@@ -105,3 +108,4 @@ def test_hourly_stream_drops_rows_later_than_the_allowance(spark, scratch):
     assert got.get(dt.datetime(2024, 3, 10, 10, 0)) == 2
     assert got.get(dt.datetime(2024, 3, 10, 11, 0)) == 1
     assert dt.datetime(2024, 3, 1, 9, 0) not in got
+    assert got.get(dt.datetime(2024, 3, 14, 8, 0)) == 2

@@ -113,8 +113,9 @@ def test_quarantine_splits_every_row_once(spark, data_dir, scratch):
     sf = f"{data_dir}/odd"
     q = job.quarantine_bad_sessions(spark, sf, out)
     total = spark.read.parquet(f"{sf}/user_play_session.parquet").count()
-    clean = spark.read.parquet(f"{out}/checked_sessions").where(~F.col("quarantined").cast("boolean")).count()
-    assert q.count() + clean == total
+    clean = spark.read.parquet(f"{out}/clean_sessions")
+    assert q.count() + clean.count() == total
+    assert not {"reasons", "start_datetime_raw"} & set(clean.columns)
     assert q.where(F.size("reasons") == 0).count() == 0
     raw_junk = q.where(F.col("start_datetime") == "N/A").count()
     assert raw_junk > 0
@@ -126,6 +127,17 @@ def test_csv_export_reload_has_no_mismatch(spark, data_dir, scratch):
     assert all(r.mismatches == 0 for r in rows)
 
 
+def test_inferred_csv_dates_survive_junk(spark, scratch):
+    rows = [("2024-01-05T10:00:00.000-06:00", "2024-01-05", "a"), ("N/A", "unknown", "2024-01-05"),
+            ("2024-01-06T11:00:00.000-06:00", "2024-01-06", "b"), ("soon", "2024-02-30", "c"),
+            ("2024-01-07T12:00:00.000-06:00", "2024-01-07", "d")]
+    path = f"{scratch}/inferred-junk"
+    spark.createDataFrame(rows, "at string, day string, note string").write.option("header", True).csv(path)
+    back = job.read_inferred_csv(spark, path)
+    assert dict(back.dtypes) == {"at": "timestamp_ntz", "day": "date", "note": "string"}
+    assert back.agg(F.count("at"), F.count("day"), F.count("note")).first()[:] == (3, 3, 5)
+
+
 def test_inferred_csv_keeps_wall_clock_times(spark, scratch):
     from starmart.sources.raw import csv_sink
 
