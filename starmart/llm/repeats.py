@@ -102,24 +102,29 @@ def keep_shared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             held = rows.iloc[-1:].assign(sent=bool(keep[-1]) or (held is not None and len(rows) == 1 and held["sent"].iloc[0]))
 
 
+def string_rows(parts: list[tuple], data: list[bytes]) -> pd.DataFrame:
+    """Strings with their anchors, documents, rows and positions."""
+    return pd.DataFrame(dict(zip(("anchor", "doc", "row", "at"), map(np.concatenate, zip(*parts))))).assign(data=data)
+
+
 def cut_strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The string around every shared anchor of a document."""
     for batch in batches:
-        out: dict[str, list] = {c: [] for c in ("anchor", "doc", "row", "at", "data")}
+        parts, data = [], []
         for text, doc, row, anchors in zip(batch["text"], batch["doc"], batch["row"], batch["anchors"]):
             wanted = np.sort(anchors)
-            for at, data in blocks_of(text):
-                anchor, first, last = anchor_runs(data)
+            for at, block in blocks_of(text):
+                anchor, first, last = anchor_runs(block)
                 place = np.minimum(np.searchsorted(wanted, anchor), len(wanted) - 1)
-                raw = data.tobytes()
-                for i in np.flatnonzero(wanted[place] == anchor).tolist():
-                    for column, value in zip(out.values(), (anchor[i], doc, row, at + first[i], raw[first[i] : last[i] + LENGTH])):
-                        column.append(value)
-            if len(out["doc"]) >= 50_000:
-                yield pd.DataFrame(out)
-                out = {c: [] for c in out}
-        if out["doc"]:
-            yield pd.DataFrame(out)
+                hits = np.flatnonzero(wanted[place] == anchor)
+                begin, end, raw = first[hits], last[hits] + LENGTH, block.tobytes()
+                parts.append((anchor[hits], np.full(len(hits), doc), np.full(len(hits), row), at + begin))
+                data.extend(raw[i:j] for i, j in zip(begin.tolist(), end.tolist()))
+            if len(data) >= 50_000:
+                yield string_rows(parts, data)
+                parts, data = [], []
+        if data:
+            yield string_rows(parts, data)
 
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
@@ -177,8 +182,8 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     return array
 
 
-def first_documents(strings: list[bytes], first: np.ndarray) -> list[np.ndarray]:
-    """For each window of each string, the smallest document with an equal window.
+def first_documents(strings: list[bytes], first: np.ndarray) -> np.ndarray:
+    """For each window, string after string, the smallest document with an equal window.
 
     ``first`` has the smallest document of each string.
     """
@@ -201,7 +206,7 @@ def first_documents(strings: list[bytes], first: np.ndarray) -> list[np.ndarray]
     heads = np.flatnonzero(~prefix)
     least = np.minimum.reduceat(doc[order], heads)
     doc[order] = np.repeat(least, np.diff(np.r_[heads, len(order)]))
-    return [doc[b : b + w] for b, w in zip(begin.tolist(), windows.tolist())]
+    return doc[place]
 
 
 def shard_spans(rows: pd.DataFrame) -> pd.DataFrame:
@@ -220,15 +225,19 @@ def shard_spans(rows: pd.DataFrame) -> pd.DataFrame:
     out = [(doc[whole], row[whole], at[whole], at[whole] + length[string[whole]])]
     mixed = np.flatnonzero(~alone)
     if len(mixed):
-        number = np.full(len(distinct), -1)
-        number[mixed] = np.arange(len(mixed))
+        windows = length - LENGTH + 1
+        offset = np.zeros(len(distinct), dtype=np.int64)
+        offset[mixed] = np.cumsum(windows[mixed]) - windows[mixed]
         firsts = first_documents([distinct[i] for i in mixed], first[mixed])
-        for i in np.flatnonzero(~alone[string]).tolist():
-            gone = np.flatnonzero(firsts[number[string[i]]] < rank[i])
-            if len(gone):
-                edge = np.flatnonzero(np.diff(gone) > 1)
-                begin, end = gone[np.r_[0, edge + 1]], gone[np.r_[edge, len(gone) - 1]] + LENGTH
-                out.append((np.full(len(begin), doc[i]), np.full(len(begin), row[i]), at[i] + begin, at[i] + end))
+        rest = np.flatnonzero(~alone[string])
+        for part in np.array_split(rest, len(rest) // SHARD_ROWS + 1):
+            n = windows[string[part]]
+            nth = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+            gone = firsts[np.repeat(offset[string[part]], n) + nth] < np.repeat(rank[part], n)
+            joined = gone[1:] & gone[:-1] & (nth[1:] > 0)
+            begin, last = np.flatnonzero(gone & ~np.r_[False, joined]), np.flatnonzero(gone & ~np.r_[joined, False])
+            of = np.repeat(part, n)[begin]
+            out.append((doc[of], row[of], at[of] + nth[begin], at[of] + nth[last] + LENGTH))
     return pd.DataFrame(dict(zip(("doc", "row", "start", "end"), map(np.concatenate, zip(*out)))))
 
 
