@@ -63,3 +63,17 @@ def test_long_texts_in_blocks(monkeypatch):
     whole = set(np.concatenate([repeats.anchor_runs(b)[0] for _, b in repeats.blocks_of(text)]).tolist())
     monkeypatch.setattr(repeats, "BLOCK", 77)
     assert {a for part in repeats.find_anchors([pd.DataFrame({"doc": [1], "text": [text]})]) for a in part["anchor"]} == whole
+
+
+def test_rows_of_a_shard_in_parts(monkeypatch):
+    import pandas as pd
+
+    rows = [(i, t or "") for i, (_, t) in enumerate(made_up_rows(5))]
+    anchors = [np.unique(np.concatenate([repeats.anchor_runs(b)[0] for _, b in repeats.blocks_of(t)])) for _, t in rows]
+    docs = pd.DataFrame({"text": [t for _, t in rows], "doc": [i for i, _ in rows], "row": 1, "anchors": anchors})
+    strings = pd.concat(repeats.cut_strings([docs[docs["anchors"].map(len) > 0]])).sort_values("anchor", kind="stable")
+    whole = repeats.shard_spans(strings)
+    monkeypatch.setattr(repeats, "SHARD_ROWS", 7)
+    parts = repeats.shard_spans(strings)
+    assert len(whole) > 50
+    pd.testing.assert_frame_equal(whole, parts)
