@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 
 from starmart.operators.keys import global_positions
 
+#: Most groups whose bounds are broadcast; a row has a key and a few numbers.
+BROADCAST_GROUPS = 100_000
+
 
 def nearest_rank_percentiles(df: DataFrame, group: Sequence[str], value: str,
                              percents: dict[str, int], count_col: str = "n") -> DataFrame:
@@ -24,9 +27,9 @@ def nearest_rank_percentiles(df: DataFrame, group: Sequence[str], value: str,
     ``d`` such that at least X% of the group's rows are at most ``d``.
 
     Null values are ignored.  Null group keys form their own group.
-    The per-group bounds (one row per group) join back on the group key;
-    adaptive execution broadcasts them when they are small and splits a
-    skewed group's partition otherwise.
+    The per-group bounds (one row per group) join back on the group key.
+    They are counted first: up to ``BROADCAST_GROUPS`` are broadcast, so no
+    value is shuffled by its group; more are joined by a shuffle.
     """
     g = list(group)
     counted = df.where(F.col(value).isNotNull()).groupBy(*g, value).agg(F.count("*").alias("_cnt"))
@@ -41,7 +44,9 @@ def nearest_rank_percentiles(df: DataFrame, group: Sequence[str], value: str,
         "_g", "_start", "_size",
         *[((F.lit(x) * F.col("_size") + 99) / 100).cast("long").alias(f"_r_{name}") for name, x in percents.items()],
     )
-    j = placed.join(targets, "_g")
+    targets = targets.checkpoint(eager=True)
+    few = targets.count() <= BROADCAST_GROUPS
+    j = placed.join(F.broadcast(targets) if few else targets, "_g")
     local_before = F.col("_before") - F.col("_start")
     local_upto = F.col("_upto") - F.col("_start")
     picks = []

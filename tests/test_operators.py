@@ -2,8 +2,10 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
+from starmart.operators import ranks
 from starmart.operators.keys import dense_keys
 from starmart.operators.lookups import last_wins_lookup, left_enrich
 from starmart.operators.ranks import nearest_rank_percentiles
@@ -34,7 +36,9 @@ def _brute_rank(values, pct):
     return values[r - 1]
 
 
-def test_nearest_rank_percentiles_match_brute_force(spark):
+@pytest.mark.parametrize("broadcast_groups", [ranks.BROADCAST_GROUPS, 0])
+def test_nearest_rank_percentiles_match_brute_force(spark, monkeypatch, broadcast_groups):
+    monkeypatch.setattr(ranks, "BROADCAST_GROUPS", broadcast_groups)
     random.seed(7)
     rows = []
     for g, n in (("a", 1), ("b", 10), ("c", 997), (None, 55)):
