@@ -3,9 +3,13 @@
 Texts are turned into templates: numbers, names (capitalised words within a
 sentence) and units after a number become typed placeholders.  Windows of
 template words are joined by hash with those of the benchmark.  A document
-leaks an item if it holds most of the item's windows, or a long run of them,
-and fills the placeholders consistently: one value in the item always stands
-for the same value in the document.
+leaks an item if it holds most of the item's windows, or a long run of them.
+
+Windows with the item's own words always count.  Windows with other values count
+if they fill the placeholders consistently: one value in the item stands for the
+same value in the document.  Where a few slots differ from that, only their
+windows are left out.  A line break may start a sentence, as after a heading, or
+wrap one, so both readings are tried.
 
 Defined cases: a null text has no window; items of fewer words than a window are
 one window; repeated documents and items are each reported; empty tables give an
@@ -14,6 +18,7 @@ empty result.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,6 +26,7 @@ import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType
 
 from starmart.llm.tables import possibly_in, read_table, stored
 
@@ -66,47 +72,100 @@ class WordCodes(dict):
 CODES = WordCodes()
 
 
-def template_windows(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[str]]:
-    """Hashes of a text's template windows, the first word of each template word, which are filled in, and the words."""
-    words = (text or "").split()
+def template_windows(text: str | None) -> Iterator[tuple[list[np.ndarray], np.ndarray, list[np.ndarray], list[str]]]:
+    """For each reading of a text's line breaks: windows, first words, slots and all words.
+
+    Windows are hashes and slots tell which template words are filled in, both with
+    capitalised words at the start of a sentence as plain words and as names.
+    """
+    words, lines = [], []
+    for line in (text or "").splitlines():
+        lines.append(len(words))
+        words += line.split()
     codes = np.fromiter(map(CODES.__getitem__, words), dtype=np.uint64, count=len(words))
+    wrapped = np.r_[True, (codes[:-1] & np.uint64(ENDS)) != 0][: len(codes)]
+    broken = wrapped.copy()
+    broken[[i for i in lines if i < len(words)]] = True
+    first = read_windows(codes, broken)
+    yield *first, words
+    if (broken & ~wrapped).any():
+        other = read_windows(codes, wrapped)
+        if not np.array_equal(first[0][0], other[0][0]):
+            yield *other, words
+
+
+def read_windows(codes: np.ndarray, starts: np.ndarray) -> tuple[list[np.ndarray], np.ndarray, list[np.ndarray]]:
+    """Windows, first words and slots, given the words that start a sentence."""
     flag = lambda kind: (codes & np.uint64(kind)) != 0
-    starts = np.r_[True, flag(ENDS)[:-1]] if len(codes) else flag(ENDS)
     real = codes > 15
-    codes, starts, at = codes[real], starts[real], np.flatnonzero(real)
+    starts = np.diff(np.cumsum(starts)[real], prepend=0) > 0
+    codes, at = codes[real], np.flatnonzero(real)
     number, after_number = flag(NUMBER), np.r_[False, flag(NUMBER)[:-1]][: len(codes)]
-    name, unit = flag(TITLE) & ~starts & ~number, flag(UNIT) & after_number
+    title, unit = flag(TITLE) & ~number, flag(UNIT) & after_number
+    name, opening = title & ~starts, title & starts & ~unit
     codes = np.where(number, PLACEHOLDERS["number"], np.where(unit, PLACEHOLDERS["unit"], np.where(name, PLACEHOLDERS["name"], codes & ~np.uint64(15))))
     slot = number | unit | name
     first = ~(name & np.r_[False, name[:-1]][: len(name)])
-    codes, slot, at = codes[first], slot[first], at[first]
+    codes, slot, opening, at = codes[first], slot[first], opening[first], at[first]
+    named = np.where(opening, PLACEHOLDERS["name"], codes)
+    return [window_hashes(codes), window_hashes(named)], at, [slot, slot | opening]
+
+
+def window_hashes(codes: np.ndarray) -> np.ndarray:
+    """One hash for each window of template words."""
     if 0 < len(codes) < WINDOW:
         codes = np.pad(codes, (0, WINDOW - len(codes)))
     n = max(0, len(codes) - WINDOW + 1)
+    mixed = codes ^ (codes >> np.uint64(29))
     hashes = np.zeros(n, dtype=np.uint64)
     for i in range(WINDOW):
-        hashes += (codes[i : i + n] ^ (codes[i : i + n] >> np.uint64(29))) * FACTORS[i]
-    return hashes.view(np.int64), at, slot, words
+        hashes += mixed[i : i + n] * FACTORS[i]
+    return hashes.view(np.int64)
 
 
 def windows(docs: DataFrame, key: str, text: str, wanted: np.ndarray | None = None) -> DataFrame:
-    """``(row, key, at, window, slots)``: template windows, or those that ``wanted`` may hold."""
+    """``(row, key, reading, at, window, slots)``: template windows, or those that ``wanted`` may hold."""
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out: dict[str, list] = {c: [] for c in ("row", "key", "at", "window", "slots")}
+            out: dict[str, list] = {c: [] for c in ("row", "key", "reading", "at", "window", "slots")}
             for row, key_value, body in zip(batch["row"], batch["key"], batch["text"]):
-                hashes, at, slot, words = template_windows(body)
-                hits = range(len(hashes)) if wanted is None else np.flatnonzero(wanted[hashes & (FILTER_BITS - 1)]).tolist()
-                for i in hits:
-                    filled = [words[at[j]].strip(MARKS).lower() if slot[j] else "" for j in range(i, min(i + WINDOW, len(at)))]
-                    for column, value in zip(out.values(), (row, key_value, i, int(hashes[i]), filled)):
-                        column.append(value)
+                for reading, ((plain, named), at, slots, words) in enumerate(template_windows(body)):
+                    for hashes, slot, new in ((plain, slots[0], True),):
+                        hits = new if wanted is None else new & wanted[hashes & (FILTER_BITS - 1)]
+                        for i in np.flatnonzero(np.broadcast_to(hits, len(hashes))).tolist():
+                            filled = [words[at[j]].strip(MARKS).lower() if slot[j] else "" for j in range(i, min(i + WINDOW, len(at)))]
+                            for column, value in zip(out.values(), (row, key_value, reading, i, int(hashes[i]), filled)):
+                                column.append(value)
             if out["row"]:
                 yield pd.DataFrame(out)
 
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(key).cast("string").alias("key"), F.col(text).alias("text"))
-    return rows.mapInPandas(find, "row long, key string, at int, window long, slots array<string>")
+    return rows.mapInPandas(find, "row long, key string, reading int, at int, window long, slots array<string>")
+
+
+def fitting(places: list[int], old: list[list[str]], new: list[list[str]]) -> list[bool]:
+    """Which windows of an alignment count, where one value of the item stands for several.
+
+    Each value keeps its most frequent counterpart, itself if equal.  Changed windows
+    count only if repeated values agree at least as often as they differ.
+    """
+    slots = {(at + i, *pair) for at, a, b in zip(places, old, new) for i, pair in enumerate(zip(a, b)) if pair[0]}
+    votes = Counter((a, b) for _, a, b in slots)
+    best: dict[str, tuple[int, bool, str]] = {}
+    for (a, b), n in votes.items():
+        best[a] = max(best.get(a, (0, False, "")), (n, a == b, b))
+    changed = {a: n for a, (n, same, _) in best.items() if not same}
+    agree = sum(n - 1 for n in changed.values())
+    differ = sum(n for (a, b), n in votes.items() if a in changed and b != best[a][2])
+    fits = lambda a, b: all(not x or best[x][2] == y for x, y in zip(a, b))
+    return [list(a) == list(b) or (differ <= agree and fits(a, b)) for a, b in zip(old, new)]
+
+
+@F.pandas_udf(ArrayType(BooleanType()))
+def fitting_windows(places: pd.Series, old: pd.Series, new: pd.Series) -> pd.Series:
+    """``fitting`` for each row; null for a null row."""
+    return pd.Series([None if p is None else fitting(list(p), list(a), list(b)) for p, a, b in zip(places, old, new)], dtype=object)
 
 
 def leaks(docs: DataFrame, benchmark: DataFrame, key: str, text: str, item: str, item_text: str) -> DataFrame:
@@ -116,28 +175,39 @@ def leaks(docs: DataFrame, benchmark: DataFrame, key: str, text: str, item: str,
     decides this has a fixed size; the join that follows is exact.
     """
     items = windows(benchmark, item, item_text).select(
-        F.col("row").alias("item_row"), F.col("key").alias("item"), F.col("at").alias("item_at"), "window", F.col("slots").alias("old")
+        F.col("row").alias("item_row"), F.col("key").alias("item"), F.col("reading").alias("item_reading"),
+        F.col("at").alias("item_at"), "window", F.col("slots").alias("old"),
     )
     items = stored(items, "benchmark-windows")
     wanted = np.zeros(FILTER_BITS, dtype=bool)
     marks = items.select(F.col("window").bitwiseAND(F.lit(FILTER_BITS - 1)).alias("bit")).distinct()
     wanted[marks.toPandas()["bit"].to_numpy(dtype=np.int64)] = True
-    sizes = items.groupBy("item_row").agg(F.count("*").alias("n_windows"))
+    sizes = items.groupBy("item_row", "item_reading").agg(F.countDistinct("item_at").alias("n_windows"))
     found = stored(windows(docs, key, text, wanted), "template-windows")
-    pairs = F.filter(F.arrays_zip("old", "slots"), lambda p: p["old"] != "")
-    placed = found.join(items, "window").groupBy("row", "key", "item_row", "item", (F.col("at") - F.col("item_at")).alias("shift")).agg(
-        F.collect_set("item_at").alias("places"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs")
+    pair = ("row", "key", "item_row", "item", "item_reading")
+    placed = found.join(items, "window").groupBy(*pair, "reading", (F.col("at") - F.col("item_at")).alias("shift")).agg(
+        F.collect_set(F.struct("item_at", "old", "slots")).alias("windows")
+    )
+    pairs = lambda found: F.array_distinct(
+        F.flatten(F.transform(found, lambda w: F.filter(F.arrays_zip(w["old"].alias("old"), w["slots"].alias("new")), lambda p: p["old"] != "")))
+    )
+    mixed = F.size(pairs(F.col("windows"))) != F.size(F.array_distinct(pairs(F.col("windows"))["old"]))
+    judged = placed.withColumn("mixed", F.when(mixed, F.col("windows")))
+    judged = judged.withColumn("fits", fitting_windows("mixed.item_at", "mixed.old", "mixed.slots"))
+    kept = judged.withColumn("windows", F.filter("windows", lambda w, i: F.coalesce(F.get("fits", i), F.lit(True))))
+    kept = kept.select(
+        *pair, F.array_distinct("windows.item_at").alias("places"),
+        F.size(F.filter(pairs(F.col("windows")), lambda p: p["old"] != p["new"])).alias("changed"),
     )
-    consistent = F.size("pairs") == F.size(F.array_distinct("pairs.old"))
-    changed = F.size(F.filter("pairs", lambda p: p["old"] != p["slots"]))
-    merged = placed.where(consistent).groupBy("row", "key", "item_row", "item").agg(
+    merged = kept.where(F.size("places") > 0).groupBy(*pair).agg(
         F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("n"),
         F.max(F.size("places")).cast("int").alias("run"),
-        F.max_by(changed, F.size("places")).alias("n_changed"),
+        F.max_by("changed", F.struct(F.size("places"), -F.col("changed"))).alias("n_changed"),
     )
-    scored = merged.join(sizes, "item_row").withColumn("share", F.col("n") / F.col("n_windows"))
+    scored = merged.join(sizes, ["item_row", "item_reading"]).withColumn("share", F.col("n") / F.col("n_windows"))
     leaked = scored.where((F.col("share") >= LEAST_SHARE) | (F.col("run") >= LEAST_RUN))
-    return leaked.select("key", "item", "share", "run", "n_changed")
+    best = F.max(F.struct("share", "run", -F.col("n_changed"), "n_changed")).alias("best")
+    return leaked.groupBy("row", "key", "item_row", "item").agg(best).select("key", "item", "best.share", "best.run", "best.n_changed")
 
 
 def leaked_items(spark: SparkSession, folder: str) -> DataFrame:

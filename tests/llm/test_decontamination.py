@@ -24,6 +24,15 @@ def test_exact_edited_and_reparameterised_questions(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [i + k for k in (0, 10) for i in (2, 3, 4, 5, 6)]
 
 
+def test_copies_survive_headings_wrapped_lines_and_single_edits(spark):
+    wrapped = QUESTION.replace("Anna Lee drives", "Anna\nLee drives")
+    long = "A box holds 5 red and 5 blue balls while the other box on the table holds nothing but sand, " + PLAIN
+    texts = [f"{FILLER}\nExercise\n{QUESTION}\n{FILLER}", f"{FILLER}. {wrapped} {FILLER}", long.replace("5 blue", "7 blue")]
+    _, _, got = leaks(spark, texts, [QUESTION, long])
+    assert set(got) == {(0, 0), (1, 0), (2, 1)}
+    assert got[0, 0].share == got[1, 0].share == 1 and got[0, 0].n_changed == 0
+
+
 def test_short_items_and_empty_tables(spark):
     docs, bench, got = leaks(spark, ["two words", "other", None], ["two words", None, ""])
     assert set(got) == {(0, 0)}
