@@ -131,7 +131,7 @@ def windows(docs: DataFrame, key: str, text: str, wanted: np.ndarray | None = No
             out: dict[str, list] = {c: [] for c in ("row", "key", "reading", "at", "window", "slots")}
             for row, key_value, body in zip(batch["row"], batch["key"], batch["text"]):
                 for reading, ((plain, named), at, slots, words) in enumerate(template_windows(body)):
-                    for hashes, slot, new in ((plain, slots[0], True),):
+                    for hashes, slot, new in ((plain, slots[0], True), (named, slots[1], named != plain)):
                         hits = new if wanted is None else new & wanted[hashes & (FILTER_BITS - 1)]
                         for i in np.flatnonzero(np.broadcast_to(hits, len(hashes))).tolist():
                             filled = [words[at[j]].strip(MARKS).lower() if slot[j] else "" for j in range(i, min(i + WINDOW, len(at)))]

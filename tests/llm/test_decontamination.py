@@ -33,6 +33,13 @@ def test_copies_survive_headings_wrapped_lines_and_single_edits(spark):
     assert got[0, 0].share == got[1, 0].share == 1 and got[0, 0].n_changed == 0
 
 
+def test_names_that_start_sentences(spark):
+    item = "Tom has 5 apples. Tom gives 2 apples to Anna. How many apples does Tom have left?"
+    texts = [item.replace("Tom", "Sara"), f"{FILLER}\n{item.replace('Tom', 'Sara').replace('5', '9')}", item.replace("apples", "words")]
+    _, _, got = leaks(spark, texts, [item])
+    assert set(got) == {(0, 0), (1, 0)} and got[0, 0].share == 1
+
+
 def test_short_items_and_empty_tables(spark):
     docs, bench, got = leaks(spark, ["two words", "other", None], ["two words", None, ""])
     assert set(got) == {(0, 0)}
