@@ -41,6 +41,28 @@ def test_invalid_values_and_odd_texts_stay(spark):
     assert replaced(spark, texts) == texts
 
 
+def test_cards_beside_other_numbers(spark):
+    texts = [
+        "4111111111111111 123", "4111 1111 1111 1111 12/27", "2024 4111 1111 1111 1111", "77 3782 822463 10005",
+        "4111-1111-1111-1111 5500 0000 0000 0004", "4111 1111 1111 1111 2024-01-02",
+    ]
+    out = replaced(spark, texts)
+    for old, new in zip(texts, out):
+        assert re.sub(r"\d", "9", new) == re.sub(r"\d", "9", old)
+        assert not re.search("4111.?1111.?1111|822463|0000 0000|2024-01-02", new), (old, new)
+    assert out[0].endswith(" 123") and out[1].endswith(" 12/27") and out[2].startswith("2024 ") and out[3].startswith("77 ")
+
+
+def test_other_dates_and_national_phone_numbers(spark):
+    texts = ["03/28/1987", "28/03/1987", "28.3.1987", "1987/03/28", "28 March 1987", "Mar 28, 1987", "(323) 555-9830", "323-555-9830", "030 1234567", "01 23 45 67 89"]
+    out = replaced(spark, [f"on {t}, then" for t in texts])
+    for old, new in zip(texts, out):
+        assert new.startswith("on ") and new.endswith(", then") and old not in new, (old, new)
+    days = [re.findall(r"\d+", t) for t in out[:4]]
+    assert int(days[1][0]) > 12 and days[0] == [days[3][1], days[3][2], days[3][0]]
+    assert replaced(spark, ["31/02/1987", "13/13/1987", "31 June 1987"]) == ["31/02/1987", "13/13/1987", "31 June 1987"]
+
+
 def test_permutations_are_one_to_one(spark):
     numbers = spark.range(1000).select(F.lpad(F.col("id").cast("string"), 3, "0").alias("d"))
     assert numbers.select(P.permute_digits(F.col("d"), "k", "t").alias("n")).distinct().count() == 1000
