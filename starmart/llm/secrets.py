@@ -1,14 +1,13 @@
 """Secret scan that weighs each candidate by who owns copies of it.
 
-Patterns find candidates; the corpus tells what they are.  A value that many
-owners or repositories carry is a copied example, such as a key from a manual.
-A value that only one owner carries looks live.  Patterns that name a secret
+Patterns find candidates; the corpus tells what they are.  A value that several
+owners carry is a copied example, such as a key from a manual.  A value that only
+one or two owners carry looks live, however many repositories repeat it.  Patterns that name a secret
 (``NAMED``) are always reported; unlabelled opaque strings are reported only
 when their ownership makes them look live.
 
-Defined cases: a null text has no span; a null owner or repository counts as
-one unnamed owner or repository; repeated rows are scanned one by one and count
-as one repository; an empty table gives an empty result.
+Defined cases: a null text has no span; null owners count as
+one unnamed owner; repeated rows are scanned one by one; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -31,9 +30,8 @@ OPAQUE = r"(?<![A-Za-z0-9_-])(?=[a-z0-9_-]*[A-Z])(?=[A-Z0-9_-]*[a-z])(?=[A-Za-z_
 
 KINDS = (*NAMED, "opaque")
 
-#: A value held by more owners or repositories than this is a copied example.
-MAX_OWNERS = 1
-MAX_REPOSITORIES = 3
+#: A value held by more owners than this is a copied example.
+MAX_OWNERS = 2
 
 
 def candidate_spans(text: Column) -> Column:
@@ -61,17 +59,16 @@ def candidate_spans(text: Column) -> Column:
 
 
 def ownership(found: DataFrame) -> DataFrame:
-    """Distinct owners and repositories of every candidate value.
+    """Distinct owners of every candidate value.
 
     Each step combines before its shuffle, so a value held by a third of the
     corpus reaches the last step as a few partial counts.
     """
-    held = found.select(F.explode("spans.value").alias("value"), "owner", "repository").distinct()
-    by_owner = held.groupBy("value", "owner").agg(F.count("*").alias("n"))
-    return by_owner.groupBy("value").agg(F.count("*").alias("n_owners"), F.sum("n").alias("n_repositories"))
+    held = found.select(F.explode("spans.value").alias("value"), "owner").distinct()
+    return held.groupBy("value").agg(F.count("*").alias("n_owners"))
 
 
-def scan(docs: DataFrame, text: str, owner: str, repository: str, keep: tuple[str, ...] = ()) -> DataFrame:
+def scan(docs: DataFrame, text: str, owner: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per document: columns ``keep``, ``spans`` and ``live`` (one flag per span).
 
     The scan is written once, without texts, to the shared checkpoint folder.
@@ -82,7 +79,6 @@ def scan(docs: DataFrame, text: str, owner: str, repository: str, keep: tuple[st
             docs.select(
                 F.struct(*keep).alias("keep") if keep else F.lit(None).alias("keep"),
                 named(owner).alias("owner"),
-                named(repository).alias("repository"),
                 candidate_spans(F.col(text)).alias("spans"),
             ),
             "row",
@@ -90,7 +86,7 @@ def scan(docs: DataFrame, text: str, owner: str, repository: str, keep: tuple[st
         "secret-candidates",
     )
     holders = stored(ownership(found), "secret-owners")
-    looks_live = (F.col("n_owners") <= MAX_OWNERS) & (F.col("n_repositories") <= MAX_REPOSITORIES)
+    looks_live = F.col("n_owners") <= MAX_OWNERS
     live = (
         found.select("row", F.explode("spans").alias("span"))
         .select("row", "span", F.col("span.value").alias("value"))
@@ -113,9 +109,9 @@ def listed(spans: Column) -> Column:
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets of every document: counts by kind, their positions and how many look live.
 
-    A document's source is its owner, and each document is a repository.
+    A document's source is its owner.
     """
-    rows = scan(read_table(spark, folder, "documents"), "text", "source", "doc_id", ("doc_id",))
+    rows = scan(read_table(spark, folder, "documents"), "text", "source", ("doc_id",))
     named = F.filter("spans", lambda s: s["rank"] < len(NAMED))
     reported = F.filter("spans", lambda s, i: (s["rank"] < len(NAMED)) | F.get("live", i))
     of_kind = lambda k: F.size(F.filter("spans", lambda s: s["rank"] == k)).cast("long")
@@ -128,13 +124,13 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def redact_live(docs: DataFrame, text: str = "text", owner: str = "source", repository: str = "doc_id") -> DataFrame:
+def redact_live(docs: DataFrame, text: str = "text", owner: str = "source") -> DataFrame:
     """Replace secrets that look live by ``<secret>``; every document stays.
 
     Only texts with a candidate are shuffled, to look up the hash of the text;
     all others pass through unchanged.
     """
-    rows = scan(docs.withColumn("_key", F.sha2(text, 256)), text, owner, repository, ("_key",))
+    rows = scan(docs.withColumn("_key", F.sha2(text, 256)), text, owner, ("_key",))
     to_hide = F.filter("spans", lambda s, i: F.get("live", i))
     hidden = stored(rows.select("_key", to_hide.alias("_hide")).where(F.size("_hide") > 0).distinct(), "live-secrets")
     body = F.col(text)
