@@ -162,6 +162,11 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def in_known_language(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
-    """Keep documents with a recognised language; texts without letters go."""
+    """Keep documents with a recognised language; texts without letters go.
+
+    If no row is labelled, no language can be recognised, and all other texts stay.
+    """
     profiles = learn_profiles(docs, text, lang)
+    if not profiles:
+        return docs.where(F.col(text).rlike(r"\p{L}"))
     return docs.withColumn("_p", predicted(F.col(text), profiles)).where(F.col("_p.lang") != UNKNOWN).select(*docs.columns)

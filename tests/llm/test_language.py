@@ -38,5 +38,7 @@ def test_odd_rows(spark):
     assert all(0 <= p.score <= 1 for p in got) and got[2].score == got[3].score == 0
     kept = language.in_known_language(docs)
     assert kept.columns == docs.columns and kept.count() == 4
+    unlabelled = language.in_known_language(docs.withColumn("lang", F.lit(None).cast("string")))
+    assert unlabelled.columns == docs.columns and sorted(r.doc_id for r in unlabelled.collect()) == [0, 1, 4, 5]
     nothing = language.learn_profiles(docs.limit(0))
     assert nothing == {} and {r.p.lang for r in docs.select(language.predicted(F.col("text"), nothing).alias("p")).collect()} == {"und"}
