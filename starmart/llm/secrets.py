@@ -3,8 +3,7 @@
 Patterns find candidates; the corpus tells what they are.  A value that several
 owners carry is a copied example, such as a key from a manual.  A value that only
 one or two owners carry looks live, however many repositories repeat it.  Patterns that name a secret
-(``NAMED``) are always reported; unlabelled opaque strings are reported only
-when their ownership makes them look live.
+(``NAMED``) are always reported; other candidates are reported only when their ownership makes them look live.
 
 Defined cases: a null text has no span; null owners count as
 one unnamed owner; repeated rows are scanned one by one; an empty table gives an empty result.
@@ -28,7 +27,24 @@ NAMED = {"assign": LABEL + VALUE, "access": r"AKIA[A-Z0-9]{16,}", "hex": r"[0-9a
 #: Unlabelled strings of 32 or more characters with both cases and a digit.
 OPAQUE = r"(?<![A-Za-z0-9_-])(?=[a-z0-9_-]*[A-Z])(?=[A-Z0-9_-]*[a-z])(?=[A-Za-z_-]*[0-9])[A-Za-z0-9_-]{32,}"
 
-KINDS = (*NAMED, "opaque")
+#: Further kinds, reported only if they look live: opaque strings with "/" or "+"
+#: that don't hold a plain word as a folder name, labels that go on after the word
+#: for a secret, such as secret_access_key, and whole private key blocks.
+SUFFIXED = (
+    r"(?i:(?:password|passwd|secret|token|api_?key)(?:[_-]?[a-z0-9]){1,40}|(?:private|access)_?key(?:[_-]?[a-z0-9]){0,40})"
+    r"""["']?\x20*[:=]\x20*["']?"""
+)
+KEY_NAME = r" [A-Z0-9 ]{0,40}PRIVATE KEY(?: BLOCK)?-----"
+UNNAMED = {
+    "opaque": OPAQUE,
+    "base64": r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z0-9]*[+/])(?=[a-z0-9+/]*[A-Z])(?=[A-Z0-9+/]*[a-z])(?=[A-Za-z+/]*[0-9])"
+    r"(?![A-Za-z0-9+/]*/[A-Z]?[a-z]{2,}/)[A-Za-z0-9+/]{32,}+={0,2}",
+    "labelled": SUFFIXED + r"(?=[0-9+/_.=-]*[A-Za-z])(?=[A-Za-z+/_.=-]*[0-9])[A-Za-z0-9+/_.=-]{8,}",
+    "key_block": f"-----BEGIN{KEY_NAME}[\\s\\S]{{1,20000}}?-----END{KEY_NAME}",
+}
+
+PATTERNS = NAMED | UNNAMED
+KINDS = tuple(PATTERNS)
 
 #: A value held by more owners than this is a copied example.
 MAX_OWNERS = 2
@@ -42,7 +58,8 @@ def candidate_spans(text: Column) -> Column:
     """
 
     def spans(rank: int, pattern: str) -> Column:
-        secret = lambda v: F.regexp_replace(v, "^" + LABEL, "") if rank == 0 else v
+        label = {"assign": LABEL, "labelled": SUFFIXED}.get(KINDS[rank])
+        secret = lambda v: F.regexp_replace(v, "^" + label, "") if label else v
         found = F.transform(
             match_spans(text, pattern),
             lambda s: F.struct(
@@ -51,7 +68,7 @@ def candidate_spans(text: Column) -> Column:
         )
         return F.filter(found, lambda s: F.length(s["value"]) >= 6) if rank == 0 else found
 
-    every = F.concat(*(spans(i, p) for i, p in enumerate((*NAMED.values(), OPAQUE))))
+    every = F.concat(*(spans(i, p) for i, p in enumerate(PATTERNS.values())))
     hashed = F.transform(
         every, lambda s: F.struct(s["start"], s["rank"], s["end"], F.md5(s["value"]).alias("value"))
     )
@@ -149,7 +166,7 @@ def redact_live(docs: DataFrame, text: str = "text", owner: str = "source") -> D
         cut,
         lambda state: F.concat(state["out"], F.substring(body, state["at"] + 1, F.length(body))),
     )
-    suspect = F.coalesce(F.greatest(*(body.rlike(p) for p in (*NAMED.values(), OPAQUE))), F.lit(False))
+    suspect = F.coalesce(F.greatest(*(body.rlike(p) for p in PATTERNS.values())), F.lit(False))
     cleaned = (
         docs.where(suspect)
         .withColumn("_key", F.sha2(text, 256))
