@@ -24,6 +24,7 @@ _LOCAL_TIMESTAMP = r"^(\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)(?:[
 # A calendar date, captured, optionally followed by T, a time and an offset.
 _LEADING_DATE = r"^(\d{4}-\d{2}-\d{2})(?:T\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?(?:[+-]\d{2}:\d{2})?)?$"
 _PLAIN_DATE = r"^(\d{4}-\d{2}-\d{2})$"
+_OUTER_SPACE = r"^[\s\p{Z}]+|[\s\p{Z}]+$"
 _DECIMAL_TEXT = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)\s*$"
 
 # Plan-type rules: lower-cased substring keywords, tested in this order;
@@ -88,6 +89,11 @@ def decimal_amount(c: Column | str, precision: int = 18, scale: int = 2) -> Colu
     return F.when(c.rlike(_DECIMAL_TEXT), F.trim(c).try_cast(f"decimal({precision},{scale})"))
 
 
+def comparable_email(c: Column | str) -> Column:
+    """An email in lower case without white space of any kind at either end."""
+    return F.lower(F.regexp_replace(_col(c), _OUTER_SPACE, ""))
+
+
 def mask_email(c: Column | str) -> Column:
     """Hide the inside of an email's local part, keeping length and domain.
 

@@ -56,3 +56,19 @@ def forecast(series: DataFrame, value: str, year: int, horizon: int = 12, out: s
              by: Sequence[str] = ()) -> DataFrame:
     """Fit ``series`` and project ``horizon`` months from January of ``year``."""
     return project(linear_trend(series, value, "month", by), year, horizon, out, by)
+
+
+def backtest(series: DataFrame, value: str, period: str = "month", min_points: int = 2) -> DataFrame:
+    """Each period beside the line of all earlier ones: ``months_used``, ``actual``,
+    ``predicted`` and ``error``, predicted minus actual.
+
+    Periods with fewer than ``min_points`` earlier ones have no row.  The series is one
+    row per period, so its expanding window fits one task.
+    """
+    y, t = F.col(value).cast("double"), F.col("t").cast("double")
+    earlier = Window.orderBy("t").rowsBetween(Window.unboundedPreceding, -1)
+    line = period_index(series, period).select(
+        period, F.count("*").over(earlier).cast("int").alias("months_used"), y.alias("actual"),
+        (F.regr_slope(y, t).over(earlier) * t + F.regr_intercept(y, t).over(earlier)).alias("line"))
+    judged = line.where(F.col("months_used") >= min_points).withColumn("predicted", F.greatest(F.lit(0.0), "line"))
+    return judged.select(period, "months_used", "actual", "predicted", (F.col("predicted") - F.col("actual")).alias("error"))

@@ -16,9 +16,9 @@ from starmart.plans.warehouse import Warehouse
 
 
 def email_domain_report(registrations: DataFrame) -> DataFrame:
-    e = F.col("email")
+    e = C.comparable_email("email")
     at = F.instr(e, "@")
-    domain = F.lower(F.trim(F.substring(e, at + 1, F.length(e))))
+    domain = C.comparable_email(F.substring(e, at + 1, F.length(e)))
     domain = F.when((at > 0) & (F.length(domain) > 0), domain)
     return registrations.distinct().groupBy(domain.alias("domain")).agg(
         F.count_distinct("user_registration_id").alias("registrations"),
@@ -114,7 +114,7 @@ def _sql(body: str) -> str:
 
 EMAIL_DOMAIN_REGISTRATIONS_SQL = _sql("""
 , r AS (SELECT DISTINCT user_registration_id, user_id, email FROM clean_registrations),
-d AS (SELECT *, lower(trim(substr(email, strpos(email, '@') + 1))) AS dom FROM r)
+d AS (SELECT *, lower(regexp_replace(substr(email, strpos(email, '@') + 1), '^[\\s\\p{Z}]+|[\\s\\p{Z}]+$', '', 'g')) AS dom FROM r)
 SELECT CASE WHEN strpos(email, '@') > 0 AND length(dom) > 0 THEN dom END AS domain,
   count(DISTINCT user_registration_id) AS registrations, count(DISTINCT user_id) AS users FROM d GROUP BY 1""".lstrip("\n"))
 

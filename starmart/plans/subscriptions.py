@@ -1,7 +1,8 @@
 """Subscription reports: plan mix, proxy revenue, forecasts, switches and lengths.
 
 Revenue is a proxy: each subscription books one plan price in its start
-month, with no renewals or proration.  Money stays ``decimal(18,2)`` so
+month, with no renewals or proration.  Reports that count subscriptions take
+``payments`` with each subscription once.  Money stays ``decimal(18,2)`` so
 sums are exact whatever the partitioning.
 """
 
@@ -13,8 +14,8 @@ from pyspark.sql import functions as F
 from starmart.functions import columns as C
 from starmart.operators.lookups import last_wins_table
 from starmart.operators.ordering import sort_bounded
-from starmart.operators.trend import forecast, linear_trend
-from starmart.plans.sessions import monthly_sessions_report
+from starmart.operators.trend import backtest, forecast, linear_trend
+from starmart.plans.sessions import distinct_sessions, monthly_sessions_report, with_channel_name
 from starmart.plans.warehouse import Warehouse
 from starmart.sources.raw import ORDER_COL
 
@@ -85,8 +86,41 @@ def trend_fit_report(monthly_sessions: DataFrame | None, monthly_revenue: DataFr
     return out
 
 
+def forecast_backtest_report(monthly_sessions: DataFrame | None, monthly_revenue: DataFrame | None) -> DataFrame | None:
+    """Each month of both series beside what the months before it predicted."""
+    parts = [
+        backtest(monthly, name).select(F.lit(name).alias("series"), "*")
+        for name, monthly in (("sessions", monthly_sessions), ("revenue", monthly_revenue)) if monthly is not None
+    ]
+    return parts[0].unionByName(parts[1]) if len(parts) == 2 else parts[0] if parts else None
+
+
+def favourite_channels(fact: DataFrame, dim_channel: DataFrame | None) -> DataFrame:
+    """``(player, channel_name)``: the channel with most of a player's sessions, ties to the first name.
+
+    Counts per player and channel are combined before they are compared, so a player
+    with very many sessions is a few rows.
+    """
+    named = with_channel_name(distinct_sessions(fact.where(F.col("user_id").isNotNull())), dim_channel)
+    used = named.where(F.col("channel_name").isNotNull()).groupBy(F.col("user_id").alias("player"), "channel_name").agg(
+        F.count("*").alias("n"))
+    return used.groupBy("player").agg(F.min_by("channel_name", F.struct(-F.col("n"), "channel_name")).alias("channel_name"))
+
+
+def revenue_by_channel_report(payments: DataFrame, registrations: DataFrame, fact_sessions: DataFrame,
+                              dim_channel: DataFrame | None, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Proxy revenue by the channel that each subscription's player uses most."""
+    owner = registrations.select(F.col("user_registration_id").alias("_reg"), F.col("user_id").alias("_user")).distinct()
+    p = _in_year(payments, year).select("user_registration_key", "cost_amount")
+    p = p.join(owner, p["user_registration_key"] == owner["_reg"], "left")
+    favourite = favourite_channels(fact_sessions, dim_channel)
+    per_user = p.groupBy("_user").agg(F.count("*").alias("n"), F.sum("cost_amount").alias("cost"))
+    return per_user.join(favourite, per_user["_user"] == favourite["player"], "left").groupBy("channel_name").agg(
+        F.count("_user").alias("players"), F.sum("n").alias("subscriptions"), _money_sum("cost").alias("revenue"))
+
+
 def monthly_revenue_by_plan_type_report(payments: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
-    p = with_plan_type(_in_year(payments.distinct(), year))
+    p = with_plan_type(_in_year(payments, year))
     return p.groupBy(C.month_label("start_date").alias("month"), "plan_type").agg(
         F.count("*").alias("subscriptions"), _money_sum().alias("revenue")
     )
@@ -122,14 +156,14 @@ def plan_switches_report(subscriptions: DataFrame) -> DataFrame:
 
 
 def revenue_by_payment_method_report(payments: DataFrame, details: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
-    p = _in_year(payments.distinct(), year)
+    p = _in_year(payments, year)
     d = details.select(F.col("payment_detail_id").alias("_pdi"), "payment_method_code").dropDuplicates(["_pdi"])
     j = p.join(d, p["payment_detail_id"] == d["_pdi"], "left")
     return j.groupBy("payment_method_code").agg(F.count("*").alias("subscriptions"), _money_sum().alias("revenue"))
 
 
 def revenue_by_plan_report(payments: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
-    p = _in_year(payments.distinct(), year)
+    p = _in_year(payments, year)
     per_plan = p.groupBy("plan_id").agg(F.count("*").alias("subscriptions"), _money_sum().alias("revenue"))
     # one row per plan id: the year's total is a tiny single-task window
     total = F.sum("revenue").over(Window.partitionBy())
@@ -138,7 +172,7 @@ def revenue_by_plan_report(payments: DataFrame, year: int = DEFAULT_YEAR) -> Dat
 
 
 def subscription_lengths_report(payments: DataFrame) -> DataFrame:
-    p = with_plan_type(payments.distinct().where(F.col("start_date").isNotNull()))
+    p = with_plan_type(payments.where(F.col("start_date").isNotNull()))
     days = F.when(F.col("end_date").isNotNull(), F.datediff("end_date", "start_date"))
     return p.groupBy("plan_type").agg(
         F.count("*").alias("subscriptions"),
@@ -178,23 +212,23 @@ def churn_by_cohort_report(registrations: DataFrame, subscriptions: DataFrame, y
 
 # --- queries over a source folder --------------------------------------------
 
-def _payments(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Warehouse(spark, source_dir).fact_payments
+def _payments(spark: SparkSession, source_dir: str, year: int | None, once: bool = False) -> DataFrame:
+    return Warehouse(spark, source_dir).payments_of(year, once)
 
 
 def plan_mix(spark: SparkSession, source_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Distinct registrations per plan type among the year's starts."""
-    return plan_mix_report(_payments(spark, source_dir), year)
+    return plan_mix_report(_payments(spark, source_dir, year), year)
 
 
 def approx_plan_mix(spark: SparkSession, source_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Approximate distinct registrations per plan type among the year's starts."""
-    return approx_plan_mix_report(_payments(spark, source_dir), year)
+    return approx_plan_mix_report(_payments(spark, source_dir, year), year)
 
 
 def monthly_revenue(spark: SparkSession, source_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Proxy revenue per start month of the year."""
-    return monthly_revenue_report(_payments(spark, source_dir), year)
+    return monthly_revenue_report(_payments(spark, source_dir, year), year)
 
 
 def revenue_forecast(spark: SparkSession, source_dir: str, year: int = DEFAULT_YEAR, horizon: int = 12) -> DataFrame:
@@ -211,16 +245,31 @@ def trend_fit_2024(spark: SparkSession, source_dir: str, year: int = DEFAULT_YEA
     """Slope, intercept and months used of the sessions and revenue trends."""
     wh = Warehouse(spark, source_dir)
     sessions = wh.sessions_in_year(year)
-    payments = wh.fact_payments
+    payments = wh.payments_of(year)
     return trend_fit_report(
         None if sessions is None else monthly_sessions_report(sessions, year),
         None if payments is None else monthly_revenue_report(payments, year),
     )
 
 
+def forecast_backtest(spark: SparkSession, source_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """How well the linear trend of earlier months would have predicted each month of the year."""
+    wh = Warehouse(spark, source_dir)
+    sessions, payments = wh.sessions_in_year(year), wh.payments_of(year)
+    return forecast_backtest_report(
+        None if sessions is None else monthly_sessions_report(sessions, year),
+        None if payments is None else monthly_revenue_report(payments, year))
+
+
+def revenue_by_channel(spark: SparkSession, source_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Proxy revenue per channel, each subscription credited to its player's favourite one."""
+    wh = Warehouse(spark, source_dir)
+    return revenue_by_channel_report(wh.payments_of(year, once=True), wh.registrations, wh.fact_play_session, wh.dim_channel, year)
+
+
 def monthly_revenue_by_plan_type(spark: SparkSession, source_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Proxy revenue per start month and plan type, each subscription once."""
-    return monthly_revenue_by_plan_type_report(_payments(spark, source_dir), year)
+    return monthly_revenue_by_plan_type_report(_payments(spark, source_dir, year, once=True), year)
 
 
 def revenue_forecast_by_plan_type(spark: SparkSession, source_dir: str, year: int = DEFAULT_YEAR,
@@ -231,7 +280,7 @@ def revenue_forecast_by_plan_type(spark: SparkSession, source_dir: str, year: in
 
 def plan_mix_by_month(spark: SparkSession, source_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Distinct registrations starting a subscription per month and plan type."""
-    return plan_mix_by_month_report(_payments(spark, source_dir), year)
+    return plan_mix_by_month_report(_payments(spark, source_dir, year), year)
 
 
 def plan_switches(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -242,17 +291,17 @@ def plan_switches(spark: SparkSession, source_dir: str) -> DataFrame:
 def revenue_by_payment_method(spark: SparkSession, source_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Proxy revenue and subscriptions per payment method code."""
     wh = Warehouse(spark, source_dir)
-    return revenue_by_payment_method_report(wh.fact_payments, wh.clean("user_payment_detail"), year)
+    return revenue_by_payment_method_report(wh.payments_of(year, once=True), wh.clean("user_payment_detail"), year)
 
 
 def revenue_by_plan(spark: SparkSession, source_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Proxy revenue per plan id with its share of the year's total."""
-    return revenue_by_plan_report(_payments(spark, source_dir), year)
+    return revenue_by_plan_report(_payments(spark, source_dir, year, once=True), year)
 
 
 def subscription_lengths_by_plan_type(spark: SparkSession, source_dir: str) -> DataFrame:
     """Days that closed subscriptions lasted, and open-ended counts, per plan type."""
-    return subscription_lengths_report(_payments(spark, source_dir))
+    return subscription_lengths_report(_payments(spark, source_dir, None, once=True))
 
 
 def latest_plan_terms(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -382,3 +431,40 @@ FROM r LEFT JOIN l ON r.user_registration_id = l.rid GROUP BY 1 ORDER BY 1""".ls
 
 
 SUBSCRIPTION_CHURN_BY_COHORT_SQL = _churn_sql()
+
+
+def _backtest_sql() -> str:
+    from starmart.plans.warehouse import star_sql
+
+    return star_sql("""
+, sm AS (SELECT strftime(start_datetime, '%Y-%m') AS month, CAST(count(play_session_key) AS DOUBLE) AS y
+         FROM sessions_2024 GROUP BY 1),
+rm AS (SELECT strftime(start_date, '%Y-%m') AS month, CAST(coalesce(sum(cost_amount), 0) AS DOUBLE) AS y
+       FROM payments_2024 GROUP BY 1),
+series AS (SELECT 'sessions' AS series, month, y, row_number() OVER (ORDER BY month) AS t FROM sm
+           UNION ALL SELECT 'revenue', month, y, row_number() OVER (ORDER BY month) FROM rm),
+fit AS (SELECT a.series, a.month, a.y, a.t, count(*) AS k, regr_slope(b.y, b.t) AS slope, regr_intercept(b.y, b.t) AS intercept
+        FROM series a JOIN series b ON a.series = b.series AND b.t < a.t GROUP BY ALL HAVING count(*) >= 2)
+SELECT series, month, CAST(k AS INT) AS months_used, y AS actual, greatest(0, slope * t + intercept) AS predicted,
+  greatest(0, slope * t + intercept) - y AS error FROM fit""".lstrip("\n"))
+
+
+FORECAST_BACKTEST_SQL = _backtest_sql()
+
+
+def _revenue_by_channel_sql() -> str:
+    from starmart.plans.warehouse import star_sql
+
+    return star_sql("""
+, used AS (SELECT user_id, channel_name, count(DISTINCT play_session_key) AS n FROM named_sessions
+           WHERE channel_name IS NOT NULL AND user_id IS NOT NULL GROUP BY 1, 2),
+favourite AS (SELECT DISTINCT ON (user_id) user_id, channel_name FROM used ORDER BY user_id, n DESC, channel_name),
+p AS (SELECT DISTINCT * FROM payments_2024)
+SELECT f.channel_name, count(DISTINCT r.user_id) AS players, count(*) AS subscriptions,
+  CAST(coalesce(sum(p.cost_amount), 0) AS DECIMAL(18,2)) AS revenue
+FROM p LEFT JOIN (SELECT DISTINCT user_registration_id, user_id FROM clean_registrations) r
+    ON p.user_registration_key = r.user_registration_id
+  LEFT JOIN favourite f ON r.user_id = f.user_id GROUP BY 1""".lstrip("\n"))
+
+
+REVENUE_BY_CHANNEL_SQL = _revenue_by_channel_sql()

@@ -19,7 +19,7 @@ from starmart.functions import columns as C
 from starmart.operators.conform import conform_columns, pick_column, project_available
 from starmart.operators.keys import dense_keys, first_appearance, small_table_keys
 from starmart.operators.lookups import last_wins_lookup
-from starmart.sources.raw import CLEANERS, ORDER_COL, ORDERED_TABLES, read_raw
+from starmart.sources.raw import CLEANERS, ORDER_COL, ORDERED_TABLES, read_raw, source_column
 
 DIM_DATE_SCHEMA = T.StructType([
     T.StructField("date_key", T.IntegerType()),
@@ -176,9 +176,8 @@ def build_fact_play_session(sessions: DataFrame, dim_channel: DataFrame | None,
         df = last_wins_lookup(df, "channel_code", dim_channel, "channel_code", ["channel_key"], "channel_key")
     else:
         df = df.withColumn("channel_key", F.lit(None).cast("long"))
-    status_col = pick_column(df, ["status_code", "play_session_status_code"])
-    if dim_status is not None and status_col:
-        df = last_wins_lookup(df, status_col, dim_status, "status_code", ["status_key"], "status_key")
+    if dim_status is not None and "status_code" in df.columns:
+        df = last_wins_lookup(df, "status_code", dim_status, "status_code", ["status_key"], "status_key")
     else:
         df = df.withColumn("status_key", F.lit(None).cast("long"))
     return df.withColumn("duration_minutes", C.minutes_between("start_datetime", "end_datetime"))
@@ -217,15 +216,22 @@ def build_fact_payments(fact_subscription: DataFrame, dim_plan: DataFrame,
 
 
 class Warehouse:
-    """Lazily built cleaned inputs, dimensions and facts of one source folder."""
+    """Lazily built cleaned inputs, dimensions and facts of one source folder.
 
-    def __init__(self, spark: SparkSession, source_dir: str):
+    A raw table that ``newer_dir`` holds is read from there instead.
+    """
+
+    def __init__(self, spark: SparkSession, source_dir: str, newer_dir: str | None = None):
         self.spark = spark
-        self.source_dir = source_dir
+        self.source_dir, self.newer_dir = source_dir, newer_dir
         self._tables: dict[str, DataFrame | None] = {}
 
     def raw(self, name: str) -> DataFrame | None:
-        return read_raw(self.spark, self.source_dir, name, with_order=name in ORDERED_TABLES)
+        for folder in filter(None, (self.newer_dir, self.source_dir)):
+            raw = read_raw(self.spark, folder, name, with_order=name in ORDERED_TABLES)
+            if raw is not None:
+                return raw
+        return None
 
     def clean(self, name: str) -> DataFrame | None:
         """The cleaned raw table ``name``, or ``None`` when it is missing."""
@@ -293,6 +299,25 @@ class Warehouse:
             return None
         return build_fact_payments(fs, self.dim_plan, self.clean("plan_payment_frequency"))
 
+    def payments_of(self, year: int | None = None, once: bool = False) -> DataFrame | None:
+        """Payment fact rows of subscriptions that start in ``year`` (or ever).
+
+        The year is tested on the raw text first, like that of sessions.  With ``once``,
+        exact repeated subscriptions are merged before any join, while rows are narrow.
+        """
+        raw = self.raw("user_plan")
+        if raw is None or self.dim_plan is None:
+            return None
+        if year is not None and (start := source_column(raw, "start_date")):
+            raw = raw.where(C.text_year_prefix(F.col(f"`{start}`"), year))
+        subscriptions = CLEANERS["user_plan"](raw)
+        if year is not None:
+            subscriptions = subscriptions.where(C.year_range("start_date", year, timestamp=False))
+        if once:
+            subscriptions = subscriptions.distinct()
+        fact = build_fact_subscription(subscriptions, self.dim_plan)
+        return build_fact_payments(fact, self.dim_plan, self.clean("plan_payment_frequency"))
+
     def table(self, name: str) -> DataFrame | None:
         """A star table by name (``None`` when its inputs are missing)."""
         return getattr(self, name)
@@ -306,8 +331,8 @@ class Warehouse:
         raw = self.raw("user_play_session")
         if raw is None:
             return None
-        if "start_datetime" in raw.columns:
-            raw = raw.where(C.text_year_prefix("start_datetime", year))
+        if start := source_column(raw, "start_datetime"):
+            raw = raw.where(C.text_year_prefix(F.col(f"`{start}`"), year))
         return CLEANERS["user_play_session"](raw).where(C.year_range("start_datetime", year))
 
     def sessions_in_year(self, year: int) -> DataFrame | None:

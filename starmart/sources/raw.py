@@ -91,6 +91,11 @@ def normalized_name(name: str) -> str:
     return name.strip().lower().replace(" ", "_")
 
 
+def source_column(df: DataFrame, name: str) -> str | None:
+    """The column of a raw table whose normalised name is ``name``, as the table spells it."""
+    return next((c for c in df.columns if normalized_name(c) == name), None)
+
+
 def normalize_columns(df: DataFrame) -> DataFrame:
     """Rename every column to its normalised name; fail on a collision."""
     names = [normalized_name(c) if c != ORDER_COL else c for c in df.columns]
@@ -137,12 +142,15 @@ def _typed(raw: DataFrame, typed: Mapping[str, Callable[[Column], Column]],
 def clean_play_sessions(raw: DataFrame, keep_raw: tuple[str, ...] = ()) -> DataFrame:
     """Sessions with start and end as local wall-clock ``timestamp_ntz``.
 
-    Each column in ``keep_raw`` is also kept untouched as ``<name>_raw``.
+    A status exported under its other name becomes ``status_code``.  Each column in ``keep_raw`` is also kept untouched as ``<name>_raw``.
     """
     kept = tuple(f"{c}_raw" for c in keep_raw)
     if keep_raw:
         raw = raw.withColumns({k: F.col(c) for c, k in zip(keep_raw, kept)})
-    return _typed(raw, {"start_datetime": C.local_timestamp, "end_datetime": C.local_timestamp}, kept)
+    df = _typed(raw, {"start_datetime": C.local_timestamp, "end_datetime": C.local_timestamp}, kept)
+    if "status_code" not in df.columns:
+        df = df.withColumnRenamed("play_session_status_code", "status_code")
+    return df
 
 
 def clean_subscriptions(raw: DataFrame) -> DataFrame:
