@@ -6,13 +6,14 @@ template words are joined by hash with those of the benchmark.  A document
 leaks an item if it holds most of the item's windows, or a long run of them.
 
 Windows with the item's own words always count.  Windows with other values count
-if they fill the placeholders consistently: one value in the item stands for the
+if they hold plain words too and fill the placeholders consistently: one value in the item stands for the
 same value in the document.  Where a few slots differ from that, only their
 windows are left out.  A line break may start a sentence, as after a heading, or
 wrap one, so both readings are tried.
 
-Defined cases: a null text has no window; items of fewer words than a window are
-one window; repeated documents and items are each reported; empty tables give an
+Defined cases: a null text has no window; an item of fewer words than a window is one
+window of its own words, found anywhere in a text from three words on, and only as a
+whole text below that; repeated documents and items are each reported; empty tables give an
 empty result.
 """
 
@@ -32,6 +33,10 @@ from starmart.llm.tables import possibly_in, read_table, stored
 
 WINDOW = 5
 
+#: Plain words that a window needs to match with other values, and words that an item
+#: needs to be found within a longer text.
+LEAST_PLAIN, LEAST_WORDS = 2, 3
+
 #: Share of an item's windows, or windows in a row, that make a leak.
 LEAST_SHARE = 0.8
 LEAST_RUN = 9
@@ -55,7 +60,7 @@ class WordCodes(dict):
     """Code of each word: a hash, with its kind in the lowest bits; 0 for a word of marks only."""
 
     def __missing__(self, word: str) -> int:
-        if len(self) > 400_000:
+        if len(self) > 100_000:
             self.clear()
         bare = word.strip(MARKS)
         unit = word.strip(MARKS.replace("%", "")).lower() in UNITS
@@ -72,8 +77,12 @@ class WordCodes(dict):
 CODES = WordCodes()
 
 
-def template_windows(text: str | None) -> Iterator[tuple[list[np.ndarray], np.ndarray, list[np.ndarray], list[str]]]:
-    """For each reading of a text's line breaks: windows, first words, slots and all words.
+#: Windows, first words, slots and codes.
+Reading = tuple[list[np.ndarray], np.ndarray, list[np.ndarray], np.ndarray]
+
+
+def template_windows(text: str | None) -> Iterator[tuple[list[np.ndarray], np.ndarray, list[np.ndarray], np.ndarray, list[str]]]:
+    """For each reading of a text's line breaks: windows, first words, slots, codes and all words.
 
     Windows are hashes and slots tell which template words are filled in, both with
     capitalised words at the start of a sentence as plain words and as names.
@@ -94,8 +103,8 @@ def template_windows(text: str | None) -> Iterator[tuple[list[np.ndarray], np.nd
             yield *other, words
 
 
-def read_windows(codes: np.ndarray, starts: np.ndarray) -> tuple[list[np.ndarray], np.ndarray, list[np.ndarray]]:
-    """Windows, first words and slots, given the words that start a sentence."""
+def read_windows(codes: np.ndarray, starts: np.ndarray) -> Reading:
+    """Windows, first words, slots and own codes of template words, given the words that start a sentence."""
     flag = lambda kind: (codes & np.uint64(kind)) != 0
     real = codes > 15
     starts = np.diff(np.cumsum(starts)[real], prepend=0) > 0
@@ -103,45 +112,67 @@ def read_windows(codes: np.ndarray, starts: np.ndarray) -> tuple[list[np.ndarray
     number, after_number = flag(NUMBER), np.r_[False, flag(NUMBER)[:-1]][: len(codes)]
     title, unit = flag(TITLE) & ~number, flag(UNIT) & after_number
     name, opening = title & ~starts, title & starts & ~unit
-    codes = np.where(number, PLACEHOLDERS["number"], np.where(unit, PLACEHOLDERS["unit"], np.where(name, PLACEHOLDERS["name"], codes & ~np.uint64(15))))
+    own = codes & ~np.uint64(15)
+    codes = np.where(number, PLACEHOLDERS["number"], np.where(unit, PLACEHOLDERS["unit"], np.where(name, PLACEHOLDERS["name"], own)))
     slot = number | unit | name
     first = ~(name & np.r_[False, name[:-1]][: len(name)])
-    codes, slot, opening, at = codes[first], slot[first], opening[first], at[first]
+    codes, own, slot, opening, at = codes[first], own[first], slot[first], opening[first], at[first]
     named = np.where(opening, PLACEHOLDERS["name"], codes)
-    return [window_hashes(codes), window_hashes(named)], at, [slot, slot | opening]
+    slots = [slot, slot | opening]
+    return [telling_windows(c, own, s) for c, s in zip((codes, named), slots)], at, slots, own
+
 
+def telling_windows(codes: np.ndarray, own: np.ndarray, slot: np.ndarray) -> np.ndarray:
+    """Hashes of template windows; those with hardly a plain word keep their own values."""
+    hashes = window_hashes(codes)
+    plain = np.r_[0, np.cumsum(~slot)]
+    bare = np.flatnonzero(plain[WINDOW:] - plain[:-WINDOW] < LEAST_PLAIN) if len(codes) >= WINDOW else []
+    if len(bare):
+        hashes[bare] = window_hashes(own)[bare]
+    return hashes
 
-def window_hashes(codes: np.ndarray) -> np.ndarray:
-    """One hash for each window of template words."""
-    if 0 < len(codes) < WINDOW:
-        codes = np.pad(codes, (0, WINDOW - len(codes)))
-    n = max(0, len(codes) - WINDOW + 1)
+
+def window_hashes(codes: np.ndarray, size: int = WINDOW) -> np.ndarray:
+    """One hash for each window of ``size`` template words."""
+    n = max(0, len(codes) - size + 1)
     mixed = codes ^ (codes >> np.uint64(29))
-    hashes = np.zeros(n, dtype=np.uint64)
-    for i in range(WINDOW):
+    hashes = np.full(n, 0 if size == WINDOW else size, dtype=np.uint64)
+    for i in range(size):
         hashes += mixed[i : i + n] * FACTORS[i]
     return hashes.view(np.int64)
 
 
-def windows(docs: DataFrame, key: str, text: str, wanted: np.ndarray | None = None) -> DataFrame:
-    """``(row, key, reading, at, window, slots)``: template windows, or those that ``wanted`` may hold."""
+def windows(docs: DataFrame, key: str, text: str, wanted: np.ndarray | None = None, short: tuple[int, ...] = ()) -> DataFrame:
+    """``(row, key, reading, at, size, window, slots)``: template windows, or those that ``wanted`` may hold.
+
+    Texts below ``WINDOW`` words are one shorter window.  Longer ones have windows of the
+    sizes in ``short`` too.
+    """
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out: dict[str, list] = {c: [] for c in ("row", "key", "reading", "at", "window", "slots")}
+            out: dict[str, list] = {c: [] for c in ("row", "key", "reading", "at", "size", "window", "slots")}
             for row, key_value, body in zip(batch["row"], batch["key"], batch["text"]):
-                for reading, ((plain, named), at, slots, words) in enumerate(template_windows(body)):
+                for reading, ((plain, named), at, slots, own, words) in enumerate(template_windows(body)):
                     for hashes, slot, new in ((plain, slots[0], True), (named, slots[1], named != plain)):
                         hits = new if wanted is None else new & wanted[hashes & (FILTER_BITS - 1)]
                         for i in np.flatnonzero(np.broadcast_to(hits, len(hashes))).tolist():
-                            filled = [words[at[j]].strip(MARKS).lower() if slot[j] else "" for j in range(i, min(i + WINDOW, len(at)))]
-                            for column, value in zip(out.values(), (row, key_value, reading, i, int(hashes[i]), filled)):
+                            filled = [words[at[j]].strip(MARKS).lower() if slot[j] else "" for j in range(i, i + WINDOW)]
+                            for column, value in zip(out.values(), (row, key_value, reading, i, WINDOW, int(hashes[i]), filled)):
+                                column.append(value)
+                    for size in {*short, len(own)} if 0 < len(own) < WINDOW else short:
+                        hashes = window_hashes(own, size)
+                        hits = np.arange(len(hashes)) if wanted is None else np.flatnonzero(wanted[hashes & (FILTER_BITS - 1)])
+                        for i in hits.tolist():
+                            for column, value in zip(out.values(), (row, key_value, reading, i, size, int(hashes[i]), [])):
                                 column.append(value)
             if out["row"]:
                 yield pd.DataFrame(out)
+        # the worker process lives on after this task
+        CODES.clear()
 
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(key).cast("string").alias("key"), F.col(text).alias("text"))
-    return rows.mapInPandas(find, "row long, key string, reading int, at int, window long, slots array<string>")
+    return rows.mapInPandas(find, "row long, key string, reading int, at int, size int, window long, slots array<string>")
 
 
 def fitting(places: list[int], old: list[list[str]], new: list[list[str]]) -> list[bool]:
@@ -176,16 +207,18 @@ def leaks(docs: DataFrame, benchmark: DataFrame, key: str, text: str, item: str,
     """
     items = windows(benchmark, item, item_text).select(
         F.col("row").alias("item_row"), F.col("key").alias("item"), F.col("reading").alias("item_reading"),
-        F.col("at").alias("item_at"), "window", F.col("slots").alias("old"),
+        F.col("at").alias("item_at"), F.col("size").alias("item_size"), "window", F.col("slots").alias("old"),
     )
     items = stored(items, "benchmark-windows")
     wanted = np.zeros(FILTER_BITS, dtype=bool)
     marks = items.select(F.col("window").bitwiseAND(F.lit(FILTER_BITS - 1)).alias("bit")).distinct()
     wanted[marks.toPandas()["bit"].to_numpy(dtype=np.int64)] = True
     sizes = items.groupBy("item_row", "item_reading").agg(F.countDistinct("item_at").alias("n_windows"))
-    found = stored(windows(docs, key, text, wanted), "template-windows")
+    sizes_held = [r["item_size"] for r in items.select("item_size").distinct().collect()]
+    short = tuple(n for n in sizes_held if LEAST_WORDS <= n < WINDOW)
+    found = stored(windows(docs, key, text, wanted, short), "template-windows")
     pair = ("row", "key", "item_row", "item", "item_reading")
-    placed = found.join(items, "window").groupBy(*pair, "reading", (F.col("at") - F.col("item_at")).alias("shift")).agg(
+    placed = found.join(items, "window").where("size = item_size").groupBy(*pair, "reading", (F.col("at") - F.col("item_at")).alias("shift")).agg(
         F.collect_set(F.struct("item_at", "old", "slots")).alias("windows")
     )
     pairs = lambda found: F.array_distinct(

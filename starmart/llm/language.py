@@ -161,12 +161,30 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
     return rows.select("doc_id", "held_out", F.col("p.lang").alias("lang_pred"), F.col("p.score").alias("score"))
 
 
+#: Share of the labelled texts of a length that may score lower than the bar is set
+#: from, and the part of their score that still counts as recognised.
+LOWEST, LEEWAY = 0.001, 0.5
+
+
+def size_class(text: Column) -> Column:
+    """Texts by length, in doublings; a short text scores lower than a long one."""
+    return F.floor(F.log2(F.length(text) + 1)).cast("int")
+
+
 def in_known_language(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
-    """Keep documents with a recognised language; texts without letters go.
+    """Keep documents with a recognised language.
 
-    If no row is labelled, no language can be recognised, and all other texts stay.
+    Texts without letters go, and those that score clearly below all but the oddest
+    labelled texts of their length.  If no row is labelled, no language can be
+    recognised, and all other texts stay.
     """
     profiles = learn_profiles(docs, text, lang)
     if not profiles:
         return docs.where(F.col(text).rlike(r"\p{L}"))
-    return docs.withColumn("_p", predicted(F.col(text), profiles)).where(F.col("_p.lang") != UNKNOWN).select(*docs.columns)
+    labelled = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull())
+    scores = labelled.select(size_class(F.col(text)).alias("size"), predicted(F.col(text), profiles)["score"].alias("score"))
+    # one row for each doubling of the length
+    bars = {r["size"]: r["bar"] * LEEWAY for r in scores.groupBy("size").agg(F.percentile_approx("score", LOWEST).alias("bar")).collect()}
+    bar = F.create_map(*(F.lit(x) for pair in sorted(bars.items()) for x in pair))[size_class(F.col(text))]
+    scored = docs.withColumn("_p", predicted(F.col(text), profiles))
+    return scored.where((F.col("_p.lang") != UNKNOWN) & (F.col("_p.score") >= F.coalesce(bar, F.lit(min(bars.values()))))).select(*docs.columns)

@@ -30,13 +30,15 @@ YEAR = "(?:1[89]|20|21)[0-9]{2}"
 
 #: Card numbers in groups of four, with any such groups beside them, in groups of
 #: 4, 6 and 5 or 4, and in one run.
-FOURS = r"[0-9]{4}(?:[ -][0-9]{4}(?![0-9]|-[0-9]{2}-)){3,}(?:[ -][0-9]{1,3}(?![0-9/.-]))?"
+FOURS = r"[0-9]{4}(?:[ -][0-9]{4}(?![0-9]|-[0-9]{2}-)){3,}+(?:[ -][0-9]{1,3}(?![0-9/.-]))?"
 LAYOUTS = rf"(?:{FOURS}|[0-9]{{4}}[ -][0-9]{{6}}[ -][0-9]{{4,5}}|[0-9]{{13,19}})(?![0-9])"
 
 #: Patterns by kind.  Each starts where no longer match could begin and never
-#: steps back inside a run, so a scan is linear in the length of the text.
+#: steps back inside a run, so a scan is linear in the length of the text.  Repeated
+#: groups without an upper bound keep what they took (``++``), since Java would keep a
+#: stack frame for each turn otherwise.
 KINDS = {
-    "mail": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
+    "mail": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "date": rf"(?<![0-9-]){YEAR}-[01][0-9]-[0-3][0-9](?![0-9-])",
     "written": rf"(?<![0-9./-])(?:{YEAR}(?:/[0-9]{{1,2}}/|\.[0-9]{{1,2}}\.)[0-9]{{1,2}}"
     rf"|[0-9]{{1,2}}(?:/[0-9]{{1,2}}/|\.[0-9]{{1,2}}\.|-[0-9]{{1,2}}-){YEAR})(?![0-9/-]|\.[0-9])",

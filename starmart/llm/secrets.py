@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.spans import match_spans
+from starmart.llm.spans import blank_spans, match_spans
 from starmart.llm.tables import read_table, stored, with_row_key
 
 #: What introduces an assigned secret, and the characters of its value.
@@ -40,7 +40,7 @@ UNNAMED = {
     "base64": r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z0-9]*[+/])(?=[a-z0-9+/]*[A-Z])(?=[A-Z0-9+/]*[a-z])(?=[A-Za-z+/]*[0-9])"
     r"(?![A-Za-z0-9+/]*/[A-Z]?[a-z]{2,}/)[A-Za-z0-9+/]{32,}+={0,2}",
     "labelled": SUFFIXED + r"(?=[0-9+/_.=-]*[A-Za-z])(?=[A-Za-z+/_.=-]*[0-9])[A-Za-z0-9+/_.=-]{8,}",
-    "key_block": f"-----BEGIN{KEY_NAME}[\\s\\S]{{1,20000}}?-----END{KEY_NAME}",
+    "key_block": f"-----BEGIN{KEY_NAME}[^-]*+(?:-(?!----)[^-]*+)*+-----END{KEY_NAME}",
 }
 
 PATTERNS = NAMED | UNNAMED
@@ -152,25 +152,11 @@ def redact_live(docs: DataFrame, text: str = "text", owner: str = "source") -> D
     hidden = stored(rows.select("_key", to_hide.alias("_hide")).where(F.size("_hide") > 0).distinct(), "live-secrets")
     body = F.col(text)
 
-    def cut(state: Column, span: Column) -> Column:
-        gap = F.substring(body, state["at"] + 1, span["start"] - state["at"])
-        inside = span["start"] < state["at"]
-        return F.struct(
-            F.greatest(state["at"], span["end"]).alias("at"),
-            F.when(inside, state["out"]).otherwise(F.concat(state["out"], gap, F.lit("<secret>"))).alias("out"),
-        )
-
-    redacted = F.aggregate(
-        "_hide",
-        F.struct(F.lit(0).alias("at"), F.lit("").alias("out")),
-        cut,
-        lambda state: F.concat(state["out"], F.substring(body, state["at"] + 1, F.length(body))),
-    )
     suspect = F.coalesce(F.greatest(*(body.rlike(p) for p in PATTERNS.values())), F.lit(False))
     cleaned = (
         docs.where(suspect)
         .withColumn("_key", F.sha2(text, 256))
         .join(hidden, "_key", "left")
-        .withColumn(text, F.when(F.col("_hide").isNull(), body).otherwise(redacted))
+        .withColumn(text, F.when(F.col("_hide").isNull(), body).otherwise(blank_spans(body, F.col("_hide"), "<secret>")))
     )
     return docs.where(~suspect).unionByName(cleaned.select(*docs.columns))

@@ -1,3 +1,5 @@
+import random
+
 from starmart.llm import decontamination as D
 
 QUESTION = "On Monday Anna Lee drives 120 km in 2 hours and then 60 km more, so how many km does Anna Lee drive on Monday in all?"
@@ -55,3 +57,41 @@ def test_planted_passages_of_the_corpus(spark, data_dir):
     got = {(r.doc_id, r.item_id) for r in D.leaked_items(spark, folder).collect()}
     assert planted and planted <= got
     assert len(got - planted) <= len(planted), got - planted
+
+
+def test_numbers_alone_leak_only_if_equal(spark):
+    item = "What number comes next in 2 4 8 16 32 64 128 256 512 1024 2048 4096 8192 16384 ?"
+    table = " ".join(str(n) for n in range(1000, 1400))
+    _, _, got = leaks(spark, [table, f"{FILLER} {item} {FILLER}", f"{table}\n{item}"], [item])
+    assert set(got) == {(1, 0), (2, 0)}
+
+
+def test_short_questions_are_found_in_long_texts(spark):
+    items = ["Who painted Guernica?", "Paris", "How tall is it"]
+    texts = [f"{FILLER}. Who painted Guernica? {FILLER}", f"{FILLER} Paris {FILLER}", "Who painted Sunflowers?", "paris", f"{FILLER}, how tall is it? {FILLER}"]
+    _, _, got = leaks(spark, texts, items)
+    assert set(got) == {(0, 0), (3, 1), (4, 2)}
+
+
+def test_equals_comparing_words_for_plain_texts(spark):
+    """Without numbers and names, an item leaks by its share of five-word windows, or by a run of them."""
+    rng = random.Random(2)
+    word = lambda: f"w{rng.choice('abcdefghijkl')}{rng.choice('abcdefghijkl')}x"
+    items = [" ".join(word() for _ in range(rng.choice([6, 12, 30]))) for _ in range(8)]
+    texts = []
+    for _ in range(60):
+        part = rng.choice(items).split()
+        cut = part[rng.randrange(3) :][: rng.randrange(5, 31)]
+        if rng.random() < 0.4:
+            cut[rng.randrange(len(cut))] = word()
+        texts.append(" ".join([word() for _ in range(20)] + cut + [word() for _ in range(20)]))
+    expected = set()
+    for i, text in enumerate(texts):
+        held = {tuple(w) for w in zip(*(text.split()[k:] for k in range(5)))}
+        for j, item in enumerate(items):
+            found = [tuple(w) in held for w in zip(*(item.split()[k:] for k in range(5)))]
+            longest = max(len(run) for run in "".join("x" if f else " " for f in found).split(" "))
+            if sum(found) >= D.LEAST_SHARE * len(found) or longest >= D.LEAST_RUN:
+                expected.add((i, j))
+    _, _, got = leaks(spark, texts, items)
+    assert expected and set(got) == expected

@@ -42,3 +42,12 @@ def test_odd_rows(spark):
     assert unlabelled.columns == docs.columns and sorted(r.doc_id for r in unlabelled.collect()) == [0, 1, 4, 5]
     nothing = language.learn_profiles(docs.limit(0))
     assert nothing == {} and {r.p.lang for r in docs.select(language.predicted(F.col("text"), nothing).alias("p")).collect()} == {"und"}
+
+
+def test_texts_in_no_known_language_go(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").select("doc_id", "text", "lang")
+    # Made-up rows of random letters.
+    noise = ["zxq qqq wvw 1", "xkcd zzz qqq www vvv bbb jjj kkk", "zxq " * 300]
+    made = spark.createDataFrame([(-i - 1, t, None) for i, t in enumerate(noise)], docs.schema)
+    kept = {r.doc_id for r in language.in_known_language(docs.unionByName(made)).collect()}
+    assert not any(i < 0 for i in kept) and len(kept) >= 0.995 * docs.count()

@@ -79,3 +79,11 @@ def test_all_documents_of_the_corpus(spark, data_dir):
         assert (r.text == before[r.doc_id]) == (r.n_replaced == 0)
         for mail in re.findall(r"[\w.]+@[\w.]+\w", before[r.doc_id]):
             assert mail not in r.text
+
+
+def test_long_repeated_matches(spark):
+    # Made-up texts whose matches repeat a group very often.
+    mail = "a@b" + ".b" * 100_000
+    texts = [mail, "1234 " * 50_000, "1." * 90_000, "+1 " + "22 " * 50_000]
+    out = replaced(spark, texts)
+    assert out[0].endswith(mail[1:]) and out[0] != mail and [len(t) for t in out[1:]] == [len(t) for t in texts[1:]]
