@@ -219,6 +219,8 @@ def encoded(spark: SparkSession, text: Column, model: str) -> Column:
                 ids = pieces.encode(texts[at:end])
                 yield pd.DataFrame({"ids": [np.array(i, dtype=np.int32) for i in ids], "decoded": map(pieces.decode, ids)})
                 at = end
+        # the worker process lives on, and other stages need its memory
+        pieces.known.clear()
 
     return encode(text)
 
