@@ -19,6 +19,34 @@ from pyspark.sql import functions as F
 _POS_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
 
 
+def latest_by_key(df: DataFrame, key: str, order: Sequence[str], value: str) -> DataFrame:
+    """Fill ``value`` with the last one up to each row of the same ``key`` in ``order``.
+
+    This joins rows to the latest earlier row of another table, once both are in one
+    table.  ``order`` must be total within a key; nulls come first.  Rows before the first
+    value of their key stay null.
+    """
+    cols = [key, *order]
+    held = F.when(F.col(value).isNotNull(), F.struct(F.col(key).alias("key"), F.col(value).alias("value")))
+    tagged = (
+        df.repartitionByRange(*cols).sortWithinPartitions(*cols)
+        .withColumn("_row_id", F.monotonically_increasing_id())
+        .withColumn("_part", F.shiftright("_row_id", _POS_BITS))
+        .withColumn("_held", held)
+        .checkpoint(eager=True)
+    )
+    inside = Window.partitionBy("_part").orderBy("_row_id").rowsBetween(Window.unboundedPreceding, 0)
+    # what the partitions before hold last: a table with one row per partition
+    lasts = tagged.groupBy("_part").agg(F.max_by("_held", F.when(F.col("_held").isNotNull(), F.col("_row_id"))).alias("_last"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = lasts.select(F.col("_part").alias("_p"), F.last("_last", ignorenulls=True).over(before).alias("_carried"))
+    local = tagged.withColumn("_inside", F.last("_held", ignorenulls=True).over(inside))
+    joined = local.join(F.broadcast(carried), local["_part"] == carried["_p"], "left")
+    found = F.coalesce("_inside", "_carried")
+    filled = F.when(found["key"] == F.col(key), found["value"])
+    return joined.select(*[filled.alias(c) if c == value else F.col(c) for c in df.columns])
+
+
 def next_by_key(df: DataFrame, key: str, order: Sequence[str], values: Sequence[str],
                 prefix: str = "next_") -> DataFrame:
     """Add ``prefix + v`` for each of ``values``: the value on the next row of the

@@ -18,7 +18,7 @@ from starmart.plans import quality, sessions, subscriptions
 from starmart.functions.columns import local_timestamp, null_tokens_to_null, plain_date
 from starmart.plans.warehouse import STAR_TABLES, Warehouse, build_fact_payments
 from starmart.sources.raw import (
-    RAW_TABLES, clean_play_sessions, csv_scan, csv_sink, empty_if_present, parquet_sink, read_raw, work_dir,
+    RAW_TABLES, clean_play_sessions, csv_scan, csv_sink, parquet_sink, read_raw, stored_output, withdraw_output, work_dir,
 )
 
 # Facts are read mostly by start period; their files are clustered on it.
@@ -31,29 +31,30 @@ PUBLISH_SCHEMA = T.StructType([
 ])
 
 
-def publish_table(spark: SparkSession, df: DataFrame, output_dir: str, name: str,
+def publish_table(spark: SparkSession, df: DataFrame | None, output_dir: str, name: str,
                   count_csv: bool = True) -> tuple[DataFrame, int, int | None] | None:
-    """Write ``df`` as Parquet and headed CSV; ``None`` if empty.
+    """Write ``df`` as Parquet and headed CSV; ``None`` if it is absent or empty.
 
-    An earlier output of a table that is now empty is emptied too.
+    The table is computed once, for its Parquet copy; everything else reads that.
+    Earlier outputs of a table that now has no rows are withdrawn.
 
     Returns the Parquet read-back and the row counts read back from each copy
     (the CSV count only with ``count_csv``; Parquet counts come from footers).
     """
-    if df is None or df.isEmpty():
-        empty_if_present(spark, f"{output_dir}/parquet/{name}", "parquet")
-        empty_if_present(spark, f"{output_dir}/csv/{name}", "csv")
-        return None
-    if name in CLUSTER_BY and CLUSTER_BY[name] in df.columns:
-        # rows of each file ordered by start, so row-group statistics let
-        # year filters on the published table skip most of it
-        df = df.sortWithinPartitions(CLUSTER_BY[name])
-    pq_path = f"{output_dir}/parquet/{name}"
-    parquet_sink(df, pq_path)
-    back = spark.read.parquet(pq_path)
-    csv_path = f"{output_dir}/csv/{name}"
-    csv_sink(back, csv_path)
-    return back, back.count(), csv_scan(spark, csv_path).count() if count_csv else None
+    pq_path, csv_path = f"{output_dir}/parquet/{name}", f"{output_dir}/csv/{name}"
+    if df is not None:
+        if name in CLUSTER_BY and CLUSTER_BY[name] in df.columns:
+            # rows of each file ordered by start, so row-group statistics let
+            # year filters on the published table skip most of it
+            df = df.sortWithinPartitions(CLUSTER_BY[name])
+        parquet_sink(df, pq_path)
+        back = spark.read.parquet(pq_path)
+        if rows := back.count():
+            csv_sink(back, csv_path)
+            return back, rows, csv_scan(spark, csv_path).count() if count_csv else None
+    withdraw_output(spark, pq_path, "parquet")
+    withdraw_output(spark, csv_path, "csv")
+    return None
 
 
 def publish_star(spark: SparkSession, wh: Warehouse, output_dir: str,
@@ -94,59 +95,66 @@ def _small_csv(df: DataFrame, path: str) -> None:
     csv_sink(df.coalesce(1), path)
 
 
+def insight_names(year: int) -> list[str]:
+    """The six insight tables of a year."""
+    return [f"sessions_by_channel_{year}", f"monthly_sessions_{year}", f"monthly_sessions_forecast_{year + 1}",
+            f"plan_mix_and_revenue_{year}", f"monthly_revenue_{year}", f"monthly_revenue_forecast_{year + 1}"]
+
+
 def write_insights(spark: SparkSession, published: dict[str, DataFrame], output_dir: str, year: int = 2024,
                    horizon: int = 12) -> dict[str, DataFrame]:
-    """Write the six insight tables that apply, concurrently; returns them."""
-    fact = published.get("fact_play_session")
-    dim_channel = published.get("dim_channel")
-    payments = published.get("fact_payments")
-    tasks: dict[str, DataFrame] = {}
-    if fact is not None and dim_channel is not None:
-        tasks[f"sessions_by_channel_{year}"] = sessions.sessions_by_channel_report(fact, dim_channel, year)
-    if payments is not None:
-        tasks[f"plan_mix_and_revenue_{year}"] = subscriptions.plan_mix_report(payments, year)
-
-    def monthly_sessions_pair() -> dict[str, DataFrame]:
-        monthly = sessions.monthly_sessions_report(fact, year)
-        if monthly.count() < 2:
-            return {}
-        return {f"monthly_sessions_{year}": monthly,
-                f"monthly_sessions_forecast_{year + 1}": sessions.sessions_forecast_report(monthly, year, horizon)}
-
-    def monthly_revenue_pair() -> dict[str, DataFrame]:
-        revenue = subscriptions.monthly_revenue_report(payments, year)
-        if revenue.count() < 2:
-            return {}
-        return {f"monthly_revenue_{year}": revenue,
-                f"monthly_revenue_forecast_{year + 1}": subscriptions.revenue_forecast_report(revenue, year, horizon)}
-
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        pairs = []
-        if fact is not None:
-            pairs.append(pool.submit(monthly_sessions_pair))
-        if payments is not None:
-            pairs.append(pool.submit(monthly_revenue_pair))
-        for f in pairs:
-            tasks.update(f.result())
-    order = [f"sessions_by_channel_{year}", f"monthly_sessions_{year}", f"monthly_sessions_forecast_{year + 1}",
-             f"plan_mix_and_revenue_{year}", f"monthly_revenue_{year}", f"monthly_revenue_forecast_{year + 1}"]
-    names = [n for n in order if n in tasks]
-    for n in order:
-        if n not in tasks:
-            empty_if_present(spark, f"{output_dir}/insights/{n}", "csv")
-    with ThreadPoolExecutor(max_workers=max(1, len(names))) as pool:
-        list(pool.map(lambda n: _small_csv(tasks[n], f"{output_dir}/insights/{n}"), names))
-    return {n: tasks[n] for n in names}
+    """Write the six insight tables that apply, concurrently; returns them read back.
+
+    A monthly series is computed once: its forecast reads what was written.  A series of
+    fewer than two months has no table.  Earlier outputs that don't apply any more are
+    withdrawn.
+    """
+    fact, channels, payments = (published.get(n) for n in ("fact_play_session", "dim_channel", "fact_payments"))
+    by_channel, sessions_name, sessions_next, mix, revenue_name, revenue_next = insight_names(year)
+
+    def write(name: str, df: DataFrame | None, least: int = 0) -> dict[str, DataFrame]:
+        path = f"{output_dir}/insights/{name}"
+        if df is not None:
+            _small_csv(df, path)
+            back = spark.read.schema(df.schema).option("header", True).option("escape", '"').csv(path)
+            if not least or back.count() >= least:
+                return {name: back}
+        withdraw_output(spark, path, "csv")
+        return {}
+
+    def series(name: str, df: DataFrame | None, next_name: str, forecast) -> dict[str, DataFrame]:
+        found = write(name, df, least=2)
+        return found | write(next_name, forecast(found[name], year, horizon) if found else None)
+
+    tasks = [
+        lambda: write(by_channel, None if fact is None or channels is None else sessions.sessions_by_channel_report(fact, channels, year)),
+        lambda: series(sessions_name, None if fact is None else sessions.monthly_sessions_report(fact, year), sessions_next,
+                       sessions.sessions_forecast_report),
+        lambda: write(mix, None if payments is None else subscriptions.plan_mix_report(payments, year)),
+        lambda: series(revenue_name, None if payments is None else subscriptions.monthly_revenue_report(payments, year), revenue_next,
+                       subscriptions.revenue_forecast_report),
+    ]
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        written = [future.result() for future in [pool.submit(task) for task in tasks]]
+    return {name: df for part in written for name, df in part.items()}
+
+
+def stored_outputs(spark: SparkSession, output_dir: str, year: int = 2024) -> DataFrame:
+    """``(output, rows)`` of every table that a run left in an output folder."""
+    places = [(n, f"parquet/{n}", "parquet") for n in STAR_TABLES] + [("data_quality_checks", "data_quality_checks", "csv")]
+    places += [(n, f"insights/{n}", "csv") for n in insight_names(year)]
+    found = [(n, stored_output(spark, f"{output_dir}/{path}", kind)) for n, path, kind in places]
+    return spark.createDataFrame([(n, df.count()) for n, df in found if df is not None], "output string, rows bigint")
 
 
 class WarehouseRun:
     """One run of the whole job over a source folder into an output folder."""
 
     def __init__(self, spark: SparkSession, source_dir: str, output_dir: str, year: int = 2024,
-                 horizon: int = 12, validate: bool = True):
+                 horizon: int = 12, validate: bool = True, newer_dir: str | None = None):
         self.spark, self.source_dir, self.output_dir = spark, source_dir, output_dir
         self.year, self.horizon, self.validate = year, horizon, validate
-        self.warehouse = Warehouse(spark, source_dir)
+        self.warehouse = Warehouse(spark, source_dir, newer_dir)
         self.published: dict[str, DataFrame] = {}
         self.publish_counts: list = []
         self.checks: DataFrame | None = None
@@ -256,6 +264,21 @@ def etl_run_summary(spark: SparkSession, source_dir: str, output_dir: str | None
     return WarehouseRun(spark, source_dir, out, year, validate=validate).run().summary()
 
 
+def warehouse_columns(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish the star tables and describe every column: rows, non-null and different values."""
+    published, _ = publish_star(spark, Warehouse(spark, source_dir), output_dir or work_dir(spark, "columns"), count_csv=False)
+    parts = []
+    for name, df in published.items():
+        facts = F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.count(F.lit(1)).alias("rows"), F.count(c).alias("filled"),
+                     F.count_distinct(c).alias("distinct_values")) for c in df.columns])
+        parts.append(df.agg(facts.alias("f")).select(F.lit(name).alias("table_name"), F.explode("f").alias("f")).select("table_name", "f.*"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def quarantine_bad_sessions(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Flag untrusted session rows with every reason, writing both sides.
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.operators.ordering import sort_bounded
@@ -77,24 +77,24 @@ def dq_foreign_key(df: DataFrame, col: str, dim: DataFrame, key: str, min_ratio:
     return m.select(F.coalesce(ratio >= min_ratio, F.lit(False)).alias("passed"))
 
 
-def _check_rows(agg: DataFrame, checks: Sequence[tuple[int, str, Column]], applies: Column) -> DataFrame:
+def _check_rows(agg: DataFrame, *checks: tuple[int, str, Column, Column]) -> DataFrame:
+    """One row per check ``(place, name, passed, applies)`` of a one-row aggregate."""
     rows = F.array(*[
-        F.struct(F.lit(p).alias("position"), F.lit(n).alias("check"), c.alias("passed")) for p, n, c in checks
+        F.struct(F.lit(p).alias("position"), F.lit(n).alias("check"), c.alias("passed"), a.alias("applies")) for p, n, c, a in checks
     ])
-    return agg.select(F.explode(rows).alias("r"), applies.alias("_applies")).select("r.*", "_applies")
+    return agg.select(F.explode(rows).alias("r")).select("r.*")
 
 
 def data_quality_checks(dims: dict[str, DataFrame | None], fact_play_session: DataFrame | None,
                         min_ratio: float = MIN_RATIO) -> DataFrame:
     """The eleven advisory checks, in order, as ``(position, check, passed)``.
 
-    Checks on an empty or absent table are left out, except the first.
+    Checks on an empty or absent table are left out, except the first, and the others
+    are numbered without gaps.  A check on two tables needs rows in both.
     ``dims["dim_date"]`` is required; it is empty, not absent, without dates.
     """
-    parts = []
-    dim_date = dims["dim_date"]
-    parts.append(_check_rows(dim_date.agg(dq_not_empty().alias("n")),
-                         [(1, "dim_date not empty", F.col("n"))], F.lit(True)))
+    n = F.col("n")
+    parts = [_check_rows(dims["dim_date"].agg(dq_not_empty().alias("n")), (1, "dim_date not empty", n, F.lit(True)))]
     for pos, name, key, natural in (
         (2, "dim_channel", "channel_key", "channel_code"),
         (4, "dim_status", "status_key", "status_code"),
@@ -104,26 +104,30 @@ def data_quality_checks(dims: dict[str, DataFrame | None], fact_play_session: Da
         df = dims.get(name)
         if df is None:
             continue
-        checks = [(pos, f"{name} surrogate key present", dq_column_present(df, key))]
+        checks = [(pos, f"{name} surrogate key present", dq_column_present(df, key), n)]
         aggs = [dq_not_empty().alias("n")]
         if natural is not None:
             aggs.append(dq_unique(df, natural).alias("u"))
-            checks.append((pos + 1, f"{name}.{natural} unique", F.col("u")))
-        parts.append(_check_rows(df.agg(*aggs), checks, F.col("n")))
-    f = fact_play_session
+            checks.append((pos + 1, f"{name}.{natural} unique", F.col("u"), n))
+        parts.append(_check_rows(df.agg(*aggs), *checks))
+    f, channels = fact_play_session, dims.get("dim_channel")
     if f is not None:
         agg = f.agg(dq_not_empty().alias("n"), dq_coverage(f, "start_datetime_date_key", min_ratio).alias("cov"))
-        checks = [(9, "fact_play_session.start_date_key >=95% coverage", F.col("cov"))]
-        if "channel_key" in f.columns and dims.get("dim_channel") is not None:
-            fk = dq_foreign_key(f, "channel_key", dims["dim_channel"], "channel_key", min_ratio)
-            agg = agg.crossJoin(fk.withColumnRenamed("passed", "fk"))
-            checks.append((10, "fact_play_session.channel_key valid >=95%", F.col("fk")))
-        checks.append((11, "fact_play_session has duration_minutes", dq_column_present(f, "duration_minutes")))
-        parts.append(_check_rows(agg, checks, F.col("n")))
+        checks = [
+            (9, "fact_play_session.start_date_key >=95% coverage", F.col("cov"), n),
+            (11, "fact_play_session has duration_minutes", dq_column_present(f, "duration_minutes"), n),
+        ]
+        if "channel_key" in f.columns and channels is not None:
+            matched = dq_foreign_key(f, "channel_key", channels, "channel_key", min_ratio).withColumnRenamed("passed", "fk")
+            agg = agg.crossJoin(matched).crossJoin(channels.agg(dq_not_empty().alias("has_channels")))
+            checks.append((10, "fact_play_session.channel_key valid >=95%", F.col("fk"), n & F.col("has_channels")))
+        parts.append(_check_rows(agg, *checks))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return sort_bounded(out.where("_applies").drop("_applies"), "position")
+    # at most eleven rows
+    place = F.row_number().over(Window.orderBy("position")).cast("int")
+    return sort_bounded(out.where("applies").select(place.alias("position"), "check", "passed"), "position")
 
 
 def dq_summary_report(report: DataFrame) -> DataFrame:
@@ -246,7 +250,10 @@ def invalid_emails_report(registrations: DataFrame) -> DataFrame:
 # --- queries over a source folder --------------------------------------------
 
 def _star(wh: Warehouse) -> tuple[dict[str, DataFrame | None], DataFrame | None]:
-    dims = {n: wh.table(n) for n in ("dim_date", "dim_channel", "dim_status", "dim_plan", "dim_user")}
+    dims = {n: wh.table(n) for n in ("dim_date", "dim_channel", "dim_status", "dim_plan")}
+    users = wh.clean("app_user")
+    # the user dimension has a row for every account, so its keys need not be worked out
+    dims["dim_user"] = None if users is None or wh.registrations is None else users.select(F.col("user_id").alias("user_key"))
     return dims, wh.fact_play_session
 
 

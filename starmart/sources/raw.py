@@ -46,6 +46,9 @@ RAW_SCHEMAS = {
                           "channel_code string, status_code string"),
 }
 
+# Tables of numbers, codes and times, whose fields never hold a line break.
+PLAIN_TABLES = ("user_plan", "user_play_session")
+
 # Column that records each row's position in its source, used wherever
 # "first appearance" or "last listing" decides a result.
 ORDER_COL = "_src_order"
@@ -63,9 +66,10 @@ def read_raw(spark: SparkSession, source_dir: str, name: str, with_order: bool =
     that sorts rows in stored order.
     """
     row = F.col("_metadata.row_index")
-    df = _if_present(lambda: spark.read.parquet(table_path(source_dir, name)))
+    df = read_if_present(lambda: spark.read.parquet(table_path(source_dir, name)))
     if df is None:
-        df = _if_present(lambda: csv_scan(spark, f"{source_dir.rstrip('/')}/{name}.csv"))
+        df = read_if_present(lambda: csv_scan(
+            spark, f"{source_dir.rstrip('/')}/{name}.csv", line_breaks=name not in PLAIN_TABLES))
         row = F.monotonically_increasing_id()
         if df is None:
             return None
@@ -77,11 +81,12 @@ def read_raw(spark: SparkSession, source_dir: str, name: str, with_order: bool =
     return df
 
 
-def _if_present(read: Callable[[], DataFrame]) -> DataFrame | None:
+def read_if_present(read: Callable[[], DataFrame]) -> DataFrame | None:
+    """The table that ``read`` opens, or ``None`` where there is no path or no file."""
     try:
         return read()
     except AnalysisException as e:
-        if "PATH_NOT_FOUND" in str(e) or "Path does not exist" in str(e):
+        if any(missing in str(e) for missing in ("PATH_NOT_FOUND", "Path does not exist", "UNABLE_TO_INFER_SCHEMA")):
             return None
         raise
 
@@ -142,7 +147,8 @@ def _typed(raw: DataFrame, typed: Mapping[str, Callable[[Column], Column]],
 def clean_play_sessions(raw: DataFrame, keep_raw: tuple[str, ...] = ()) -> DataFrame:
     """Sessions with start and end as local wall-clock ``timestamp_ntz``.
 
-    A status exported under its other name becomes ``status_code``.  Each column in ``keep_raw`` is also kept untouched as ``<name>_raw``.
+    A status exported under its other name becomes ``status_code``.  Each column
+    in ``keep_raw`` is also kept untouched as ``<name>_raw``.
     """
     kept = tuple(f"{c}_raw" for c in keep_raw)
     if keep_raw:
@@ -208,12 +214,15 @@ def load_sources(spark: SparkSession, source_dir: str, tables: tuple[str, ...] =
     return out
 
 
-def csv_scan(spark: SparkSession, path: str, infer_types: bool = False) -> DataFrame:
-    """Read headed CSV; quoted fields may hold commas, quotes and newlines."""
+def csv_scan(spark: SparkSession, path: str, infer_types: bool = False, line_breaks: bool = True) -> DataFrame:
+    """Read headed CSV; quoted fields may hold commas, quotes and newlines.
+
+    Without ``line_breaks`` in fields, several tasks share a large file.
+    """
     return (
         spark.read.option("header", True)
         .option("escape", '"')
-        .option("multiLine", True)
+        .option("multiLine", line_breaks)
         .option("inferSchema", infer_types)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
@@ -266,11 +275,19 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return d
 
 
-def empty_if_present(spark: SparkSession, path: str, kind: str) -> None:
-    """Overwrite an earlier output with an empty table, so no stale rows stay.
+def stored_output(spark: SparkSession, path: str, kind: str) -> DataFrame | None:
+    """The table that an earlier job wrote to ``path``, or ``None``; ``kind`` is ``parquet`` or ``csv``."""
+    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", kind == "csv")
+    df = read_if_present(lambda: reader.format(kind).load(path))
+    return df if df is not None and df.columns else None
+
+
+def withdraw_output(spark: SparkSession, path: str, kind: str) -> None:
+    """Replace an earlier output that no longer applies by nothing, so readers find no table there.
 
-    ``kind`` is ``parquet`` or ``csv``; nothing is written where no output is.
+    The write has no rows and no file without rows, as its column of partitions has no
+    value.  Nothing is written where no output is.
     """
-    old = _if_present(lambda: spark.read.option("header", True).format(kind).load(path))
-    if old is not None and old.columns:
-        spark.createDataFrame([], old.schema).write.option("header", True).format(kind).mode("overwrite").save(path)
+    if stored_output(spark, path, kind) is not None:
+        nothing = spark.createDataFrame([], "part int, value int")
+        nothing.write.format(kind).partitionBy("part").mode("overwrite").save(path)

@@ -29,7 +29,7 @@ from starmart.operators.lookups import last_wins_table
 from starmart.plans.job import check_sessions, split_sessions
 from starmart.plans.sessions import with_channel_name
 from starmart.plans.warehouse import Warehouse, build_fact_play_session
-from starmart.sources.raw import ORDER_COL, RAW_SCHEMAS, clean_play_sessions, clean_subscriptions
+from starmart.sources.raw import ORDER_COL, RAW_SCHEMAS, clean_play_sessions, clean_subscriptions, read_if_present
 
 
 def wall_clock_instant(c: Column | str) -> Column:
@@ -50,10 +50,12 @@ def instant_wall_clock(c: Column | str) -> Column:
 def read_landing(spark: SparkSession, landing: str, table: str) -> DataFrame:
     """Stream new Parquet files of raw ``table`` from a landing folder, oldest first.
 
-    The table's declared schema is used, so a stream can start before any
-    file has landed.
+    Columns are read as the landed files name them.  Before any file has landed,
+    the table's usual columns are expected, so a stream can start at once.
     """
-    return spark.readStream.schema(RAW_SCHEMAS[table]).option("maxFilesPerTrigger", 64).parquet(landing)
+    landed = read_if_present(lambda: spark.read.parquet(landing))
+    schema = RAW_SCHEMAS[table] if landed is None else landed.schema
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", 64).parquet(landing)
 
 
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

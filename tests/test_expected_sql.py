@@ -5,10 +5,10 @@ import decimal
 import duckdb
 import pytest
 
-from starmart.plans import capacity, charges, holdings, people, players, quality, sessions, subscriptions, tables
+from starmart.plans import capacity, charges, history, holdings, people, players, quality, sessions, subscriptions, tables
 from starmart.sources.raw import RAW_TABLES
 
-MODULES = (sessions, subscriptions, tables, quality, players, people, charges, holdings, capacity)
+MODULES = (sessions, subscriptions, tables, quality, players, people, charges, holdings, capacity, history)
 # every query function with an expected-result SQL constant named after it
 CASES = [
     (m, n[: -len("_SQL")].lower())

@@ -71,3 +71,13 @@ def test_built_star_tables_have_the_declared_types(spark, data_dir):
     for name, ddl in tables.STAR_SCHEMAS.items():
         built = getattr(tables, name)(spark, f"{data_dir}/sf0.001")
         assert built.schema.simpleString() == spark.createDataFrame([], ddl).schema.simpleString(), name
+
+
+def test_checks_on_an_empty_channel_table_are_left_out(spark, data_dir, scratch):
+    folder = _subset(data_dir, scratch, ["channel_code"])
+    spark.read.parquet(f"{data_dir}/sf0.001/channel_code.parquet").limit(0).write.parquet(f"{folder}/channel_code.parquet")
+    rows = quality.data_quality_report(spark, folder).collect()
+    assert [r.position for r in rows] == list(range(1, 9)) and not any("channel" in r.check for r in rows)
+    job.build_star_warehouse(spark, folder, f"{folder}-out")
+    written = spark.read.option("header", True).csv(f"{folder}-out/data_quality_checks").collect()
+    assert [r.check for r in written] == [r.check for r in rows]

@@ -43,5 +43,6 @@ def test_a_rerun_leaves_no_stale_rows(spark, data_dir, scratch):
     read("user_play_session").where(F.lit(False)).write.mode("overwrite").parquet(f"{folder}/user_play_session.parquet")
     second = {r.table_name for r in job.build_star_warehouse(spark, folder, out).collect()}
     assert "fact_play_session" in first - second
-    assert spark.read.parquet(f"{out}/parquet/fact_play_session").isEmpty()
-    assert spark.read.option("header", True).csv(f"{out}/csv/fact_play_session").isEmpty()
+    left = {r.output for r in job.stored_outputs(spark, out).collect()}
+    assert left == second | {"data_quality_checks"}
+    assert job.stored_output(spark, f"{out}/csv/fact_play_session", "csv") is None
