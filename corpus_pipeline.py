@@ -13,18 +13,34 @@ from starmart.llm import decontamination, language, pieces, secrets, simhash
 from starmart.llm.tables import read_table, stored
 
 
+#: Most documents that Spark hands to Python at a time.  Two tasks share an executor's
+#: memory with the workers of earlier stages, and documents can be long.
+BATCH = 2000
+
+
+def hand_over_in_small_batches(spark: SparkSession) -> None:
+    """Limit the session's batches to ``BATCH`` rows; a lower limit stays."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    limit = int(spark.conf.get(name, "0"))
+    if not 0 < limit <= BATCH:
+        spark.conf.set(name, str(BATCH))
+
+
 def keep_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without a recognisable language go."""
+    hand_over_in_small_batches(spark)
     return language.in_known_language(docs)
 
 
 def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each near-duplicate group stays."""
+    hand_over_in_small_batches(spark)
     return simhash.one_of_each_group(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that leak a benchmark item go."""
+    hand_over_in_small_batches(spark)
     return decontamination.without_leaks(docs, read_table(spark, folder, "benchmark"))
 
 
@@ -35,6 +51,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Every document gets its token ids."""
+    hand_over_in_small_batches(spark)
     return pieces.with_pieces(docs)
 
 

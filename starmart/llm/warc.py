@@ -51,9 +51,10 @@ def write_archives(pages: DataFrame, path: str, key: str, url: str, payload: str
     revisits = F.col("first").isNotNull() & ~F.col("key").eqNullSafe(F.col("first"))
     name = lambda c: F.concat(F.lit("<urn:page:"), F.coalesce(F.col(c).cast("string"), F.lit("")), F.lit(">\r\n"))
     http = F.concat(F.lit(HTTP), F.octet_length("body"), F.lit(GAP))
+    now = F.to_utc_timestamp(F.current_timestamp(), F.current_timezone())
     head = F.concat(
         F.lit("WARC-Record-ID: "), name("key"), F.lit("WARC-Target-URI: "), F.regexp_replace("url", "[\r\n]", ""),
-        F.lit("\r\nWARC-Date: "), F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'"),
+        F.lit("\r\nWARC-Date: "), F.date_format(now, "yyyy-MM-dd'T'HH:mm:ss'Z'"),
         F.lit("\r\nWARC-Payload-Digest: sha1:"), "digest", F.lit("\r\nContent-Type: application/http; msgtype=response\r\n"),
     )
     profile = "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"
