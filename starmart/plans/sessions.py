@@ -145,14 +145,17 @@ def approx_session_duration_quantiles_report(fact: DataFrame, dim_channel: DataF
 def sessions_per_user_report(fact: DataFrame) -> DataFrame:
     s = distinct_sessions(fact.where(F.col("user_id").isNotNull()))
     d = F.col("duration_minutes")
-    return s.groupBy("user_id").agg(
-        F.count("*").alias("sessions"),
-        F.min("start_datetime").alias("first_start"),
-        F.max("start_datetime").alias("last_start"),
-        F.coalesce(F.sum(F.when(d >= 0, d)), F.lit(0.0)).alias("total_minutes"),
-        # channel keys come from the channel code table, so each player's set
-        # is bounded by its size and combines map-side, unlike a distinct count
-        F.size(F.collect_set("channel_key")).cast("long").alias("channels"),
+    # a player has one row per channel used, so both steps are plain hash aggregates
+    per_channel = s.groupBy("user_id", "channel_key").agg(
+        F.count("*").alias("n"), F.min("start_datetime").alias("first"), F.max("start_datetime").alias("last"),
+        F.sum(F.when(d >= 0, d)).alias("minutes"),
+    )
+    return per_channel.groupBy("user_id").agg(
+        F.sum("n").alias("sessions"),
+        F.min("first").alias("first_start"),
+        F.max("last").alias("last_start"),
+        F.coalesce(F.sum("minutes"), F.lit(0.0)).alias("total_minutes"),
+        F.count("channel_key").alias("channels"),
     )
 
 
@@ -196,11 +199,12 @@ def hourly_session_profile_report(sessions: DataFrame, year: int = DEFAULT_YEAR)
 
 def new_vs_returning_report(sessions: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     s = sessions.where(F.col("user_id").isNotNull() & F.col("start_datetime").isNotNull())
-    first = s.groupBy("user_id").agg(C.month_label(F.min("start_datetime")).alias("first_month"))
-    active = _in_year(s, year).select("user_id", C.month_label("start_datetime").alias("month")).distinct()
-    joined = active.join(first, "user_id")
+    # the history is read once; a player has at most one row per calendar month
+    months = s.select("user_id", C.month_label("start_datetime").alias("month")).distinct()
+    played = months.groupBy("user_id").agg(F.min("month").alias("first_month"), F.collect_list("month").alias("months"))
+    active = played.select("first_month", F.explode("months").alias("month")).where(F.col("month").startswith(f"{year}-"))
     new = F.count(F.when(F.col("first_month") == F.col("month"), 1))
-    out = joined.groupBy("month").agg(F.count("*").alias("active_players"), new.alias("new_players")).withColumn(
+    out = active.groupBy("month").agg(F.count("*").alias("active_players"), new.alias("new_players")).withColumn(
         "returning_players", F.col("active_players") - F.col("new_players")
     )
     return sort_bounded(out, "month")
