@@ -60,7 +60,7 @@ class WordCodes(dict):
     """Code of each word: a hash, with its kind in the lowest bits; 0 for a word of marks only."""
 
     def __missing__(self, word: str) -> int:
-        if len(self) > 100_000:
+        if len(self) > 200_000:
             self.clear()
         bare = word.strip(MARKS)
         unit = word.strip(MARKS.replace("%", "")).lower() in UNITS
