@@ -128,7 +128,8 @@ def telling_windows(codes: np.ndarray, own: np.ndarray, slot: np.ndarray) -> np.
     plain = np.r_[0, np.cumsum(~slot)]
     bare = np.flatnonzero(plain[WINDOW:] - plain[:-WINDOW] < LEAST_PLAIN) if len(codes) >= WINDOW else []
     if len(bare):
-        hashes[bare] = window_hashes(own)[bare]
+        mixed = own ^ (own >> np.uint64(29))
+        hashes[bare] = sum(mixed[bare + i] * FACTORS[i] for i in range(WINDOW)).view(np.int64)
     return hashes
 
 
