@@ -137,14 +137,22 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     turn = np.where(step != 0, np.arange(n), n - 1)
     smaller = step[np.minimum.accumulate(turn[::-1])[::-1]] > 0
     seeds = np.flatnonzero(smaller[1:] & ~smaller[:-1]) + 1
-    rank = np.zeros(len(seeds), dtype=np.int64)
+    # a seed's rank is the place of the first seed equal to it so far; only tied seeds are compared further
+    rank, tied = np.zeros(len(seeds), dtype=np.int64), np.arange(len(seeds))
     for depth in range(0, 56, 8):
-        word = words_at(text, np.minimum(seeds + depth, n - 8))
-        order = np.lexsort((word, rank))
-        fresh = np.r_[False, (rank[order][1:] != rank[order][:-1]) | (word[order][1:] != word[order][:-1])]
-        rank[order] = np.cumsum(fresh)
-        if len(seeds) == 0 or rank.max() == len(seeds) - 1:
+        if len(tied) == 0:
             break
+        word = words_at(text, np.minimum(seeds[tied] + depth, n - 8))
+        order = np.argsort(word)
+        within = np.empty(len(tied), dtype=np.int64)
+        within[order] = np.cumsum(np.r_[False, word[order][1:] != word[order][:-1]])
+        both = rank[tied] << 32 | within
+        order = np.argsort(both)
+        both, place = both[order], np.arange(len(tied))
+        group, head = both >> 32, np.r_[True, both[1:] != both[:-1]]
+        group_start = np.maximum.accumulate(np.where(np.r_[True, group[1:] != group[:-1]], place, 0))
+        rank[tied[order]] = group + np.maximum.accumulate(np.where(head, place, 0)) - group_start
+        tied = tied[order[~(head & np.r_[head[1:], True])]]
     seeds = seeds[np.argsort(rank, kind="stable")]
     end = np.cumsum(np.bincount(text, minlength=256))
     start = end - np.bincount(text, minlength=256)

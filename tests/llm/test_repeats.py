@@ -77,3 +77,16 @@ def test_rows_of_a_shard_in_parts(monkeypatch):
     parts = repeats.shard_spans(strings)
     assert len(whole) > 50
     pd.testing.assert_frame_equal(whole, parts)
+
+
+def test_suffix_sorting_compares_only_tied_seeds_further(monkeypatch):
+    rng = np.random.default_rng(5)
+    body = rng.integers(1, 255, 20_000).astype(np.uint8)
+    text = np.concatenate([body, body[:300], np.zeros(64, dtype=np.uint8)])
+    compared, words_at = [], repeats.words_at
+    monkeypatch.setattr(repeats, "words_at", lambda data, at: compared.append(len(at)) or words_at(data, at))
+    order = repeats.suffix_array(text)
+    assert sum(compared) < 2 * compared[0]
+    raw = text.tobytes()
+    starts = [raw[i : i + 56] for i in order.tolist() if i < len(raw) - 64]
+    assert starts == sorted(starts)
