@@ -86,7 +86,8 @@ class PieceModel:
         self._values = np.append(np.array(list(self.pairs.values()), dtype=np.int32)[order], [[NEVER, 0]], axis=0)
         stop = "" if any("\n" in p for p in normal) else "\n"
         self.cut = re.compile(f"{SPACE}*[^{SPACE}{stop}]+|{SPACE}+" + "|\n" * bool(stop)).findall
-        self.known: dict[str, tuple[int, ...]] = {}
+        # ids as the bytes of 32-bit numbers: small, and joined fast
+        self.known: dict[str, bytes] = {}
 
     def _look_up(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Agenda place and piece of symbol pairs; ``NEVER`` if they form no piece."""
@@ -163,24 +164,31 @@ class PieceModel:
                 merged = np.array([self._merge_long(row) for row in symbols.tolist()])
             else:
                 merged = self._merge_shared(symbols)
-            end = np.cumsum((merged >= 0).sum(axis=1)).tolist()
-            ids = merged[merged >= 0].tolist()
-            self.known.update(zip(group, (tuple(ids[i:j]) for i, j in zip([0, *end], end))))
+            end = (4 * np.cumsum((merged >= 0).sum(axis=1))).tolist()
+            ids = merged[merged >= 0].astype(np.int32).tobytes()
+            self.known.update(zip(group, [ids[i:j] for i, j in zip([0, *end], end)]))
             for row in np.flatnonzero((merged >= len(self.piece)).any(axis=1)).tolist():
-                self.known[group[row]] = tuple(self._ids(group[row], merged[row].tolist()))
+                self.known[group[row]] = np.array(self._ids(group[row], merged[row].tolist()), dtype=np.int32).tobytes()
         spaced = [s for s in strings if s[0] == SPACE and len(s) > 1]
-        for s, ids in zip(spaced, self.library.encode([s[1:] for s in spaced], num_threads=1)):
-            if tuple(ids) != self.known[s]:
-                raise ValueError(f"the library encodes {s!r} as {ids}, the agenda as {self.known[s]}")
-
-    def encode(self, texts: list[str | None]) -> list[list[int]]:
+        told, ours = self.library.encode([s[1:] for s in spaced], num_threads=1), [self.known[s] for s in spaced]
+        sizes = [4 * len(ids) for ids in told]
+        if sizes != list(map(len, ours)) or np.fromiter(chain.from_iterable(told), np.int32).tobytes() != b"".join(ours):
+            for s, ids, own in zip(spaced, told, ours):
+                if ids != (own := np.frombuffer(own, dtype=np.int32).tolist()):
+                    raise ValueError(f"the library encodes {s!r} as {ids}, the agenda as {own}")
+
+    def encode_arrays(self, texts: list[str | None]) -> list[np.ndarray]:
         """The ids of each whole text."""
         cut = [self.cut(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
         if len(self.known) > REMEMBERED:
             self.known.clear()
         self.learn(set(chain.from_iterable(cut)) - self.known.keys())
         ids_of = self.known.__getitem__
-        return [list(chain.from_iterable(map(ids_of, strings))) for strings in cut]
+        return [np.frombuffer(b"".join(map(ids_of, strings)), dtype=np.int32) for strings in cut]
+
+    def encode(self, texts: list[str | None]) -> list[list[int]]:
+        """The ids of each whole text, as lists."""
+        return [ids.tolist() for ids in self.encode_arrays(texts)]
 
     def decode(self, ids: list[int]) -> str:
         """The text of ids: pieces joined, byte pieces read as UTF-8, the added space removed."""
@@ -216,8 +224,8 @@ def encoded(spark: SparkSession, text: Column, model: str) -> Column:
                 while end < len(texts) and (end == at or held + len(texts[end] or "") <= BLOCK):
                     held += len(texts[end] or "")
                     end += 1
-                ids = pieces.encode(texts[at:end])
-                yield pd.DataFrame({"ids": [np.array(i, dtype=np.int32) for i in ids], "decoded": map(pieces.decode, ids)})
+                ids = pieces.encode_arrays(texts[at:end])
+                yield pd.DataFrame({"ids": ids, "decoded": [pieces.decode(i.tolist()) for i in ids]})
                 at = end
         # the worker process lives on, and other stages need its memory
         pieces.known.clear()

@@ -51,3 +51,10 @@ def test_added_columns_and_empty_table(spark):
     assert out.columns == ["doc_id", "text", "piece_ids", "n_pieces"]
     assert sorted(r.n_pieces for r in out.collect()) == [0, 2, 2]
     assert pieces.with_pieces(docs.limit(0)).count() == 0
+
+
+def test_remembered_strings_take_four_bytes_an_id(model):
+    model.known.clear()
+    model.encode(["the thing 語 \U0001d518"])
+    assert {s: len(ids) for s, ids in model.known.items()} == {
+        s: 4 * len(model.library.encode(s[1:])) for s in ("▁the", "▁thing", "▁語", "▁\U0001d518")}
