@@ -24,6 +24,10 @@ COMMIT = "version int, folders array<string>, total long"
 KEYS = {"fact_play_session": "play_session_key", "fact_subscription": "payment_detail_id"}
 
 
+#: So many keys are sent to every executor at most.
+BROADCAST_KEYS = 1_000_000
+
+
 class Loaded(NamedTuple):
     """What a load did: keys not stored before, keys stored with other values, and keys stored now."""
 
@@ -49,9 +53,21 @@ class StoredTable:
     def current(self) -> DataFrame | None:
         """The latest row of every key; ``None`` before the first load."""
         _, folders, _ = self._newest()
-        if not folders:
-            return None
-        rows = self.spark.read.parquet(*(f"{self.path}/{f}" for f in folders))
+        return self._current(folders) if folders else None
+
+    def _stored(self, folders: list[str]) -> DataFrame:
+        return self.spark.read.parquet(*(f"{self.path}/{f}" for f in folders))
+
+    def _known(self, delivery: DataFrame, folders: list[str]) -> DataFrame:
+        """The keys of a delivery that are stored already; only keys are shuffled for it."""
+        known = delivery.select(self.key).join(self._stored(folders).select(self.key), self.key, "left_semi").distinct().checkpoint()
+        return F.broadcast(known) if known.count() <= BROADCAST_KEYS else known
+
+    def _current(self, folders: list[str], keys: DataFrame | None = None) -> DataFrame:
+        """The latest row of every key, or of those in ``keys``."""
+        rows = self._stored(folders)
+        if keys is not None:
+            rows = rows.join(keys, self.key, "left_semi")
         if len(folders) > 1:
             values = F.struct(*[F.col(c) for c in rows.columns])
             rows = rows.groupBy(self.key).agg(F.max_by(values, "_version").alias("_row")).select("_row.*")
@@ -60,10 +76,11 @@ class StoredTable:
     def load(self, delivery: DataFrame) -> Loaded:
         """Take over the rows of a delivery; repeated rows count once."""
         version, folders, total = self._newest()
-        rows, stored = delivery.dropDuplicates([self.key]), self.current()
-        if stored is None:
+        rows = delivery.repartition(self.key).dropDuplicates([self.key])
+        if not folders:
             changed = rows.withColumn("_is_new", F.lit(True))
         else:
+            stored = self._current(folders, self._known(delivery, folders))
             values = F.struct(*[F.col(c) for c in delivery.columns])
             old = stored.select(F.col(self.key).alias("_key"), F.struct(*[F.col(c) for c in delivery.columns]).alias("_old"))
             joined = rows.join(old, rows[self.key] == old["_key"], "left")
