@@ -49,6 +49,9 @@ RAW_SCHEMAS = {
 # Tables of numbers, codes and times, whose fields never hold a line break.
 PLAIN_TABLES = ("user_plan", "user_play_session")
 
+# Rows of a CSV file at most.  A field may hold line breaks, so one task reads a whole file.
+CSV_FILE_ROWS = 500_000
+
 # Column that records each row's position in its source, used wherever
 # "first appearance" or "last listing" decides a result.
 ORDER_COL = "_src_order"
@@ -241,6 +244,7 @@ def csv_sink(df: DataFrame, path: str) -> None:
         .option("escape", '"')
         .option("nullValue", "")
         .option("emptyValue", '""')
+        .option("maxRecordsPerFile", CSV_FILE_ROWS)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)

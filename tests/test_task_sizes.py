@@ -20,6 +20,15 @@ def small_source(spark, folder):
     return folder
 
 
+def test_csv_files_have_a_limited_number_of_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(raw, "CSV_FILE_ROWS", 10)
+    df = spark.range(0, 35, 1, 1).selectExpr("cast(id as string) id", "concat('a\n', id) text")
+    raw.csv_sink(df, f"{tmp_path}/t")
+    back = raw.csv_scan(spark, f"{tmp_path}/t")
+    assert len(back.inputFiles()) == 4
+    assert sorted(back.collect()) == sorted(df.collect())
+
+
 def test_a_delivery_meets_only_stored_rows_with_its_keys(spark, tmp_path, monkeypatch):
     table, asked = incremental.StoredTable(spark, f"{tmp_path}/t", "id"), []
     table.load(spark.createDataFrame([(i, "a") for i in range(50)], "id int, v string"))
