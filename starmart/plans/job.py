@@ -269,10 +269,13 @@ def warehouse_columns(spark: SparkSession, source_dir: str, output_dir: str | No
     published, _ = publish_star(spark, Warehouse(spark, source_dir), output_dir or work_dir(spark, "columns"), count_csv=False)
     parts = []
     for name, df in published.items():
-        facts = F.array(*[
-            F.struct(F.lit(c).alias("column_name"), F.count(F.lit(1)).alias("rows"), F.count(c).alias("filled"),
-                     F.count_distinct(c).alias("distinct_values")) for c in df.columns])
-        parts.append(df.agg(facts.alias("f")).select(F.lit(name).alias("table_name"), F.explode("f").alias("f")).select("table_name", "f.*"))
+        for c in df.columns:
+            # a column at a time: together, a task would hold the different values of all columns
+            values = df.groupBy(F.col(c).alias("value")).agg(F.count("*").alias("n"))
+            parts.append(values.agg(
+                F.sum("n").alias("rows"), F.coalesce(F.sum(F.when(F.col("value").isNotNull(), F.col("n"))), F.lit(0)).alias("filled"),
+                F.count("value").alias("distinct_values"),
+            ).select(F.lit(name).alias("table_name"), F.lit(c).alias("column_name"), "rows", "filled", "distinct_values"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -29,6 +29,13 @@ def test_csv_files_have_a_limited_number_of_rows(spark, tmp_path, monkeypatch):
     assert sorted(back.collect()) == sorted(df.collect())
 
 
+def test_columns_are_described_one_at_a_time(spark, tmp_path):
+    out = job.warehouse_columns(spark, small_source(spark, f"{tmp_path}/in"), f"{tmp_path}/out")
+    assert "Expand" not in plan(out)
+    assert {tuple(r) for r in out.collect()} == {
+        ("dim_channel", "channel_key", 2, 2, 2), ("dim_channel", "channel_code", 2, 2, 2), ("dim_channel", "channel_name", 2, 1, 1)}
+
+
 def test_a_delivery_meets_only_stored_rows_with_its_keys(spark, tmp_path, monkeypatch):
     table, asked = incremental.StoredTable(spark, f"{tmp_path}/t", "id"), []
     table.load(spark.createDataFrame([(i, "a") for i in range(50)], "id int, v string"))
