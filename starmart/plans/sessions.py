@@ -44,8 +44,12 @@ def with_status_name(fact: DataFrame, dim_status: DataFrame | None) -> DataFrame
 
 
 def distinct_sessions(fact: DataFrame, key: str = "play_session_key") -> DataFrame:
-    """One row per session key; copies of a key are identical re-sends."""
-    return fact.dropDuplicates([key])
+    """One row per session key; copies of a key are identical re-sends.
+
+    Copies are few, so rows are dealt out by key first: a task that looked for copies in
+    its part of the input would hold nearly all of it in memory.
+    """
+    return fact.repartition(key).dropDuplicates([key])
 
 
 # --- DataFrame-level reports -------------------------------------------------

@@ -29,6 +29,13 @@ def test_csv_files_have_a_limited_number_of_rows(spark, tmp_path, monkeypatch):
     assert sorted(back.collect()) == sorted(df.collect())
 
 
+def test_copies_of_sessions_are_found_after_dealing_rows_by_key(spark):
+    rows = spark.createDataFrame([(1, "a"), (1, "a"), (2, None), (None, "b"), (None, "b")], "play_session_key int, code string")
+    found = distinct_sessions(rows)
+    assert "Aggregate" not in plan(found).split("Exchange", 1)[1]
+    assert sorted(map(str, found.collect())) == sorted(map(str, rows.distinct().collect()))
+
+
 def test_columns_are_described_one_at_a_time(spark, tmp_path):
     out = job.warehouse_columns(spark, small_source(spark, f"{tmp_path}/in"), f"{tmp_path}/out")
     assert "Expand" not in plan(out)
