@@ -328,9 +328,14 @@ def csv_export_reload(spark: SparkSession, source_dir: str, output_dir: str | No
         cols = src.columns
         src_text = src.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in cols])
         back_text = back.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in cols])
-        missing = src_text.exceptAll(back_text)
-        parts.append(back.agg(F.count("*").alias("rows")).crossJoin(missing.agg(F.count("*").alias("mismatches")))
-                     .select(F.lit(name).alias("source_table"), "rows", "mismatches"))
+        # equal rows meet in one task; files have a limited size, so their number keeps the tasks small
+        both = src_text.withColumn("_more", F.lit(1)).unionByName(back_text.withColumn("_more", F.lit(-1)))
+        dealt = both.repartition(max(1, len(back.inputFiles())), *cols)
+        rows = dealt.groupBy(*cols).agg(F.sum("_more").alias("_more"), F.count_if(F.col("_more") < 0).alias("_back"))
+        parts.append(rows.agg(
+            F.coalesce(F.sum("_back"), F.lit(0)).alias("rows"),
+            F.coalesce(F.sum(F.greatest("_more", F.lit(0))), F.lit(0)).alias("mismatches"),
+        ).select(F.lit(name).alias("source_table"), "rows", "mismatches"))
     out_df = parts[0]
     for p in parts[1:]:
         out_df = out_df.unionByName(p)

@@ -36,6 +36,12 @@ def test_copies_of_sessions_are_found_after_dealing_rows_by_key(spark):
     assert sorted(map(str, found.collect())) == sorted(map(str, rows.distinct().collect()))
 
 
+def test_exported_rows_are_compared_after_dealing_them_out(spark, tmp_path):
+    out = job.csv_export_reload(spark, small_source(spark, f"{tmp_path}/in"), f"{tmp_path}/out")
+    assert "Aggregate" not in plan(out).split("REPARTITION_BY_NUM", 1)[1]
+    assert [tuple(r) for r in out.collect()] == [("channel_code", 3, 0)]
+
+
 def test_columns_are_described_one_at_a_time(spark, tmp_path):
     out = job.warehouse_columns(spark, small_source(spark, f"{tmp_path}/in"), f"{tmp_path}/out")
     assert "Expand" not in plan(out)
