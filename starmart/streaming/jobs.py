@@ -66,17 +66,31 @@ def use_rocksdb_state(spark: SparkSession) -> None:
 
     The session dedup keeps one entry per session id, which outgrows executor
     memory at scale; RocksDB spills it to local disk and checkpoints only the
-    changes of each batch.  The provider is recorded in each query's
+    changes of each batch.  Entries are not counted, as that looks each one up
+    before it is written.  The provider is recorded in each query's
     checkpoint, so a restarted query keeps the one it started with.
     """
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
     spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", "false")
 
 
 def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
     """Process all landed data, then stop."""
-    q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    q.awaitTermination()
+    run_all_available({checkpoint: writer})
+
+
+def run_all_available(writers: dict[str, DataStreamWriter]) -> None:
+    """Process all landed data with several queries at once, by checkpoint folder, then stop."""
+    running = []
+    try:
+        for checkpoint, writer in writers.items():
+            running.append(writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+        for q in running:
+            q.awaitTermination()
+    finally:
+        for q in running:
+            q.stop()
 
 
 def read_output(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -162,10 +176,10 @@ def stream_daily_active_users(spark: SparkSession, landing: str, output_dir: str
     use_rocksdb_state(spark)
     raw = read_landing(spark, landing, "user_play_session")
     s_path, u_path = f"{output_dir}/daily_sessions", f"{output_dir}/daily_players"
-    run_available(daily_sessions_stream(raw).writeStream.outputMode("complete")
-                  .foreachBatch(_overwrite_each_trigger(s_path)), f"{output_dir}/_checkpoints/daily_sessions")
-    run_available(daily_players_stream(raw).writeStream.outputMode("complete")
-                  .foreachBatch(_overwrite_each_trigger(u_path)), f"{output_dir}/_checkpoints/daily_players")
+    run_all_available({
+        f"{output_dir}/_checkpoints/{name}": counts.writeStream.outputMode("complete").foreachBatch(_overwrite_each_trigger(path))
+        for name, counts, path in (("daily_sessions", daily_sessions_stream(raw), s_path), ("daily_players", daily_players_stream(raw), u_path))
+    })
     sessions = read_output(spark, s_path, daily_sessions_stream(raw).schema)
     players = read_output(spark, u_path, daily_players_stream(raw).schema)
     j = sessions.join(players, "activity_date", "left")

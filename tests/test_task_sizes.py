@@ -56,3 +56,8 @@ def test_a_delivery_meets_only_stored_rows_with_its_keys(spark, tmp_path, monkey
     monkeypatch.setattr(table, "_current", lambda folders, keys=None: asked.append(current(folders, keys).count()) or current(folders, keys))
     assert table.load(spark.createDataFrame([(3, "b"), (4, "a"), (60, "c")], "id int, v string")) == (1, 1, 51)
     assert asked == [2]
+
+
+def test_state_entries_are_written_without_looking_them_up(spark):
+    jobs.use_rocksdb_state(spark)
+    assert spark.conf.get("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows") == "false"
