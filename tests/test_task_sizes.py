@@ -61,3 +61,8 @@ def test_a_delivery_meets_only_stored_rows_with_its_keys(spark, tmp_path, monkey
 def test_state_entries_are_written_without_looking_them_up(spark):
     jobs.use_rocksdb_state(spark)
     assert spark.conf.get("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows") == "false"
+
+
+def test_sessions_of_held_plans_are_dealt_by_key_first(spark, data_dir):
+    found = plan(holdings.sessions_by_plan_held(spark, f"{data_dir}/sf0.001"))
+    assert re.search(r"hashpartitioning\(play_session_key#\d+L?, \d+\), REPARTITION_BY_COL", found)
