@@ -15,12 +15,15 @@ from pyspark.sql import functions as F
 
 from starmart.functions import columns as C
 from starmart.operators.ordering import sort_bounded
-from starmart.plans.sessions import distinct_sessions
+from starmart.plans.sessions import dealt_out, distinct_sessions
 from starmart.plans.subscriptions import with_plan_type
 from starmart.plans.warehouse import Warehouse, star_sql
 
 DEFAULT_YEAR = 2024
 
+# Sessions that a task gets on average, at most.
+TASK_SESSIONS = 250_000
+
 
 def holdings(subscriptions: DataFrame, registrations: DataFrame, registration_id: str, held: str) -> DataFrame:
     """``(player, since, until, detail, held)``: per player and pair of dates, the subscription that counts.
@@ -48,12 +51,17 @@ def _latest() -> Column:
 
 
 def sessions_by_plan_held_report(fact: DataFrame, payments: DataFrame, registrations: DataFrame,
-                                 year: int = DEFAULT_YEAR) -> DataFrame:
-    """Sessions, players and minutes of the year per month and plan type held at the start."""
+                                 year: int = DEFAULT_YEAR, tasks: int = 1) -> DataFrame:
+    """Sessions, players and minutes of the year per month and plan type held at the start.
+
+    ``tasks`` is how many tasks share the sessions, and then the players' days.
+    """
     d = F.col("duration_minutes")
-    played = distinct_sessions(fact.where(C.year_range("start_datetime", year)))
-    played = played.groupBy(F.col("user_id"), F.to_date("start_datetime").alias("day")).agg(
+    played = distinct_sessions(fact.where(C.year_range("start_datetime", year)), tasks=tasks)
+    played = played.select("user_id", F.to_date("start_datetime").alias("day"), "duration_minutes")
+    played = dealt_out(played, tasks, "user_id", "day").groupBy("user_id", "day").agg(
         F.count("*").alias("n"), F.coalesce(F.sum(F.when(d >= 0, d)), F.lit(0.0)).alias("m"))
+    played = dealt_out(played, tasks, "user_id")
     held = holdings(with_plan_type(payments), registrations, "user_registration_key", "plan_type")
     # counts and minutes are equal on all rows of a player's day
     days = played.join(held, (F.col("user_id") == F.col("player")) & held_on(F.col("day")), "left").groupBy("user_id", "day").agg(
@@ -100,7 +108,8 @@ def subscriber_movements_report(subscriptions: DataFrame, registrations: DataFra
 def sessions_by_plan_held(spark: SparkSession, source_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """The year's sessions by the plan type that the player held when each started."""
     wh = Warehouse(spark, source_dir)
-    return sessions_by_plan_held_report(wh.sessions_in_year(year), wh.payments_of(once=True), wh.registrations, year)
+    tasks = 1 + wh.raw("user_play_session").count() // TASK_SESSIONS
+    return sessions_by_plan_held_report(wh.sessions_in_year(year), wh.payments_of(once=True), wh.registrations, year, tasks)
 
 
 def subscriber_movements(spark: SparkSession, source_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:

@@ -43,13 +43,18 @@ def with_status_name(fact: DataFrame, dim_status: DataFrame | None) -> DataFrame
     return fact.join(names, fact["status_key"] == names["_sk"], "left").drop("_sk")
 
 
-def distinct_sessions(fact: DataFrame, key: str = "play_session_key") -> DataFrame:
+def dealt_out(df: DataFrame, tasks: int, *cols: str) -> DataFrame:
+    """Rows with equal ``cols`` in one of ``tasks`` tasks; where one would do, Spark chooses how many."""
+    return df.repartition(tasks, *cols) if tasks > 1 else df.repartition(*cols)
+
+
+def distinct_sessions(fact: DataFrame, key: str = "play_session_key", tasks: int = 1) -> DataFrame:
     """One row per session key; copies of a key are identical re-sends.
 
     Copies are few, so rows are dealt out by key first: a task that looked for copies in
     its part of the input would hold nearly all of it in memory.
     """
-    return fact.repartition(key).dropDuplicates([key])
+    return dealt_out(fact, tasks, key).dropDuplicates([key])
 
 
 # --- DataFrame-level reports -------------------------------------------------

@@ -66,3 +66,23 @@ def test_state_entries_are_written_without_looking_them_up(spark):
 def test_sessions_of_held_plans_are_dealt_by_key_first(spark, data_dir):
     found = plan(holdings.sessions_by_plan_held(spark, f"{data_dir}/sf0.001"))
     assert re.search(r"hashpartitioning\(play_session_key#\d+L?, \d+\), REPARTITION_BY_COL", found)
+
+
+def test_more_sessions_and_days_are_shared_by_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(holdings, "TASK_SESSIONS", 2)
+    tables = {
+        "user_play_session": spark.range(45).selectExpr(
+            "id AS play_session_id", "id % 20 AS user_id", "'2024-03-01T10:00:00' AS start_datetime", "'2024-03-01T10:30:00' AS end_datetime",
+            "'WEB' AS channel_code", "'DONE' AS status_code"),
+        "user_registration": spark.range(10).selectExpr("id AS user_registration_id", "id AS user_id"),
+        "user_plan": spark.range(10).selectExpr(
+            "id AS user_registration_id", "id AS payment_detail_id", "1L AS plan_id", "'2024-01-01' AS start_date", "'9999-01-01' AS end_date"),
+        "subscription_plan": spark.sql("SELECT 1L AS plan_id, 'M' AS payment_frequency_code, '5.00' AS cost_amount"),
+        "plan_payment_frequency": spark.sql("SELECT 'M' AS payment_frequency_code, 'Monthly' AS english_description, 'Mensuel' AS french_description"),
+    }
+    for name, rows in tables.items():
+        rows.write.parquet(f"{tmp_path}/{name}.parquet")
+    out = holdings.sessions_by_plan_held(spark, str(tmp_path))
+    shared = re.findall(r"hashpartitioning\(([^)]*), 23\), REPARTITION_BY_NUM", plan(out))
+    assert {re.sub(r"#\d+L?", "", columns) for columns in shared} == {"play_session_key", "user_id, day", "user_id"}
+    assert {tuple(r) for r in out.collect()} == {("2024-03", None, 20, 10, 600.0), ("2024-03", "Subscription (Monthly)", 25, 10, 750.0)}
